@@ -18,20 +18,20 @@ def parse_object(body: Column) -> Column:
 
 def json_string(v: Column, path: str) -> Column:
     """Field that is a JSON string, unchanged; NULL when absent or of another type."""
-    item = F.variant_get(v, path)
+    item = F.variant_get(v, path, "variant")
     return F.when(F.schema_of_variant(item) == "STRING", F.variant_get(v, path, "string"))
 
 
 def json_text(v: Column, path: str) -> Column:
     """Field that is a JSON string or number, as text; NULL otherwise."""
-    item = F.variant_get(v, path)
+    item = F.variant_get(v, path, "variant")
     kind = F.schema_of_variant(item)
     scalar = (kind == "STRING") | kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
     return F.when(scalar, F.try_variant_get(v, path, "string"))
 
 
 def json_is_number(v: Column, path: str) -> Column:
-    kind = F.schema_of_variant(F.variant_get(v, path))
+    kind = F.schema_of_variant(F.variant_get(v, path, "variant"))
     return kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
 
 
@@ -42,4 +42,4 @@ def json_array(v: Column, path: str) -> Column:
 
 def json_present(v: Column, path: str) -> Column:
     """True when the field exists (JSON null included)."""
-    return F.variant_get(v, path).isNotNull()
+    return F.variant_get(v, path, "variant").isNotNull()

@@ -17,9 +17,9 @@ def leading_number_text(c: Column) -> Column:
 
 def leading_number(c: Column, scale: int = 10) -> Column:
     """The leading number of a text as a decimal; NULL when there is none."""
-    return F.try_cast(leading_number_text(c), f"decimal(38,{scale})")
+    return leading_number_text(c).try_cast(f"decimal(38,{scale})")
 
 
 def integer_part(c: Column) -> Column:
     """Integer part (toward zero) of a decimal, as bigint; NULL when it does not fit."""
-    return F.try_cast(c, "bigint")
+    return c.try_cast("bigint")

@@ -196,3 +196,189 @@ def cart_sync(location):
                 continue
             cart[(uid, slug_id[key(slug)])] = (q, p, rid)
     return cart
+
+
+STATUSES = {"new", "confirmed", "ready", "completed", "cancelled", "expired"}
+
+
+def rows(location, name):
+    return [{k: nn(v) for k, v in r.items()} for r in table(location, name)]
+
+
+def requests_with(location, action):
+    out = []
+    for r in sorted(distinct_requests(location), key=lambda r: r["request_id"]):
+        obj = body_object(r["body"])
+        if action_of(obj) == action:
+            out.append((r, obj))
+    return out
+
+
+def sval(obj, k):
+    v = obj.get(k)
+    return v if isinstance(v, str) else None
+
+
+def checkout(location):
+    res = resolve(location)
+    pharm = rows(location, "pharmacies")
+    default = next((p["slug"] for p in pharm if p["id"] == 1), None)
+    active = {}
+    for p in sorted(pharm, key=lambda p: p["id"]):
+        if p["is_active"] is True:
+            active.setdefault(key(p["slug"]), p["id"])
+    prods = {p["id"] for p in rows(location, "products")}
+    cart = {}
+    for c in rows(location, "user_cart"):
+        cart.setdefault(c["user_id"], []).append(c)
+    next_id = max([o["id"] for o in rows(location, "user_orders")] or [0]) + 1
+    out = {}
+    for r, obj in requests_with(location, "checkout"):
+        if res.get(r["request_id"]) is None:
+            continue
+        uid = res[r["request_id"]][1]
+        slug = sval(obj, "pharmacy_slug")
+        slug = default if slug is None else slug
+        if slug is None or key(slug) not in active:
+            out[r["request_id"]] = (uid, "pharmacy_not_found", None, None, None, None)
+            continue
+        lines = cart.get(uid, [])
+        if not lines:
+            out[r["request_id"]] = (uid, "empty_cart", None, None, None, None)
+        elif any(c["product_id"] not in prods for c in lines):
+            out[r["request_id"]] = (uid, "checkout_failed", None, None, None, None)
+        else:
+            total = sum(c["quantity"] * c["price"] for c in lines)
+            number = f"ORD-{r['requested_at'].year}-{next_id:05d}"
+            out[r["request_id"]] = (uid, "ok", next_id, number, total, len(lines))
+            next_id += 1
+            cart[uid] = []
+    return out
+
+
+def order_status(location):
+    res = resolve(location)
+    cmds = []
+    for r, obj in requests_with(location, "admin_order_status"):
+        who = res.get(r["request_id"])
+        oid = int_part(lead(text_of(obj.get("id")))) or 0
+        st = sval(obj, "status")
+        if who is None:
+            outcome = "unauthorized"
+        elif who[2] != "admin":
+            outcome = "forbidden"
+        elif oid == 0:
+            outcome = "missing_id"
+        elif st not in STATUSES:
+            outcome = "bad_status"
+        else:
+            outcome = "ok"
+        cmds.append([r["request_id"], oid if oid != 0 else None, outcome, st])
+    last = {}
+    for c in cmds:
+        if c[2] == "ok":
+            last[c[1]] = max(last.get(c[1], 0), c[0])
+    for c in cmds:
+        if c[2] == "ok" and c[0] < last[c[1]]:
+            c[2] = "superseded"
+    return {c[0]: (c[1], c[2]) for c in cmds}, {c[1]: (c[3], c[0]) for c in cmds if c[2] == "ok"}
+
+
+LOGIN_RE = re.compile(r"^[A-Za-zА-Яа-яЁё0-9_]{3,50}$")
+
+
+def register(location, users=None):
+    users = users if users is not None else rows(location, "users")
+    taken = {key(u["login"]) for u in users}
+    next_id = max([u["id"] for u in users] or [0]) + 1
+    out = {}
+    for r, obj in requests_with(location, "register"):
+        login = sval(obj, "login")
+        login = login.strip(WS) if login is not None else None
+        pw = sval(obj, "password")
+        nbytes = len(pw.encode()) if pw is not None else 0
+        if login is None or not LOGIN_RE.match(login):
+            out[r["request_id"]] = ("bad_login", None, login)
+        elif nbytes < 6:
+            out[r["request_id"]] = ("short_password", None, login)
+        elif key(login) in taken:
+            out[r["request_id"]] = ("login_taken", None, login)
+        else:
+            taken.add(key(login))
+            out[r["request_id"]] = ("ok", next_id, login)
+            next_id += 1
+    return out
+
+
+def logins(location):
+    by_key = {}
+    for u in sorted(rows(location, "users"), key=lambda u: u["id"]):
+        by_key.setdefault(key(u["login"]), u)
+    out = {}
+    for r, obj in requests_with(location, "login"):
+        login = sval(obj, "login")
+        login = login.strip(WS) if login is not None else None
+        pw = sval(obj, "password")
+        u = by_key.get(key(login)) if login else None
+        if not login or not pw or pw == "0":
+            outcome = "missing_field"
+        elif u is None or r["password_ok"] is not True:
+            outcome = "bad_credentials"
+        elif u["is_active"] is not True:
+            outcome = "blocked"
+        else:
+            outcome = "ok"
+        out[r["request_id"]] = (u["id"] if u else None, outcome, r["requested_at"])
+    return out
+
+
+def purge(location):
+    tokens = set()
+    for r, obj in requests_with(location, "logout"):
+        t = sval(obj, "token")
+        if t:
+            tokens.add(t)
+    ok_times = {}
+    for rid, (uid, outcome, at) in logins(location).items():
+        if outcome == "ok":
+            ok_times.setdefault(uid, []).append(at)
+    out = {}
+    for s in rows(location, "user_sessions"):
+        if s["token"] in tokens:
+            out[s["id"]] = (s["user_id"], "logout")
+        elif s["expires_at"] is not None and any(t > s["expires_at"] for t in ok_times.get(s["user_id"], [])):
+            out[s["id"]] = (s["user_id"], "expired")
+    return out
+
+
+def contacts(location):
+    res = resolve(location)
+    users = {u["id"]: u for u in rows(location, "users")}
+    out = {}
+    for r, obj in requests_with(location, "checkout"):
+        if "name" not in obj and "phone" not in obj:
+            continue
+        who = res.get(r["request_id"])
+        uid = who[1] if who else None
+        vals = []
+        for field, prof in (("name", "full_name"), ("phone", "phone")):
+            v = sval(obj, field) or ""
+            pv = users[uid][prof] if uid is not None else None
+            if v == "" and uid is not None and pv not in (None, ""):
+                v = pv
+            vals.append(v.strip(WS))
+        out[r["request_id"]] = (uid, vals[0], vals[1], vals[0] != "" and vals[1] != "")
+    return out
+
+
+def pharmacy_choice(location):
+    pharm = sorted(rows(location, "pharmacies"), key=lambda p: p["id"])
+    slug = {p["id"]: p["slug"] for p in pharm}
+    out = {}
+    for r, obj in requests_with(location, "checkout"):
+        text = sval(obj, "pharmacy")
+        if text is None:
+            continue
+        hit = next((p["id"] for p in pharm if p["name"] and p["name"] in text), None)
+        out[r["request_id"]] = (hit or 1, slug.get(hit or 1), hit is not None)
+    return out

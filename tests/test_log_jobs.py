@@ -55,3 +55,52 @@ def test_cart_sync(spark, where):
     got = {(r.user_id, r.product_id): (r.quantity, r.price, r.request_id)
            for r in carts.cart_sync(spark, where).collect()}
     assert got == bf.cart_sync(where)
+
+
+def test_checkout(spark, where):
+    from dispensary.plans import orders
+    got = {r.request_id: (r.user_id, r.outcome, r.order_id, r.order_number, r.total_amount, r.line_count)
+           for r in orders.checkout(spark, where).collect()}
+    assert got == bf.checkout(where)
+
+
+def test_order_status(spark, where, tmp_path):
+    from dispensary.plans import orders
+    outcomes, winners = bf.order_status(where)
+    got = {r.request_id: (r.order_id, r.outcome)
+           for r in orders.order_status_apply(spark, where, out_dir=str(tmp_path / "o")).collect()}
+    assert got == outcomes
+    table = orders.set_order_status(spark, where).collect()
+    for r in table:
+        if r.order_id in winners:
+            assert (r.status, r.request_id, r.changed) == (winners[r.order_id][0], winners[r.order_id][1], True)
+        else:
+            assert r.changed is False and r.request_id is None
+
+
+def test_register_users(spark, where):
+    got = {r.request_id: (r.outcome, r.user_id, r.login) for r in accounts.register_users(spark, where).collect()}
+    assert got == bf.register(where)
+
+
+def test_classify_logins(spark, where):
+    got = {r.request_id: (r.user_id, r.outcome) for r in accounts.classify_logins(spark, where).collect()}
+    assert got == {k: v[:2] for k, v in bf.logins(where).items()}
+
+
+def test_purge_sessions(spark, where):
+    got = {r.session_id: (r.user_id, r.reason) for r in accounts.purge_sessions(spark, where).collect()}
+    assert got == bf.purge(where)
+
+
+def test_validate_contacts(spark, where):
+    from dispensary.plans import orders
+    got = {r.request_id: (r.user_id, r.name, r.phone, r.valid) for r in orders.validate_contacts(spark, where).collect()}
+    assert got == bf.contacts(where)
+
+
+def test_resolve_pharmacy(spark, where):
+    from dispensary.plans import orders
+    got = {r.request_id: (r.pharmacy_id, r.pharmacy_slug, r.matched)
+           for r in orders.resolve_pharmacy(spark, where).collect()}
+    assert got == bf.pharmacy_choice(where)

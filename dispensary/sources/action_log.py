@@ -34,7 +34,12 @@ def parsed_requests(log: DataFrame) -> DataFrame:
     ``action`` is one of the fifteen names, or ``unknown_action`` for bodies
     that are not JSON objects or name anything else.
     """
-    req = distinct_requests(log).withColumn("v", parse_object(F.col("body")))
+    return parse_rows(distinct_requests(log))
+
+
+def parse_rows(requests: DataFrame) -> DataFrame:
+    """``parsed_requests`` for rows already free of repeats."""
+    req = requests.withColumn("v", parse_object(F.col("body")))
     raw = json_string(F.col("v"), "$.action")
     return (req.withColumn("is_object", F.col("v").isNotNull())
             .withColumn("action", F.when(raw.isin(*ACTIONS), raw).otherwise(F.lit(UNKNOWN_ACTION))))

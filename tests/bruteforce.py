@@ -382,3 +382,107 @@ def pharmacy_choice(location):
         hit = next((p["id"] for p in pharm if p["name"] and p["name"] in text), None)
         out[r["request_id"]] = (hit or 1, slug.get(hit or 1), hit is not None)
     return out
+
+
+HOUR = __import__("datetime").timedelta(hours=1)
+
+
+def file_order(location, name):
+    con = duckdb.connect()
+    try:
+        cur = con.execute(f"SELECT * EXCLUDE (file_row_number) FROM read_parquet('{location}/{name}.parquet', "
+                          f"file_row_number=true) ORDER BY file_row_number")
+        names = [d[0] for d in cur.description]
+        return [{k: nn(v) for k, v in zip(names, row)} for row in cur.fetchall()]
+    finally:
+        con.close()
+
+
+def admitted(rows, event, keyfn):
+    """Rows that are not late (more than an hour before the largest earlier event) and not repeats."""
+    top, seen, kept = None, set(), []
+    for r in rows:
+        e = r[event]
+        late = e is not None and top is not None and e < top - HOUR
+        if e is not None and (top is None or e > top):
+            top = e
+        k = keyfn(r)
+        if late or k in seen:
+            continue
+        seen.add(k)
+        kept.append(r)
+    return kept, top
+
+
+def access_hours(location, rows):
+    res = resolve(location)
+    kept, _ = admitted(rows, "requested_at", lambda r: r["request_id"])
+    counts = {}
+    for r in kept:
+        obj = body_object(r["body"])
+        a = action_of(obj)
+        who = res.get(r["request_id"])
+        if a == "unknown_action":
+            label = "unknown_action"
+        elif a in ("register", "login", "logout"):
+            label = "allowed"
+        elif who is None:
+            label = "unauthenticated"
+        elif a.startswith("admin_") and who[2] != "admin":
+            label = "forbidden"
+        else:
+            label = "allowed"
+        hour = r["requested_at"].replace(minute=0, second=0, microsecond=0)
+        counts[(hour, label)] = counts.get((hour, label), 0) + 1
+    return counts
+
+
+def status_log(rows):
+    kept, _ = admitted(rows, "updated_at", lambda r: tuple(r.values()))
+    by = {}
+    for r in kept:
+        by.setdefault(r["booking_id"], []).append(r)
+    out = set()
+    for b, vs in by.items():
+        vs.sort(key=lambda r: (r["updated_at"], r["captured_at"], r["reserved_until"] or 0, r["status"] or "",
+                               r["note"] or ""))
+        for prev, cur in zip(vs, vs[1:]):
+            if prev["status"] is not None and cur["status"] is not None and prev["status"] != cur["status"]:
+                out.add((b, cur["updated_at"], prev["status"], cur["status"]))
+    return out
+
+
+def expiries(rows):
+    import datetime as dt
+    kept, top = admitted(rows, "updated_at", lambda r: tuple(r.values()))
+    limit = top - HOUR
+    by = {}
+    for r in kept:
+        by.setdefault(r["booking_id"], []).append(r)
+    epoch = dt.datetime(1970, 1, 1)
+    step = dt.timedelta(seconds=900)
+    out = {}
+    for b, vs in by.items():
+        vs.sort(key=lambda r: (r["updated_at"], r["captured_at"], r["reserved_until"] or epoch, r["status"] or "",
+                               r["note"] or ""))
+        first = vs[0]["updated_at"]
+        t = epoch + ((first - epoch) // step) * step
+        if t < first:
+            t += step
+        i = 0
+        while t <= limit:
+            while i + 1 < len(vs) and vs[i + 1]["updated_at"] <= t:
+                i += 1
+            v = vs[i]
+            if v["updated_at"] <= t and v["status"] in ("new", "confirmed") and v["reserved_until"] is not None \
+                    and v["reserved_until"] < t:
+                out[b] = (t, v["reserved_until"])
+                break
+            nxt = vs[i + 1]["updated_at"] if i + 1 < len(vs) else None
+            if v["status"] in ("new", "confirmed") and v["reserved_until"] is not None:
+                cand = epoch + ((v["reserved_until"] - epoch) // step + 1) * step
+                t = max(t + step, cand if nxt is None or cand < nxt else nxt)
+            else:
+                t = max(t + step, nxt) if nxt is not None else limit + step
+            t = epoch + ((t - epoch + step - dt.timedelta(microseconds=1)) // step) * step
+    return out

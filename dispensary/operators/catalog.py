@@ -285,3 +285,86 @@ def product_availability(products: DataFrame, stocks: DataFrame, pharmacies: Dat
                        F.row_number().over(w).cast("int").alias("position"),
                        "address", "working_hours", "price", "quantity",
                        band.alias("band"), label.alias("label"))
+
+
+def catalog_feed(listing: DataFrame, pharmacies: DataFrame, terms: DataFrame, categories: DataFrame) -> DataFrame:
+    """Cards passing both a search term and a category tab, for every (term, tab) pair.
+
+    Search hits and tab hits are each keyed by listing row (id, price pair)
+    and joined on that key (NULL-safe for the old price), then to the cards.
+    """
+    key = ["id", "price", "old_price"]
+    hits = catalog_search(listing, terms)
+    tabs = category_filter(listing, categories).drop("cat_slug")
+    cards = product_cards(listing, pharmacies)
+
+    both = hits.alias("h").join(tabs.alias("t"), (F.col("h.id") == F.col("t.id")) & (F.col("h.price") == F.col("t.price"))
+                                & F.col("h.old_price").eqNullSafe(F.col("t.old_price")))
+    both = both.select("h.term", "t.category", *[F.col("h." + k).alias(k) for k in key])
+    out = both.alias("b").join(cards.alias("c"), (F.col("b.id") == F.col("c.id")) & (F.col("b.price") == F.col("c.price"))
+                               & F.col("b.old_price").eqNullSafe(F.col("c.old_price")))
+    return out.select("b.term", "b.category", *[F.col("c." + c) for c in cards.columns])
+
+
+def derive_analogs(products: DataFrame, prices: DataFrame, per_product: int = 3) -> DataFrame:
+    """Substitutes of each active product: other active products with the same active ingredient.
+
+    Rows follow the shop's analogs table: product_id, analog_name,
+    analog_price, economy_percent (the rounded saving against the product's
+    own price, stored) and sort_order (cheapest first).  Only the
+    ``per_product + 1`` cheapest products of each ingredient can be chosen, so
+    that short list is taken per ingredient with a window group limit and
+    joined back: no pairs within an ingredient are ever formed beyond it.
+    """
+    low = prices.groupBy("product_id").agg(F.min("price").alias("min_price"))
+    act = (active_products(products).filter(F.coalesce(trim_ws("inn"), F.lit("")) != "")
+           .select("id", "name", ci("inn").alias("inn_key")).join(low.withColumnRenamed("product_id", "id"), "id", "left"))
+    w = Window.partitionBy("inn_key").orderBy(F.col("min_price").asc_nulls_last(), F.col("id"))
+    top = (act.withColumn("_rank", F.row_number().over(w)).filter(F.col("_rank") <= per_product + 1)
+           .select("inn_key", F.col("id").alias("analog_id"), F.col("name").alias("analog_name"),
+                   F.col("min_price").alias("analog_price"), "_rank"))
+    pairs = act.select(F.col("id").alias("product_id"), "inn_key", F.col("min_price").alias("own_price")) \
+        .join(top, "inn_key").filter(F.col("product_id") != F.col("analog_id"))
+    w2 = Window.partitionBy("product_id").orderBy("_rank")
+    pairs = pairs.withColumn("sort_order", F.row_number().over(w2)).filter(F.col("sort_order") <= per_product)
+    saving = F.round(F.try_divide((F.col("own_price") - F.col("analog_price")) * 100, F.col("own_price")), 0)
+    return pairs.select("product_id", "analog_id", "analog_name", "analog_price",
+                        saving.cast("int").alias("economy_percent"), F.col("sort_order").cast("int"))
+
+
+def product_analogs(products: DataFrame, analogs: DataFrame) -> DataFrame:
+    """Analogs block of each active product's page, in display order.
+
+    The stored saving is shown only when it is neither NULL nor zero.
+    """
+    p = active_products(products).select(F.col("id").alias("product_id"))
+    rows = analogs.join(p, "product_id", "left_semi")
+    w = Window.partitionBy("product_id").orderBy(F.col("sort_order"), F.col("analog_name"))
+    return rows.select("product_id", F.row_number().over(w).cast("int").alias("position"), "analog_name",
+                       "analog_price", "economy_percent",
+                       F.nullif(F.col("economy_percent"), F.lit(0)).alias("saving_shown"))
+
+
+def product_pages(products: DataFrame, prices: DataFrame, stocks: DataFrame, pharmacies: DataFrame,
+                  analogs: DataFrame) -> DataFrame:
+    """One JSON document per active product: detail, availability offers and analogs.
+
+    Offers (at most one per pharmacy) and analogs (a few) are gathered per
+    product; the detail row is one per product.
+    """
+    from .replies import JSON_OPTIONS
+    req = active_products(products).select(F.col("id").alias("request_id"), "slug")
+    detail = product_detail(products, prices, stocks, req).drop("request_id")
+    offers = product_availability(products, stocks, pharmacies).groupBy("product_id").agg(
+        F.sort_array(F.collect_list(F.struct("position", "pharmacy_id", "address", "working_hours", "price",
+                                             "quantity", "band", "label"))).alias("offers"))
+    block = product_analogs(products, analogs).groupBy("product_id").agg(
+        F.sort_array(F.collect_list(F.struct("position", "analog_name", "analog_price", "saving_shown"))).alias("analogs"))
+    j = (detail.join(offers.withColumnRenamed("product_id", "id"), "id", "left")
+         .join(block.withColumnRenamed("product_id", "id"), "id", "left"))
+    doc = F.to_json(F.struct(
+        F.lit(True).alias("success"),
+        F.struct("id", "slug", "name", "price", "old_price", "total_stock").alias("product"),
+        F.coalesce("offers", F.array()).alias("offers"), F.coalesce("analogs", F.array()).alias("analogs")),
+        JSON_OPTIONS)
+    return j.select("id", "slug", doc.alias("doc"))

@@ -125,3 +125,45 @@ SELECT s.product_id, s.pharmacy_id,
 FROM pharmacy_stocks s JOIN products p ON p.id = s.product_id AND p.is_active
 JOIN pharmacies ph ON ph.id = s.pharmacy_id
 """
+
+
+def _analogs(spark: SparkSession, location: str, t) -> DataFrame:
+    """The analogs table when the snapshots hold one, else substitutes derived from active ingredients."""
+    from pyspark.sql import types as T
+    from ..sources.tables import table_path
+    schema = T.StructType([T.StructField("id", T.LongType()), T.StructField("product_id", T.LongType()),
+                           T.StructField("analog_name", T.StringType()),
+                           T.StructField("analog_price", T.DecimalType(10, 2)),
+                           T.StructField("economy_percent", T.IntegerType()),
+                           T.StructField("sort_order", T.IntegerType())])
+    try:
+        return spark.read.schema(schema).parquet(table_path(location, "analogs"))
+    except Exception:
+        return ops.derive_analogs(t.products, t.product_prices)
+
+
+def product_analogs(spark: SparkSession, location: str) -> DataFrame:
+    """Analogs block of every active product's page."""
+    t = load_tables(spark, location)
+    return ops.product_analogs(t.products, _analogs(spark, location, t))
+
+
+def product_page_build(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """One page document per active product, published per slug."""
+    from ..sources.publish import publish
+    t = load_tables(spark, location)
+    pages = ops.product_pages(t.products, t.product_prices, t.pharmacy_stocks, t.pharmacies,
+                              _analogs(spark, location, t))
+    return publish(spark, "product_page_build", {"pages": pages}, out_dir)["pages"]
+
+
+def catalog_feed_build(spark: SparkSession, location: str, terms: list[str], categories: list[str],
+                       out_dir: str | None = None) -> DataFrame:
+    """Listing, search, tabs and cards for every (term, tab) pair, published to a new dated folder."""
+    from ..sources.publish import publish
+    t = load_tables(spark, location)
+    listing = ops.catalog_listing(t.products, t.product_prices, t.pharmacy_stocks, t.pharmacies)
+    term_df = spark.createDataFrame([(x,) for x in terms], "term string")
+    cat_df = spark.createDataFrame([(x,) for x in categories], "category string")
+    feed = ops.catalog_feed(listing, t.pharmacies, term_df, cat_df)
+    return publish(spark, "catalog_feed_build", {"feed": feed}, out_dir)["feed"]

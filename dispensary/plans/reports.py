@@ -179,3 +179,22 @@ SELECT row_number() OVER (ORDER BY created_at DESC NULLS LAST, id DESC)::BIGINT,
        full_name, phone, email, role, is_active, created_at, last_login
 FROM users
 """
+
+
+def export_json(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Reply document of every logged request's access check, written to a new folder.
+
+    Requests the API would refuse get ``{"success": false, "error": <label>}``;
+    the others ``{"success": true, "action": <action>}``.
+    """
+    from ..operators import accounts as acc
+    from ..operators.replies import reply_documents
+    from ..sources.action_log import parsed_requests
+    from pyspark.sql import functions as F
+    t = load_tables(spark, location)
+    parsed = parsed_requests(t.api_requests)
+    access = acc.classify_access(parsed, acc.resolve_sessions(parsed, t.user_sessions, t.users))
+    rows = access.select("request_id", F.when(F.col("access") != "allowed", F.col("access")).alias("error"),
+                         "action")
+    docs = reply_documents(rows, "request_id", error="error")
+    return publish(spark, "export_json", {"replies": docs}, out_dir)["replies"]

@@ -60,3 +60,12 @@ def stream_booking_expiry(spark: SparkSession, location: str, root: str | None =
     root = _root(spark, "stream_booking_expiry", root)
     jobs.stream_booking_expiry(spark, source or feed_source(location), root, max_files_per_trigger)
     return jobs.booking_expiry_result(spark, root)
+
+
+def action_log_ingest(spark: SparkSession, location: str, root: str | None = None,
+                      source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
+    """Ingest the request log: commands by day, quarantine, and per-day counts."""
+    from ..streaming import ingest
+    root = _root(spark, "action_log_ingest", root)
+    ingest.run_ingest(spark, source or log_source(location), root, max_files_per_trigger)
+    return ingest.ingest_report(spark, root)

@@ -486,3 +486,200 @@ def expiries(rows):
                 t = max(t + step, nxt) if nxt is not None else limit + step
             t = epoch + ((t - epoch + step - dt.timedelta(microseconds=1)) // step) * step
     return out
+
+
+BADGES = {"rx", "otc", "sale", "generic"}
+
+
+def admin_cmds(location, action):
+    res = resolve(location)
+    return [(r, obj) for r, obj in requests_with(location, action)
+            if res.get(r["request_id"]) is not None and res[r["request_id"]][2] == "admin"]
+
+
+def present(obj, k):
+    return k in obj and obj[k] is not None
+
+
+def int_field(obj, k, default):
+    if not present(obj, k):
+        return default
+    return int_part(lead(text_of(obj[k]))) or 0
+
+
+def _fields(obj):
+    name = (sval(obj, "name") or "").strip(WS)
+    slug = (sval(obj, "slug") or "").strip(WS)
+    price = lead(text_of(obj.get("price"))) or 0
+    bad_badge = present(obj, "badge_type") and text_of(obj["badge_type"]) not in BADGES
+    return name, slug, price, bad_badge
+
+
+def add_products(location):
+    products = rows(location, "products")
+    taken = {key(p["slug"]) for p in products}
+    cats = {c["id"] for c in rows(location, "categories")}
+    phs = {p["id"] for p in rows(location, "pharmacies")}
+    next_id = max([p["id"] for p in products] or [0]) + 1
+    out = {}
+    for r, obj in admin_cmds(location, "admin_product_add"):
+        name, slug, price, bad_badge = _fields(obj)
+        if name == "":
+            o = "missing_name"
+        elif slug == "":
+            o = "missing_slug"
+        elif price <= 0:
+            o = "missing_price"
+        elif key(slug) in taken:
+            o = "slug_taken"
+        elif bad_badge:
+            o = "bad_badge"
+        elif int_field(obj, "category_id", 1) not in cats:
+            o = "bad_category"
+        elif int_field(obj, "qty", 0) > 0 and int_field(obj, "pharmacy_id", 1) not in phs:
+            o = "bad_pharmacy"
+        else:
+            o = "ok"
+        pid = None
+        if o == "ok":
+            taken.add(key(slug))
+            pid, next_id = next_id, next_id + 1
+        out[r["request_id"]] = (o, pid, slug)
+    return out
+
+
+def update_products(location):
+    products = rows(location, "products")
+    ids = {p["id"] for p in products}
+    owners = {}
+    for p in products:
+        owners.setdefault(key(p["slug"]), set()).add(p["id"])
+    cats = {c["id"] for c in rows(location, "categories")}
+    phs = {p["id"] for p in rows(location, "pharmacies")}
+    claims, out, wins = {}, {}, {}
+    for r, obj in admin_cmds(location, "admin_product_update"):
+        pid = int_part(lead(text_of(obj.get("id")))) or 0
+        name, slug, price, bad_badge = _fields(obj)
+        if pid == 0:
+            o = "missing_id"
+        elif name == "":
+            o = "missing_name"
+        elif slug == "":
+            o = "missing_slug"
+        elif price <= 0:
+            o = "missing_price"
+        elif pid not in ids:
+            o = "product_not_found"
+        elif owners.get(key(slug), set()) - {pid}:
+            o = "slug_taken"
+        elif key(slug) in claims and claims[key(slug)] != pid:
+            o = "slug_taken"
+        elif bad_badge:
+            o = "bad_badge"
+        elif int_field(obj, "category_id", 1) not in cats:
+            o = "bad_category"
+        elif int_field(obj, "pharmacy_id", 1) not in phs:
+            o = "bad_pharmacy"
+        else:
+            o = "ok"
+            claims.setdefault(key(slug), pid)
+            wins[pid] = (r, obj)
+        out[r["request_id"]] = (pid if pid != 0 else None, o)
+    return out, wins
+
+
+def _round_money(obj, k):
+    v = lead(text_of(obj.get(k)))
+    return round2(v) if v is not None else Decimal(0)
+
+
+def upsert_prices(location):
+    _, wins = update_products(location)
+    table = {p["id"]: [p["product_id"], p["price"], p["old_price"], False] for p in rows(location, "product_prices")}
+    has = {v[0] for v in table.values()}
+    next_id = max(table or [0]) + 1
+    for pid in sorted(wins):
+        _, obj = wins[pid]
+        price = _round_money(obj, "price")
+        old = _round_money(obj, "old_price")
+        old = None if old == 0 else old
+        if pid in has:
+            for v in table.values():
+                if v[0] == pid:
+                    v[1:] = [price, old, True]
+        else:
+            table[next_id] = [pid, price, old, True]
+            next_id += 1
+    return {k: tuple(v) for k, v in table.items()}
+
+
+def upsert_stocks(location):
+    _, wins = update_products(location)
+    table = {(s["product_id"], s["pharmacy_id"]): (s["quantity"], s["price"], False)
+             for s in rows(location, "pharmacy_stocks")}
+    for pid, (_, obj) in wins.items():
+        table[(pid, int_field(obj, "pharmacy_id", 1))] = (int_field(obj, "qty", 0), _round_money(obj, "price"), True)
+    return table
+
+
+def delete_products(location):
+    gone = set()
+    for r, obj in admin_cmds(location, "admin_product_delete"):
+        pid = int_part(lead(text_of(obj.get("id")))) or 0
+        if pid != 0:
+            gone.add(pid)
+    out = {}
+    for name, col in (("products", "id"), ("product_prices", "product_id"), ("pharmacy_stocks", "product_id"),
+                      ("user_cart", "product_id"), ("user_order_items", "product_id")):
+        t = rows(location, name)
+        out[name] = (len(t), sum(1 for x in t if x[col] not in gone))
+    return out
+
+
+def cart_merge(location):
+    res = resolve(location)
+    last = {}
+    for r, obj in requests_with(location, "cart_sync"):
+        who = res.get(r["request_id"])
+        if who is None:
+            continue
+        if who[1] not in last or r["request_id"] > last[who[1]][0]:
+            last[who[1]] = (r["request_id"], obj.get("items"))
+    prods = {p["id"]: p for p in rows(location, "products")}
+    server = {}
+    for c in sorted(rows(location, "user_cart"), key=lambda c: (c["added_at"] is not None, c["added_at"] or 0, c["id"])):
+        if c["product_id"] in prods:
+            server.setdefault(c["user_id"], []).append(
+                [prods[c["product_id"]]["slug"], float(c["quantity"]), f"{c['price']:.2f}".replace(".", ","), "server"])
+
+    def num(x):
+        if is_num(x):
+            return float(x)
+        if isinstance(x, str):
+            try:
+                return float(x.strip(WS))
+            except ValueError:
+                return None
+        return None
+
+    out = {}
+    for uid, (_, items) in last.items():
+        items = items if isinstance(items, list) else []
+        local = []
+        for it in items:
+            it = it if isinstance(it, dict) else {}
+            local.append([sval(it, "slug"), num(it.get("qty")), text_of(it.get("price")), "local"])
+        if uid not in server:
+            lines = local
+        else:
+            lines = [list(x) for x in server[uid]]
+            for item in local:
+                hit = next((ln for ln in lines if ln[0] == item[0]), None)
+                if hit is None:
+                    lines.append(list(item))
+                else:
+                    vals = [v for v in (hit[1], item[1]) if v is not None]
+                    hit[1] = max(vals) if vals else None
+        for i, ln in enumerate(lines):
+            out[(uid, i + 1)] = tuple(ln)
+    return out

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import ci, ci_min, comma_money, trim_ws
 from ..functions.ordering import global_position
+from .matching import rows_matching
 
 # Product columns shown on the storefront listing.
 LISTING_COLUMNS = (
@@ -130,17 +131,16 @@ def product_detail(products: DataFrame, prices: DataFrame, stocks: DataFrame,
                     F.coalesce("quantity_sum", F.lit(0)).cast("bigint").alias("total_stock")))
 
 
-def _search_matches(listing: DataFrame, terms: DataFrame, fields: tuple[str, ...]) -> DataFrame:
+def _search_matches(listing: DataFrame, terms: DataFrame, fields: tuple[str, ...],
+                    keys: tuple[str, ...] = ("id", "price", "old_price")) -> DataFrame:
     """(term, listing row) pairs where the trimmed, lower-cased term occurs in a field.
 
-    The term list is a search parameter, small by construction, so it is
-    broadcast and the substring test runs as a broadcast nested-loop join.
+    A blank term matches every row.  The term list is broadcast when it is
+    short and matched through a 3-gram equi-join when it is not (see
+    ``operators.matching``).
     """
     t = terms.select("term").distinct().withColumn("_q", F.lower(trim_ws("term")))
-    hit = F.col("_q") == ""
-    for field in fields:
-        hit = hit | F.coalesce(F.lower(F.col(field)).contains(F.col("_q")), F.lit(False))
-    return listing.join(F.broadcast(t), hit).drop("_q")
+    return rows_matching(listing, keys, fields, t, "term", "_q")
 
 
 def catalog_search(listing: DataFrame, terms: DataFrame) -> DataFrame:
@@ -206,7 +206,7 @@ def card_text_search(cards: DataFrame, terms: DataFrame) -> DataFrame:
     Matching cards are counted per term with the term list broadcast; the
     counts are then attached to the full term list by an equi-join.
     """
-    texts = cards.select(card_text(cards).alias("card_text"))
+    texts = cards.select("id", "price", "old_price", card_text(cards).alias("card_text"))
     t = terms.select("term").distinct()
     hits = (_search_matches(texts, t, ("card_text",))
             .groupBy("term").agg(F.count(F.lit(1)).alias("hits")))

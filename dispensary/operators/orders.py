@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from ..functions import ci, trim_ws
 from ..functions.json_fields import json_string
 from ..functions.ordering import global_position
+from .matching import substring_pairs
 from ..sources.action_log import body_id
 from ..sources.schemas import ORDER_STATUSES
 
@@ -49,14 +50,14 @@ def assign_order_numbers(new_rows: DataFrame, max_existing_id: int, prefix: str
 def resolve_pharmacy(parsed: DataFrame, pharmacies: DataFrame) -> DataFrame:
     """Free-text pickup choice to pharmacy: the lowest-id pharmacy whose name occurs in it.
 
-    Pharmacy names are a short fixed list, broadcast to a nested-loop
-    substring join; requests that match none take the default pickup point.
+    Pharmacy names are matched with ``substring_pairs`` (broadcast while the
+    list is short); requests that match none take the default pickup point.
     """
     req = (parsed.filter(F.col("action") == "checkout")
            .select("request_id", json_string(F.col("v"), "$.pharmacy").alias("text"))
            .filter(F.col("text").isNotNull()))
     names = pharmacies.select(F.col("id").alias("pharmacy_id"), F.col("name").alias("kw"))
-    hits = (req.join(F.broadcast(names), (F.col("kw") != "") & F.col("text").contains(F.col("kw")))
+    hits = (substring_pairs(req, "text", names, "kw")
             .groupBy("request_id").agg(F.min("pharmacy_id").alias("pharmacy_id")))
     default = pharmacies.filter(F.col("id") == DEFAULT_PHARMACY_ID).select(F.col("slug").alias("_default_slug")).limit(1)
     slugs = pharmacies.select(F.col("id").alias("pharmacy_id"), F.col("slug").alias("pharmacy_slug"))

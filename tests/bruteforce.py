@@ -1,4 +1,4 @@
-"""Row-by-row reference versions of the log jobs, in plain Python, for the tests."""
+"""Row-by-row Python versions of the jobs' rules, used by the tests as an independent check."""
 
 from __future__ import annotations
 

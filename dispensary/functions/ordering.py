@@ -50,3 +50,13 @@ def global_position(df: DataFrame, order: Sequence[Column], name: str = "positio
     out = ranged.join(F.broadcast(offsets), "_pid")
     return out.withColumn(name, F.col("_offset") + F.col("_local") + start_col).drop(
         "_mid", "_pid", "_local", "_offset")
+
+
+def materialize(df: DataFrame) -> DataFrame:
+    """Write ``df`` once to the shared checkpoint folder and continue from the written rows.
+
+    Used where one result feeds several jobs (range sampling, numbering and
+    the final join), so the work behind it runs once and survives executor loss.
+    """
+    shared_dir(df.sparkSession)
+    return df.checkpoint(eager=True)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from ..functions import ci, trim_ws, utf8_prefix
 from ..functions.json_fields import json_string
-from ..functions.ordering import global_position
+from ..functions.ordering import global_position, materialize
 from ..sources.action_log import PUBLIC_ACTIONS, UNKNOWN_ACTION
 
 SESSION_DAYS = 30
@@ -102,8 +102,8 @@ def register_users(parsed: DataFrame, users: DataFrame, max_user_id: int) -> tup
     # First claim per login wins: the minimum request id per key, joined back by request id.
     winners = free.groupBy("login_key").agg(F.min("request_id").alias("request_id")) \
         .select("request_id", F.lit(True).alias("won"))
-    out = su.join(winners, "request_id", "left").withColumn(
-        "outcome", F.coalesce(F.col("pre"), F.when(F.col("won"), "ok").otherwise("login_taken")))
+    out = materialize(su.join(winners, "request_id", "left").withColumn(
+        "outcome", F.coalesce(F.col("pre"), F.when(F.col("won"), "ok").otherwise("login_taken"))))
     ok = global_position(out.filter(F.col("outcome") == "ok"), [F.col("request_id")], "user_id",
                          start=max_user_id + 1)
     outcomes = out.join(ok.select("request_id", "user_id"), "request_id", "left").select(

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from ..functions import ci, trim_ws
 from ..functions.json_fields import json_string
-from ..functions.ordering import global_position
+from ..functions.ordering import global_position, materialize
 from .matching import substring_pairs
 from ..sources.action_log import body_id
 from ..sources.schemas import ORDER_STATUSES
@@ -119,7 +119,7 @@ def checkout(parsed: DataFrame, resolved: DataFrame, pharmacies: DataFrame, cart
                .when(F.col("n_missing") > 0, "checkout_failed")
                .when(F.col("request_id") == F.col("_first"), "ok")
                .otherwise("empty_cart"))
-    j = j.withColumn("outcome", outcome)
+    j = materialize(j.withColumn("outcome", outcome))
     ok = global_position(j.filter(F.col("outcome") == "ok"), [F.col("request_id")], "order_id",
                          start=max_order_id + 1)
     ok = ok.select("request_id", F.col("order_id").cast("bigint"),

@@ -60,3 +60,83 @@ def materialize(df: DataFrame) -> DataFrame:
     """
     shared_dir(df.sparkSession)
     return df.checkpoint(eager=True)
+
+
+# Keys with more rows than this are split across range partitions.
+HOT_ROWS = 1_000_000
+
+
+def _split_hot(df: DataFrame, keys: Sequence[str], hot_rows: int) -> tuple[DataFrame, DataFrame]:
+    """(rows of ordinary keys, rows of hot keys).
+
+    Hot keys are found with a grouped count; there are at most
+    ``rows / hot_rows`` of them, so their list is broadcast.
+    """
+    hot = (df.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n")).filter(F.col("_n") > hot_rows)
+           .select(*[F.col(k).alias("_hk_" + k) for k in keys]))
+    cond = None
+    for k in keys:
+        c = F.col(k).eqNullSafe(F.col("_hk_" + k))
+        cond = c if cond is None else cond & c
+    tagged = df.join(F.broadcast(hot.withColumn("_hot", F.lit(True))), cond, "left").drop(
+        *["_hk_" + k for k in keys])
+    return (tagged.filter(F.col("_hot").isNull()).drop("_hot"),
+            tagged.filter(F.col("_hot").isNotNull()).drop("_hot"))
+
+
+def _ranged_hot(hot: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
+    n = int(hot.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    cols = [F.col(k) for k in keys] + list(order)
+    r = hot.repartitionByRange(n, *cols).sortWithinPartitions(*cols)
+    r = r.withColumn("_pid", F.shiftright(F.monotonically_increasing_id(), 33))
+    return materialize(r)
+
+
+def _join_by_partition_and_key(rows: DataFrame, small: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """Join a small per-(partition, key) table onto rows, NULL keys matching NULL keys."""
+    renamed = small.select(*[F.col(c).alias("_s_" + c) for c in small.columns])
+    cond = F.col("_pid") == F.col("_s__pid")
+    for k in keys:
+        cond = cond & F.col(k).eqNullSafe(F.col("_s_" + k))
+    joined = rows.join(F.broadcast(renamed), cond)
+    extra = [c for c in small.columns if c != "_pid" and c not in keys]
+    return joined.select(*rows.columns, *[F.col("_s_" + c).alias(c) for c in extra])
+
+
+def rank_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "position",
+                hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Add ``name`` = 1-based rank of each row within its key under ``order`` (which must be total).
+
+    Ordinary keys use a window partitioned by key.  A hot key's rows are
+    range-partitioned on (key, order), ranked within each partition, and
+    shifted by the key's row count in earlier partitions.
+    """
+    normal, hot = _split_hot(df, keys, hot_rows)
+    ranked = normal.withColumn(name, F.row_number().over(Window.partitionBy(*keys).orderBy(*order)))
+    r = _ranged_hot(hot, keys, order)
+    r = r.withColumn("_local", F.row_number().over(Window.partitionBy("_pid", *keys).orderBy(*order)))
+    counts = r.groupBy("_pid", *keys).agg(F.count(F.lit(1)).alias("_c"))
+    before = Window.partitionBy(*keys).orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
+    offs = counts.select("_pid", *keys, F.coalesce(F.sum("_c").over(before), F.lit(0)).alias("_off"))
+    r = _join_by_partition_and_key(r, offs, keys).withColumn(name, F.col("_local") + F.col("_off"))
+    return ranked.unionByName(r.drop("_pid", "_local", "_off").select(*ranked.columns))
+
+
+def lag_within(df: DataFrame, keys: Sequence[str], order: Sequence[Column], column: str, name: str,
+               hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Add ``name`` = ``column`` of the previous row within the key under ``order`` (NULL for the first).
+
+    Hot keys are split over range partitions as in ``rank_within``; the first
+    row of each partition takes the last value of the key's previous partition.
+    """
+    normal, hot = _split_hot(df, keys, hot_rows)
+    out = normal.withColumn(name, F.lag(column).over(Window.partitionBy(*keys).orderBy(*order)))
+    r = _ranged_hot(hot, keys, order)
+    w = Window.partitionBy("_pid", *keys).orderBy(*order)
+    r = r.withColumn(name, F.lag(column).over(w)).withColumn("_rn", F.row_number().over(w)).withColumn(
+        "_cnt", F.count(F.lit(1)).over(Window.partitionBy("_pid", *keys)))
+    last = r.filter(F.col("_rn") == F.col("_cnt")).select("_pid", *keys, F.col(column).alias("_last"))
+    carry = last.select("_pid", *keys, F.lag("_last").over(Window.partitionBy(*keys).orderBy("_pid")).alias("_carry"))
+    r = _join_by_partition_and_key(r, carry, keys).withColumn(
+        name, F.when(F.col("_rn") == 1, F.col("_carry")).otherwise(F.col(name)))
+    return out.unionByName(r.drop("_pid", "_rn", "_cnt", "_carry").select(*out.columns))

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import ci, comma_money
+from ..functions.ordering import HOT_ROWS, lag_within
 from .orders import BOOKING_PREFIX, padded_number
 
 # Bookings in these statuses expire when their deadline passes.
@@ -78,11 +79,16 @@ def sweep_log(snapshot: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFr
         F.lit(SYSTEM).alias("changed_by"))
 
 
-def booking_status_changes(changes: DataFrame) -> DataFrame:
-    """One log entry per version whose status differs from the booking's previous version."""
+def booking_status_changes(changes: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """One log entry per version whose status differs from the booking's previous version.
+
+    The previous version comes from ``lag_within``, which splits a booking
+    with very many versions across range partitions.
+    """
     distinct = changes.distinct()
-    w = Window.partitionBy("booking_id").orderBy(*[F.col(c).asc_nulls_first() for c in version_order()])
-    prev = distinct.select("booking_id", "updated_at", "status", F.lag("status").over(w).alias("old_status"))
+    order = [F.col(c).asc_nulls_first() for c in version_order()]
+    prev = lag_within(distinct.select("booking_id", *version_order()), ["booking_id"], order, "status",
+                      "old_status", hot_rows=hot_rows)
     return prev.filter(F.col("old_status").isNotNull() & F.col("status").isNotNull()
                        & (F.col("old_status") != F.col("status"))).select(
         "booking_id", F.col("updated_at").alias("changed_at"), "old_status",

@@ -11,20 +11,23 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions import ci, comma_money, dot_money, timestamp_text
-from ..functions.ordering import global_position
+from ..functions.ordering import HOT_ROWS, global_position, rank_within
 
 # Statuses of orders still in progress.
 OPEN_STATUSES = ("new", "confirmed", "ready")
 
 
-def cart_contents(cart: DataFrame, products: DataFrame) -> DataFrame:
-    """Each account's server cart lines, oldest first, with product fields and comma price."""
+def cart_contents(cart: DataFrame, products: DataFrame, hot_rows: int = HOT_ROWS) -> DataFrame:
+    """Each account's server cart lines, oldest first, with product fields and comma price.
+
+    Positions are ranked per user; a user with very many lines is ranked
+    across range partitions rather than in one task (``rank_within``).
+    """
     p = products.select(F.col("id").alias("product_id"), "slug", "name", "icon", "form")
-    w = Window.partitionBy("user_id").orderBy(F.col("added_at").asc_nulls_first(), F.col("id"))
-    return (cart.join(p, "product_id")
-            .select("user_id", F.row_number().over(w).cast("int").alias("position"),
-                    "slug", "name", "icon", "form", F.col("quantity").alias("qty"),
-                    comma_money("price").alias("price_text")))
+    lines = cart.join(p, "product_id")
+    ranked = rank_within(lines, ["user_id"], [F.col("added_at").asc_nulls_first(), F.col("id")], hot_rows=hot_rows)
+    return ranked.select("user_id", F.col("position").cast("int"), "slug", "name", "icon", "form",
+                         F.col("quantity").alias("qty"), comma_money("price").alias("price_text"))
 
 
 def cart_detail(cart: DataFrame, users: DataFrame, products: DataFrame) -> DataFrame:

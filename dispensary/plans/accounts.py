@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.ordering import global_position, materialize
 from ..operators import accounts as ops
 from ..sources.action_log import parse_action_log as _parse, parsed_requests
 from ..sources.publish import publish
@@ -75,12 +76,11 @@ def account_log_apply(spark: SparkSession, location: str, out_dir: str | None =
     t = load_tables(spark, location)
     parsed = parsed_requests(t.api_requests).persist()
     signups, new_users = ops.register_users(parsed, t.users, max_id(t.users))
-    users = t.users.unionByName(new_users)
-    logins = ops.classify_logins(parsed, users)
+    users = materialize(t.users.unionByName(new_users))
+    logins = materialize(ops.classify_logins(parsed, users))
     opened = ops.record_logins(parsed, logins, signups)
-    from ..functions.ordering import global_position
     opened = global_position(opened, [F.col("request_id")], "id", start=max_id(t.user_sessions) + 1)
-    sessions = t.user_sessions.unionByName(opened.select(*t.user_sessions.columns))
+    sessions = materialize(t.user_sessions.unionByName(opened.select(*t.user_sessions.columns)))
     removed = ops.purge_sessions(parsed, logins, sessions)
     kept_sessions = sessions.join(removed.select(F.col("session_id").alias("id")), "id", "left_anti")
     users = ops.stamp_last_login(users, logins)

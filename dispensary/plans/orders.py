@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..functions.ordering import global_position
+from ..functions.ordering import global_position, materialize
 from ..operators import accounts as acc
 from ..operators import orders as ops
 from ..sources.action_log import parsed_requests
@@ -45,8 +45,10 @@ def checkout_batch(spark: SparkSession, location: str, out_dir: str | None = Non
     """Create orders from carts for all checkout requests and publish orders, lines and carts together."""
     t, parsed, resolved = _context(spark, location)
     parsed = parsed.persist()
+    resolved = materialize(resolved)
     outcomes, taken = ops.checkout(parsed, resolved, t.pharmacies, t.user_cart, t.products,
                                    max_id(t.user_orders))
+    taken = materialize(taken)
     ok = outcomes.filter(F.col("outcome") == "ok")
     new_orders = ok.select(
         F.col("order_id").alias("id"), "user_id", "order_number", "pharmacy_id", F.lit("new").alias("status"),

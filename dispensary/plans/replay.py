@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.json_fields import json_string
-from ..functions.ordering import global_position
+from ..functions.ordering import global_position, materialize
 from ..operators import accounts as acc
 from ..operators import carts
 from ..operators import orders as ord_ops
@@ -51,7 +51,9 @@ def api_replay(spark: SparkSession, location: str, out_dir: str | None = None) -
     opened = global_position(acc.record_logins(parsed, logins, signups), [F.col("request_id")], "id",
                              start=max_id(t.user_sessions) + 1)
     sessions = t.user_sessions.unionByName(opened.select(*t.user_sessions.columns))
-    resolved = acc.resolve_sessions(parsed, _session_timeline(parsed, sessions), users).persist()
+    users = materialize(users)
+    sessions = materialize(sessions)
+    resolved = materialize(acc.resolve_sessions(parsed, _session_timeline(parsed, sessions), users))
     removed = acc.purge_sessions(parsed, logins, sessions)
     final_sessions = sessions.join(removed.select(F.col("session_id").alias("id")), "id", "left_anti")
     users = acc.stamp_last_login(users, logins)
@@ -64,9 +66,9 @@ def api_replay(spark: SparkSession, location: str, out_dir: str | None = None) -
     fresh = synced.filter(F.col("request_id").isNotNull()).join(
         applied.select("request_id", "requested_at"), "request_id")
     fresh = global_position(fresh, [F.col("user_id"), F.col("product_id")], "id", start=max_id(t.user_cart) + 1)
-    cart = kept.unionByName(fresh.select("id", "user_id", "product_id", "quantity", "price",
-                                         F.col("requested_at").alias("added_at"),
-                                         F.col("requested_at").alias("updated_at")))
+    cart = materialize(kept.unionByName(fresh.select("id", "user_id", "product_id", "quantity", "price",
+                                                     F.col("requested_at").alias("added_at"),
+                                                     F.col("requested_at").alias("updated_at"))))
     sync_out = carts.sync_outcomes(up, resolved, t.products)
 
     co_out, taken = ord_ops.checkout(parsed, resolved, t.pharmacies, cart, t.products, max_id(t.user_orders))
@@ -78,11 +80,11 @@ def api_replay(spark: SparkSession, location: str, out_dir: str | None = None) -
         F.col("requested_at").alias("created_at"), F.col("requested_at").alias("updated_at")))
     lines = global_position(taken.withColumnRenamed("id", "cart_line_id"), [F.col("order_id"), F.col("cart_line_id")],
                             "id", start=max_id(t.user_order_items) + 1)
-    items = t.user_order_items.unionByName(lines.select("id", "order_id", "product_id", "quantity", "price"))
-    cart = cart.join(ok.select("user_id"), "user_id", "left_anti")
+    items = materialize(t.user_order_items.unionByName(lines.select("id", "order_id", "product_id", "quantity", "price")))
+    cart = materialize(cart.join(ok.select("user_id"), "user_id", "left_anti"))
 
     st_out = ord_ops.status_outcomes(ord_ops.status_commands(parsed, resolved))
-    orders = ord_ops.applied_orders(orders, st_out)
+    orders = materialize(ord_ops.applied_orders(orders, st_out))
 
     tables, maint_out = maintain(t, parsed, resolved, t.products, t.product_prices, t.pharmacy_stocks, cart, items)
 
@@ -104,5 +106,4 @@ def api_replay(spark: SparkSession, location: str, out_dir: str | None = None) -
         "users": users, "user_sessions": final_sessions, "user_orders": orders, **tables, "replies": replies,
     }, out_dir)
     parsed.unpersist()
-    resolved.unpersist()
     return written["replies"]

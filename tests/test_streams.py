@@ -100,3 +100,34 @@ def test_booking_expiry_across_restart(spark, small_dir, tmp_path):
     rows = {r.booking_id: (r.expired_at, r.reserved_until) for r in got.collect()}
     assert got.count() == len(rows)
     assert rows == bf.expiries(bf.file_order(small_dir, "booking_changes"))
+
+
+def test_log_ingest_publishes_each_request_once_across_restart(spark, small_dir, tmp_path):
+    from dispensary.streaming import ingest
+    src = str(tmp_path / "src")
+    paths = split_copy(small_dir, "api_requests", src)
+    root = str(tmp_path / "ingest")
+    glob = f"{src}/api_requests-*.parquet"
+    staged(paths, 1)
+    streams.action_log_ingest(spark, small_dir, root=root, source=glob, max_files_per_trigger=1)
+    staged(paths, 3)
+    got = {r.day: tuple(r)[1:] for r in
+           streams.action_log_ingest(spark, small_dir, root=root, source=glob, max_files_per_trigger=1).collect()}
+    rows = bf.table(small_dir, "api_requests")
+    want = {}
+    seen = {}
+    for r in rows:
+        d = r["requested_at"].date()
+        want.setdefault(d, [0, 0, 0, 0, 0])
+        want[d][0] += 1
+        seen.setdefault(r["request_id"], r)
+    for r in seen.values():
+        d = r["requested_at"].date()
+        obj = bf.body_object(r["body"])
+        want[d][1] += 1
+        want[d][2] += obj is None
+        want[d][3] += obj is not None and bf.action_of(obj) == "unknown_action"
+        want[d][4] += (r["logged_at"] - r["requested_at"]) > bf.HOUR
+    assert got == {d: (v[0], v[1], v[0] - v[1], v[2], v[3], v[4]) for d, v in want.items()}
+    commands = ingest.published_commands(spark, root)
+    assert commands.count() == commands.select("request_id").distinct().count()

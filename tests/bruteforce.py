@@ -159,26 +159,32 @@ def resolve(location):
     return res
 
 
-def cart_sync(location):
+def cart_sync(location, requests=None, by_time=False):
+    """Server carts after each signed-in user's applied upload.
+
+    The applied upload is the highest request id, or with ``by_time`` the
+    latest (requested_at, request_id); ``requests`` restricts the log rows.
+    """
     products = [{k: nn(v) for k, v in p.items()} for p in table(location, "products")]
     slug_id = {}
     for p in sorted(products, key=lambda p: p["id"]):
         slug_id.setdefault(key(p["slug"]), p["id"])
     res = resolve(location)
     last = {}
-    for r in distinct_requests(location):
+    for r in (requests if requests is not None else distinct_requests(location)):
         obj = body_object(r["body"])
         if action_of(obj) != "cart_sync" or res.get(r["request_id"]) is None:
             continue
         uid = res[r["request_id"]][1]
-        if uid not in last or r["request_id"] > last[uid][0]:
-            last[uid] = (r["request_id"], obj.get("items"))
+        rank = (r["requested_at"], r["request_id"]) if by_time else r["request_id"]
+        if uid not in last or rank > last[uid][2]:
+            last[uid] = (r["request_id"], obj.get("items"), rank)
     cart = {}
     for c in table(location, "user_cart"):
         c = {k: nn(v) for k, v in c.items()}
         if c["user_id"] not in last:
             cart[(c["user_id"], c["product_id"])] = (c["quantity"], c["price"], None)
-    for uid, (rid, items) in last.items():
+    for uid, (rid, items, _) in last.items():
         if not isinstance(items, list):
             continue
         for it in items:

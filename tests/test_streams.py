@@ -62,16 +62,8 @@ def test_access_log_across_restart(spark, where, tmp_path):
 def test_cart_sync_matches_batch_rule(spark, where, tmp_path):
     got = {(r.user_id, r.product_id): (r.quantity, r.price, r.request_id)
            for r in streams.stream_cart_sync(spark, where, root=str(tmp_path / "j")).collect()}
-    rows = bf.file_order(where, "api_requests")
-    kept, _ = bf.admitted(rows, "requested_at", lambda r: r["request_id"])
-    # Latest requested_at per user wins; the batch cart sync picks the highest request id.  With
-    # request ids following request time, both agree.
-    want = bf.cart_sync(where)
-    if [r["request_id"] for r in sorted(kept, key=lambda r: (r["requested_at"], r["request_id"]))] == \
-            sorted(r["request_id"] for r in kept) and len(kept) == len({r["request_id"] for r in rows}):
-        assert got == want
-    else:
-        assert len(got) > 0
+    kept, _ = bf.admitted(bf.file_order(where, "api_requests"), "requested_at", lambda r: r["request_id"])
+    assert got == bf.cart_sync(where, requests=kept, by_time=True)
 
 
 def test_status_log_across_restart(spark, small_dir, tmp_path):

@@ -78,18 +78,46 @@ def _finding(df: DataFrame, table: str, rule: str, column: str, detail) -> DataF
                      F.lit(column).alias("column_name"), detail.cast("string").alias("detail"))
 
 
+def _row_findings(table: str, df: DataFrame) -> DataFrame:
+    """Not-null, enum and length findings of one table in a single scan.
+
+    Each row gets an array of (rule, column, detail) structs for the checks
+    it fails; rows failing none are dropped before the array is exploded.
+    """
+    checks = []
+    for c in NOT_NULL.get(table, ()):
+        checks.append(F.when(F.col(c).isNull(), F.struct(F.lit("not_null").alias("rule"), F.lit(c).alias("column_name"),
+                                                       F.lit(None).cast("string").alias("detail"))))
+    for t, c, domain in ENUMS:
+        if t == table:
+            checks.append(F.when(F.col(c).isNotNull() & ~F.col(c).isin(*domain),
+                                 F.struct(F.lit("enum").alias("rule"), F.lit(c).alias("column_name"),
+                                          F.col(c).cast("string").alias("detail"))))
+    for c, n in LENGTHS.get(table, {}).items():
+        checks.append(F.when(F.char_length(c) > n, F.struct(F.lit("length").alias("rule"), F.lit(c).alias("column_name"),
+                                                          F.char_length(c).cast("string").alias("detail"))))
+    if not checks:
+        return None
+    failed = F.filter(F.array(*checks), lambda x: x.isNotNull())
+    return (df.select("id", failed.alias("_f")).filter(F.size("_f") > 0)
+            .select(F.lit(table).alias("table_name"), F.col("id").alias("row_id"), F.explode("_f").alias("f"))
+            .select("table_name", "row_id", "f.rule", "f.column_name", "f.detail"))
+
+
 def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
     """Every row breaking a declared unique, not-null, enum, length or foreign-key rule.
 
     Columns: table_name, row_id, rule (unique, not_null, enum, length,
     foreign_key), column_name and detail (the offending value or count).
-    Unique keys are counted per key with a grouped aggregate and the
-    offending rows found by joining the repeated keys back.
+    Row-level rules are checked in one scan per table; unique keys are
+    counted per key with a grouped aggregate and the offending rows found by
+    joining the repeated keys back.
     """
     parts = []
-    for table, cols in NOT_NULL.items():
-        for c in cols:
-            parts.append(_finding(tables[table].filter(F.col(c).isNull()), table, "not_null", c, F.lit(None)))
+    for table in NOT_NULL:
+        found = _row_findings(table, tables[table])
+        if found is not None:
+            parts.append(found)
     for table in NOT_NULL:
         t = tables[table]
         rep = t.groupBy("id").agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
@@ -105,18 +133,9 @@ def audit_constraints(tables: dict[str, DataFrame]) -> DataFrame:
         rep = keyed.groupBy(*[f"_k{i}" for i in range(len(cols))]).agg(F.count(F.lit(1)).alias("n")).filter("n > 1")
         parts.append(_finding(keyed.join(rep, [f"_k{i}" for i in range(len(cols))]), table, "unique",
                               ",".join(cols), F.col("n")))
-    for table, col, domain in ENUMS:
-        t = tables[table]
-        parts.append(_finding(t.filter(F.col(col).isNotNull() & ~F.col(col).isin(*domain)), table, "enum", col,
-                              F.col(col)))
-    for table, limits in LENGTHS.items():
-        t = tables[table]
-        for c, n in limits.items():
-            parts.append(_finding(t.filter(F.char_length(c) > n), table, "length", c, F.char_length(c)))
-    fk = dangling_references(tables).select(
+    out = dangling_references(tables).select(
         "table_name", "row_id", F.lit("foreign_key").alias("rule"), "column_name",
         F.col("missing_id").cast("string").alias("detail"))
-    out = fk
     for p in parts:
         out = out.unionByName(p)
     return out

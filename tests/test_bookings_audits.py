@@ -69,3 +69,23 @@ def test_status_log_ignores_note_only_updates_and_late_capture(spark):
     assert got == [(t[2], "new", "confirmed"), (t[3], "confirmed", "ready")]
     snap = bops.booking_snapshot(_change(spark, rows)).first()
     assert snap.status == "ready" and snap.versions == 4
+
+
+def test_audit_finds_each_kind_of_violation(spark):
+    from dispensary.operators import audits as aops
+    ts = dt.datetime(2026, 1, 1)
+    empty = {n: spark.createDataFrame([], SCHEMAS[n]) for n in
+             ("categories", "pharmacies", "product_prices", "pharmacy_stocks", "users", "user_sessions",
+              "user_cart", "user_orders", "user_order_items")}
+    products = spark.createDataFrame([
+        (1, "a", "A", None, None, None, None, "otc", None, None, None, None, None, True, ts, ts),
+        (2, "A ", "B", None, None, None, None, "weird", 5, None, None, None, None, True, ts, ts),
+        (3, None, "x" * 201, None, None, None, None, "rx", None, None, None, None, None, True, ts, ts),
+        (3, "c", "C", None, None, None, None, "rx", None, None, None, None, None, True, ts, ts),
+    ], SCHEMAS["products"])
+    rows = {(r.row_id, r.rule, r.column_name) for r in aops.audit_constraints({**empty, "products": products}).collect()}
+    assert (2, "enum", "badge_type") in rows
+    assert (3, "not_null", "slug") in rows and (3, "length", "name") in rows
+    assert (3, "unique", "id") in rows
+    assert (1, "unique", "slug") in rows and (2, "unique", "slug") in rows   # 'a' and 'A ' collide
+    assert (2, "foreign_key", "category_id") in rows

@@ -94,8 +94,8 @@ def register_users(parsed: DataFrame, users: DataFrame, max_user_id: int) -> tup
         json_string(v, "$.full_name").alias("full_name"),
         json_string(v, "$.phone").alias("phone"))
     good_login = F.coalesce(F.col("login").rlike(LOGIN_PATTERN), F.lit(False))
-    su = su.withColumn("pre", F.when(~good_login, "bad_login")
-                       .when(F.col("pw_bytes") < MIN_PASSWORD_BYTES, "short_password"))
+    su = materialize(su.withColumn("pre", F.when(~good_login, "bad_login")
+                                   .when(F.col("pw_bytes") < MIN_PASSWORD_BYTES, "short_password")))
     existing = users.select(ci("login").alias("login_key")).distinct()
     cand = su.filter(F.col("pre").isNull()).withColumn("login_key", ci("login"))
     free = cand.join(existing, "login_key", "left_anti")

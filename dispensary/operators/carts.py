@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from ..functions import ci, comma_money, integer_part, leading_number, plural_units, trim_ws
 from ..functions.json_fields import json_array, json_is_number, json_string, json_text
+from ..functions.ordering import materialize
 
 PRICE_SCALE = 10
 
@@ -82,7 +83,8 @@ def valid_sync_lines(items: DataFrame, products: DataFrame) -> DataFrame:
 
 def latest_uploads(up: DataFrame, resolved: DataFrame) -> DataFrame:
     """Per signed-in user, the upload with the highest request id."""
-    auth = up.join(resolved.filter(F.col("user_id").isNotNull()).select("request_id", "user_id"), "request_id")
+    auth = materialize(up.join(resolved.filter(F.col("user_id").isNotNull()).select("request_id", "user_id"),
+                               "request_id"))
     last = auth.groupBy("user_id").agg(F.max("request_id").alias("request_id"))
     return auth.join(last, ["user_id", "request_id"])
 
@@ -102,7 +104,7 @@ def cart_sync(cart: DataFrame, applied: DataFrame, products: DataFrame) -> DataF
 
 def sync_outcomes(up: DataFrame, resolved: DataFrame, products: DataFrame) -> DataFrame:
     """Per upload: user, outcome (unauthorized, superseded, applied), items sent and kept."""
-    with_user = up.join(resolved.select("request_id", "user_id"), "request_id", "left")
+    with_user = materialize(up.join(resolved.select("request_id", "user_id"), "request_id", "left"))
     last = (with_user.filter(F.col("user_id").isNotNull()).groupBy("user_id")
             .agg(F.max("request_id").alias("_last")))
     kept = (valid_sync_lines(sync_items(with_user.filter(F.col("items").isNotNull())), products)

@@ -102,6 +102,7 @@ def checkout(parsed: DataFrame, resolved: DataFrame, pharmacies: DataFrame, cart
            .join(resolved.filter(F.col("user_id").isNotNull()).select("request_id", "user_id"), "request_id")
            .withColumn("_one", F.lit(1)).join(F.broadcast(default_slug), "_one", "left")
            .withColumn("slug", F.coalesce("slug", "_default_slug")).drop("_one", "_default_slug"))
+    req = materialize(req)
     active = (pharmacies.filter(F.col("is_active"))
               .groupBy(ci("slug").alias("slug_key")).agg(F.min("id").alias("pharmacy_id")))
     req = req.join(active, ci("slug") == F.col("slug_key"), "left").drop("slug_key")
@@ -137,7 +138,7 @@ def status_commands(parsed: DataFrame, resolved: DataFrame) -> DataFrame:
     cmd = parsed.filter(F.col("action") == "admin_order_status").select(
         "request_id", "requested_at", F.coalesce(body_id(v), F.lit(0)).alias("order_id"),
         json_string(v, "$.status").alias("status"))
-    return cmd.join(resolved.select("request_id", "user_id", "role"), "request_id", "left")
+    return materialize(cmd.join(resolved.select("request_id", "user_id", "role"), "request_id", "left"))
 
 
 def status_outcomes(commands: DataFrame) -> DataFrame:

@@ -10,11 +10,11 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import ci, comma_money
-from ..functions.ordering import HOT_ROWS, lag_within
+from ..functions import ci, comma_money, trim_ws
+from ..functions.ordering import HOT_ROWS, global_position, lag_within
 from .orders import BOOKING_PREFIX, padded_number
 
 # Bookings in these statuses expire when their deadline passes.
@@ -137,8 +137,6 @@ def create_bookings(requests: DataFrame, pharmacies: DataFrame, cart_lines: Data
     cart has lines.  A session's first ok request takes its cart.  Ok
     requests get booking ids after ``max_booking_id`` and ``BK-`` numbers.
     """
-    from ..functions import trim_ws
-    from ..functions.ordering import global_position
     act = pharmacies.filter(F.col("is_active")).select(F.col("id").alias("pharmacy_id"), F.lit(True).alias("_ph"))
     lines = cart_lines.groupBy("session_id").agg(
         F.count(F.lit(1)).alias("n_lines"),

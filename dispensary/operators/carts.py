@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions import ci, comma_money, integer_part, leading_number, plural_units, trim_ws
+from ..functions import ci, integer_part, leading_number, plural_units, trim_ws
 from ..functions.json_fields import json_array, json_is_number, json_string, json_text
 from ..functions.ordering import materialize
 

@@ -29,10 +29,6 @@ def audit_constraints(spark: SparkSession, location: str) -> DataFrame:
     return ops.audit_constraints({n: t[n] for n in SNAPSHOTS})
 
 
-def load_tables_bundle(spark: SparkSession, location: str):
-    from ..sources.tables import load_tables as _load
-    return _load(spark, location)
-
 
 DANGLING_REFERENCES_SQL = " UNION ALL ".join(
     f"SELECT '{child}', '{col}', c.id, c.{col} FROM {child} c "

@@ -43,6 +43,7 @@ def _change(spark, rows):
 
 
 def test_expiry_boundaries(spark):
+    # Made-up booking versions for the test.
     t0 = dt.datetime(2026, 1, 1, 12)
     rows = [
         (1, "BK-1", None, "a", "1", 1, "new", t0, None, t0, t0, "insert", t0),          # deadline == as_of
@@ -56,6 +57,7 @@ def test_expiry_boundaries(spark):
 
 
 def test_status_log_ignores_note_only_updates_and_late_capture(spark):
+    # Made-up booking versions for the test.
     t = [dt.datetime(2026, 1, 1, h) for h in range(6)]
     rows = [
         (1, "BK-1", None, "a", "1", 1, "new", t[3], None, t[0], t[0], "insert", t[0]),
@@ -72,6 +74,7 @@ def test_status_log_ignores_note_only_updates_and_late_capture(spark):
 
 
 def test_audit_finds_each_kind_of_violation(spark):
+    # Made-up product rows, some deliberately broken, for the test.
     from dispensary.operators import audits as aops
     ts = dt.datetime(2026, 1, 1)
     empty = {n: spark.createDataFrame([], SCHEMAS[n]) for n in

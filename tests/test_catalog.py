@@ -39,7 +39,10 @@ def _df(spark, table, rows):
 
 
 def _seed(spark):
-    """Three pharmacies whose addresses sort B, A, C and a few products."""
+    """Three pharmacies whose addresses sort B, A, C and a few products.
+
+    All rows, names and addresses here are made up for the test.
+    """
     ts = dt.datetime(2026, 1, 1)
     pharmacies = _df(spark, "pharmacies", [
         (1, "a", "A", "ул. Ленина, 1", None, None, True),
@@ -89,6 +92,7 @@ def test_discounts_round_half_away_and_null_for_zero(spark):
 
 
 def test_search_is_case_insensitive_and_literal(spark):
+    # Made-up product names for the test.
     listing = spark.createDataFrame(
         [(1, "Нурофен", "ибупрофен", "таблетки", Decimal("1.00"), None),
          (2, "Ёлка", None, "сироп", Decimal("2.00"), None),
@@ -114,6 +118,7 @@ def test_category_filter_partitions_all(spark):
 
 
 def test_cards_render_prices_and_defaults(spark):
+    # Made-up listing rows and pickup address for the test.
     listing = spark.createDataFrame(
         [(1, "s", "n", None, "10 мг", None, None, "rx", 3, Decimal("1234.50"), Decimal("0.00"), 0, None),
          (2, "t", "m", "инн", None, "сироп", "🍋", "weird", None, Decimal("2.00"), None, 1, "")],

@@ -31,7 +31,8 @@ FINISHED_BOOKING = ("completed", "cancelled")
 
 
 def run_stream(spark: SparkSession, source: str, schema: T.StructType, root: str, event: str,
-               keys: list[str], step, max_files_per_trigger: int | None = None) -> StreamState:
+               keys: list[str], step, max_files_per_trigger: int | None = None,
+               compact_every: int = 16) -> StreamState:
     """Run the stream over every file currently under ``source`` and stop (``availableNow``).
 
     ``step(state, kept, batch_id, watermark, previous_watermark)`` applies the
@@ -46,7 +47,7 @@ def run_stream(spark: SparkSession, source: str, schema: T.StructType, root: str
     seen_schema = T.StructType([schema[k] for k in seen_cols])
 
     def handle(batch: DataFrame, batch_id: int) -> None:
-        st = StreamState(spark, root)
+        st = StreamState(spark, root, compact_every)
         if batch_id in st.committed:
             return
         prev = st.last
@@ -115,6 +116,7 @@ def access_log_result(spark: SparkSession, root: str) -> DataFrame:
 # ---------------------------------------------------------------------------------------------
 # Server-cart sync: each user's applied upload is their latest (requested_at, request_id).
 
+UPLOAD_ORDER = ["requested_at", "request_id"]
 UPLOAD_SCHEMA = T.StructType([T.StructField("user_id", T.LongType()), T.StructField("requested_at", T.TimestampNTZType()),
                               T.StructField("request_id", T.LongType()), T.StructField("body", T.StringType())])
 
@@ -126,34 +128,28 @@ def cart_sync_step(sessions: DataFrame, users: DataFrame):
         ups = parsed.join(resolved.select("request_id", "user_id"), "request_id")
         best = (ups.groupBy("user_id").agg(F.max(F.struct("requested_at", "request_id", "body")).alias("u"))
                 .select("user_id", "u.requested_at", "u.request_id", "u.body"))
-        current = st.read_keyed("uploads", ["user_id"], UPLOAD_SCHEMA)
-        touched = current.join(best.select("user_id"), "user_id", "left_semi")
-        both = touched.unionByName(best)
-        win = (both.groupBy("user_id").agg(F.max(F.struct("requested_at", "request_id", "body")).alias("u"))
-               .select("user_id", "u.requested_at", "u.request_id", "u.body"))
-        changed = win.join(touched, ["user_id", "requested_at", "request_id"], "left_anti")
-        changed = changed.persist()
-        st.write_keyed("uploads", changed, batch_id)
+        best.write.mode("overwrite").parquet(f"{st.root}/state/uploads/batch_id={batch_id}")
         snap = {}
-        merged = current.join(changed.select("user_id"), "user_id", "left_anti").unionByName(changed)
-        s = st.maybe_compact("uploads", ["user_id"], UPLOAD_SCHEMA, batch_id, merged)
-        if s is not None:
-            snap["uploads"] = s
-        changed.unpersist()
+        if (batch_id + 1) % st.compact_every == 0:
+            merged = st.read_greatest("uploads", ["user_id"], UPLOAD_SCHEMA, UPLOAD_ORDER).unionByName(best)
+            merged = (merged.groupBy("user_id").agg(F.max(F.struct(*UPLOAD_ORDER, "body")).alias("u"))
+                      .select("user_id", "u.requested_at", "u.request_id", "u.body"))
+            merged.write.mode("overwrite").parquet(f"{st.root}/state/uploads/snapshot_id={batch_id}")
+            snap["uploads"] = batch_id
         return snap
     return step
 
 
 def stream_cart_sync(spark: SparkSession, source: str, sessions: DataFrame, users: DataFrame, root: str,
-                     max_files_per_trigger: int | None = None) -> StreamState:
+                     max_files_per_trigger: int | None = None, compact_every: int = 16) -> StreamState:
     return run_stream(spark, source, SCHEMAS["api_requests"], root, "requested_at", ["request_id"],
-                      cart_sync_step(sessions, users), max_files_per_trigger)
+                      cart_sync_step(sessions, users), max_files_per_trigger, compact_every)
 
 
 def cart_sync_result(spark: SparkSession, root: str, cart: DataFrame, products: DataFrame) -> DataFrame:
     """The server cart table implied by the applied uploads kept in the stream's state."""
     st = StreamState(spark, root)
-    applied = parse_rows(st.read_keyed("uploads", ["user_id"], UPLOAD_SCHEMA)).select(
+    applied = parse_rows(st.read_greatest("uploads", ["user_id"], UPLOAD_SCHEMA, UPLOAD_ORDER)).select(
         "request_id", "user_id", F.try_variant_get(F.col("v"), "$.items", "array<variant>").alias("items"))
     return carts.cart_sync(cart, applied, products)
 

@@ -105,6 +105,25 @@ class StreamState:
         latest = rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
         return latest.filter(~F.coalesce(F.col("_deleted"), F.lit(False))).select(*schema.fieldNames())
 
+    def read_greatest(self, name: str, keys: Sequence[str], schema: T.StructType, order: Sequence[str]) -> DataFrame:
+        """Current row per key for state merged by maximum: the greatest ``order`` over snapshot and deltas.
+
+        Batches append only their own best rows; no batch needs to read the
+        state to update it.
+        """
+        snap = self._snapshot_of(name)
+        paths = []
+        if snap is not None:
+            paths.append(f"{self.root}/state/{name}/snapshot_id={snap}")
+        paths += [f"{self.root}/state/{name}/batch_id={b}" for b in self.committed
+                  if snap is None or b > snap]
+        if not paths:
+            return self.spark.createDataFrame([], schema)
+        rows = self.spark.read.schema(schema).parquet(*paths)
+        rest = [c for c in schema.fieldNames() if c not in keys and c not in order]
+        best = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_m"))
+        return best.select(*keys, *[F.col("_m." + c).alias(c) for c in [*order, *rest]]).select(*schema.fieldNames())
+
     def write_keyed(self, name: str, changed: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
         """Write a batch's changed rows (and tombstones for ``deleted`` keys)."""
         out = changed.withColumn("_v", F.lit(batch_id).cast("bigint")).withColumn("_deleted", F.lit(False))

@@ -123,3 +123,19 @@ def test_log_ingest_publishes_each_request_once_across_restart(spark, small_dir,
     assert got == {d: (v[0], v[1], v[0] - v[1], v[2], v[3], v[4]) for d, v in want.items()}
     commands = ingest.published_commands(spark, root)
     assert commands.count() == commands.select("request_id").distinct().count()
+
+
+def test_cart_sync_with_compaction_across_batches(spark, small_dir, tmp_path):
+    src = str(tmp_path / "src")
+    paths = split_copy(small_dir, "api_requests", src)
+    staged(paths, 3)
+    root = str(tmp_path / "job")
+    t = load_tables(spark, small_dir)
+    st = jobs.stream_cart_sync(spark, f"{src}/api_requests-*.parquet", t.user_sessions, t.users, root,
+                               max_files_per_trigger=1, compact_every=2)
+    assert st.committed == [0, 1, 2]
+    got = {(r.user_id, r.product_id): (r.quantity, r.price, r.request_id)
+           for r in jobs.cart_sync_result(spark, root, t.user_cart, t.products).collect()}
+    whole = [r for p in paths for r in bf.file_order(os.path.dirname(p), os.path.basename(p)[:-8])]
+    kept, _ = bf.admitted(whole, "requested_at", lambda r: r["request_id"])
+    assert got == bf.cart_sync(small_dir, requests=kept, by_time=True)

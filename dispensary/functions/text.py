@@ -87,3 +87,14 @@ def utf8_prefix(c: Column | str, max_bytes: int) -> Column:
            .otherwise(F.lit(n - 3)))
     return (F.when(F.octet_length(c) <= max_bytes, c)
             .otherwise(F.decode(F.substring(b, F.lit(1), cut), "UTF-8")))
+
+
+def ntz_literal(value) -> Column:
+    """A ``timestamp_ntz`` literal of a naive ``datetime`` (or NULL), independent of any time zone.
+
+    A bare ``lit(datetime)`` is a zoned timestamp, read in the process's zone
+    and converted in the session's; going through text keeps the wall clock.
+    """
+    if value is None:
+        return F.lit(None).cast("timestamp_ntz")
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")

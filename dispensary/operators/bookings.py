@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import ci, comma_money, trim_ws
+from ..functions.text import ntz_literal
 from ..functions.ordering import HOT_ROWS, global_position, lag_within
 from .orders import BOOKING_PREFIX, padded_number
 
@@ -51,12 +52,12 @@ def booking_snapshot(changes: DataFrame) -> DataFrame:
 
 def overdue_bookings(snapshot: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """New or confirmed bookings whose deadline is strictly before ``as_of``."""
-    return snapshot.filter(F.col("status").isin(*EXPIRING) & (F.col("reserved_until") < F.lit(as_of))).select(
+    return snapshot.filter(F.col("status").isin(*EXPIRING) & (F.col("reserved_until") < ntz_literal(as_of))).select(
         "booking_id", "order_number", "customer_name", "customer_phone", "reserved_until")
 
 
 def _overdue(as_of: dt.datetime) -> Column:
-    return F.coalesce(F.col("status").isin(*EXPIRING) & (F.col("reserved_until") < F.lit(as_of)), F.lit(False))
+    return F.coalesce(F.col("status").isin(*EXPIRING) & (F.col("reserved_until") < ntz_literal(as_of)), F.lit(False))
 
 
 def expire_bookings(snapshot: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
@@ -65,7 +66,7 @@ def expire_bookings(snapshot: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) ->
     return snapshot.select(
         "booking_id",
         *[F.when(hit, F.lit("expired")).otherwise(F.col(c)).alias(c) if c == "status"
-          else F.when(hit, F.lit(as_of).cast("timestamp_ntz")).otherwise(F.col(c)).alias(c) if c == "updated_at"
+          else F.when(hit, ntz_literal(as_of)).otherwise(F.col(c)).alias(c) if c == "updated_at"
           else F.col(c) for c in BOOKING_COLUMNS if c in snapshot.columns],
         *[c for c in snapshot.columns if c not in BOOKING_COLUMNS and c != "booking_id"],
         hit.alias("expired"))
@@ -74,7 +75,7 @@ def expire_bookings(snapshot: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) ->
 def sweep_log(snapshot: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Status-log entries of a sweep: one per booking it expires now."""
     return snapshot.filter(_overdue(as_of)).select(
-        "booking_id", F.lit(as_of).cast("timestamp_ntz").alias("changed_at"),
+        "booking_id", ntz_literal(as_of).alias("changed_at"),
         F.col("status").alias("old_status"), F.lit("expired").alias("new_status"),
         F.lit(SYSTEM).alias("changed_by"))
 

@@ -16,6 +16,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions.text import ntz_literal
+
 BUCKET_ROWS = 100_000
 FILE_ORDER = ("_file_ts", "_file", "_row")
 
@@ -38,7 +40,7 @@ def late_flags(rows: DataFrame, event: str, lateness: dt.timedelta, prior_max=No
     prefix = per_bucket.select("_bucket", F.max("_bmax").over(before).alias("_prefix"))
     within = Window.partitionBy("_bucket").orderBy("_row").rowsBetween(Window.unboundedPreceding, -1)
     b = b.join(F.broadcast(prefix), "_bucket").withColumn("_within", F.max(event).over(within))
-    carried = F.lit(prior_max).cast("timestamp_ntz") if prior_max is not None else F.lit(None).cast("timestamp_ntz")
+    carried = ntz_literal(prior_max)
     prior = F.greatest(carried, F.col("_prefix"), F.col("_within"))
     seconds = int(lateness.total_seconds())
     late = F.coalesce(F.col(event) < prior - F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), F.lit(seconds)),
@@ -65,7 +67,7 @@ def next_seen(seen: DataFrame, kept: DataFrame, event: str, keys: Sequence[str],
     both = seen.select(*cols).unionByName(kept.select(*cols))
     if horizon_start is None:
         return both
-    return both.filter(F.col(event) >= F.lit(horizon_start).cast("timestamp_ntz"))
+    return both.filter(F.col(event) >= ntz_literal(horizon_start))
 
 
 def event_shift(c: Column, seconds: int) -> Column:

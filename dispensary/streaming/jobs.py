@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ..functions.text import ntz_literal
 from ..operators import accounts as acc
 from ..operators import carts
 from ..operators.bookings import EXPIRING, SYSTEM, version_order
@@ -73,8 +74,13 @@ def run_stream(spark: SparkSession, source: str, schema: T.StructType, root: str
     return StreamState(spark, root)
 
 
+def hour_of(c: str) -> F.Column:
+    """The wall-clock hour of a timestamp without time zone, as one (no session time zone involved)."""
+    return F.make_timestamp_ntz(F.year(c), F.month(c), F.dayofmonth(c), F.hour(c), F.lit(0), F.lit(0))
+
+
 def _ts(value) -> F.Column:
-    return F.lit(value).cast("timestamp_ntz")
+    return ntz_literal(value)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -89,7 +95,7 @@ def access_step(sessions: DataFrame, users: DataFrame):
         parsed = parse_rows(kept)
         labels = acc.classify_access(parsed, acc.resolve_sessions(parsed, sessions, users))
         hours = labels.join(parsed.select("request_id", "requested_at"), "request_id").groupBy(
-            F.date_trunc("hour", "requested_at").alias("hour"), "access").agg(F.count(F.lit(1)).alias("requests"))
+            hour_of("requested_at").alias("hour"), "access").agg(F.count(F.lit(1)).alias("requests"))
         open_ = st.read_small("open_hours", HOURS_SCHEMA).unionByName(hours).groupBy("hour", "access").agg(
             F.sum("requests").cast("bigint").alias("requests"))
         open_ = open_.persist()

@@ -92,3 +92,17 @@ def test_audit_finds_each_kind_of_violation(spark):
     assert (3, "unique", "id") in rows
     assert (1, "unique", "slug") in rows and (2, "unique", "slug") in rows   # 'a' and 'A ' collide
     assert (2, "foreign_key", "category_id") in rows
+
+
+def test_time_rules_do_not_depend_on_the_session_zone(spark, small_dir):
+    from dispensary.functions.text import ntz_literal
+    base = sorted(map(tuple, bookings.expire_bookings(spark, small_dir).collect()))
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "Asia/Kolkata")
+        moved = sorted(map(tuple, bookings.expire_bookings(spark, small_dir).collect()))
+        lit = spark.range(1).select(ntz_literal(dt.datetime(1970, 1, 1, 0, 15)).alias("t")).first().t
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert moved == base
+    assert lit == dt.datetime(1970, 1, 1, 0, 15)

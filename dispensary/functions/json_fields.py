@@ -38,8 +38,3 @@ def json_is_number(v: Column, path: str) -> Column:
 def json_array(v: Column, path: str) -> Column:
     """Field that is a JSON array, as ``array<variant>``; NULL otherwise."""
     return F.try_variant_get(v, path, "array<variant>")
-
-
-def json_present(v: Column, path: str) -> Column:
-    """True when the field exists (JSON null included)."""
-    return F.variant_get(v, path, "variant").isNotNull()

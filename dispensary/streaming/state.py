@@ -5,7 +5,7 @@ Layout under the job's root folder (all written with Spark, nothing local):
 * ``commits/batch_id=N``   one row per committed batch (written last).
 * ``out/<name>/batch_id=N`` rows a batch emitted to an append-only output.
 * ``state/<name>/batch_id=N`` keyed rows a batch changed (deltas, with tombstones).
-* ``state/<name>/snapshot_id=N`` compacted current state as of batch N.
+* ``state/<name>/snapshot_id=N`` compacted current state as of batch N (written by the job every ``compact_every`` batches).
 * ``small/<name>/batch_id=N`` small whole tables rewritten each batch (bounded by the lateness horizon).
 
 Only folders of committed batches are ever read, so output of a batch that
@@ -135,12 +135,3 @@ class StreamState:
             out = out.unionByName(tomb.select(*changed.columns).withColumn("_v", F.lit(batch_id).cast("bigint"))
                                   .withColumn("_deleted", F.lit(True)))
         out.write.mode("overwrite").parquet(f"{self.root}/state/{name}/batch_id={batch_id}")
-
-    def maybe_compact(self, name: str, keys: Sequence[str], schema: T.StructType, batch_id: int,
-                      pending: DataFrame) -> int | None:
-        """Every ``compact_every`` batches, write the current state (including this batch) as a snapshot."""
-        if (batch_id + 1) % self.compact_every != 0:
-            return None
-        current = pending.withColumn("_v", F.lit(batch_id).cast("bigint")).withColumn("_deleted", F.lit(False))
-        current.write.mode("overwrite").parquet(f"{self.root}/state/{name}/snapshot_id={batch_id}")
-        return batch_id

@@ -36,16 +36,21 @@ def cart_totals(parsed: DataFrame) -> DataFrame:
         qty = integer_part(leading_number(json_text(e, "$.qty")))
         return F.struct(price.alias("p"), qty.alias("q"))
 
-    parsed_items = F.transform("items", item)
-    valid = F.filter(parsed_items, lambda x: x["p"].isNotNull() & x["q"].isNotNull())
-    units = F.aggregate(valid, F.lit(0).cast("bigint"), lambda acc, x: acc + x["q"])
-    total = F.aggregate(valid, F.lit(0).cast("decimal(38,10)"),
-                        lambda acc, x: (acc + x["p"] * x["q"]).cast("decimal(38,10)"))
-    return up.select(
-        "request_id", F.size("items").cast("int").alias("lines"),
-        (F.size("items") - F.size(valid)).cast("int").alias("invalid_lines"),
-        units.alias("units"), F.round(total, 2).cast("decimal(20,2)").alias("total"),
-        plural_units(units).alias("label"))
+    # Successive projections keep each array a column of its own, so the item
+    # parsing runs once per request however often its result is used.
+    steps = up.select("request_id", F.size("items").alias("_lines"),
+                      F.transform("items", item).alias("_parsed"))
+    steps = steps.select("request_id", "_lines", F.filter("_parsed", lambda x: x["p"].isNotNull() & x["q"].isNotNull())
+                         .alias("_valid"))
+    steps = steps.select(
+        "request_id", "_lines", F.size("_valid").alias("_n_valid"),
+        F.aggregate("_valid", F.lit(0).cast("bigint"), lambda acc, x: acc + x["q"]).alias("units"),
+        F.aggregate("_valid", F.lit(0).cast("decimal(38,10)"),
+                    lambda acc, x: (acc + x["p"] * x["q"]).cast("decimal(38,10)")).alias("_total"))
+    return steps.select(
+        "request_id", F.col("_lines").cast("int").alias("lines"),
+        (F.col("_lines") - F.col("_n_valid")).cast("int").alias("invalid_lines"),
+        "units", F.round("_total", 2).cast("decimal(20,2)").alias("total"), plural_units("units").alias("label"))
 
 
 def sync_items(up: DataFrame) -> DataFrame:

@@ -23,11 +23,11 @@ def data_root() -> str:
 @pytest.fixture(scope="session")
 def spark():
     work = tempfile.mkdtemp(prefix="dispensary-test-")
+    # The shared work folder is the session's spark.checkpoint.dir when one is configured;
+    # otherwise the library falls back to this run's own warehouse folder.
     session = build_session(
         "dispensary-tests", master="local[4]", shuffle_partitions=4,
-        extra={"spark.checkpoint.dir": work + "/shared",
-               "spark.sql.warehouse.dir": work + "/warehouse",
-               "spark.driver.memory": "4g"})
+        extra={"spark.sql.warehouse.dir": work + "/warehouse", "spark.driver.memory": "4g"})
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -13,7 +13,7 @@ import pyarrow as pa
 from tokenizers import Tokenizer
 
 #: Words kept per worker; beyond it the memory starts anew.
-KEPT_WORDS = 1_500_000
+KEPT_WORDS = 1_000_000
 #: Texts whose new words are encoded together.
 TEXTS_AT_ONCE = 256
 

@@ -16,7 +16,6 @@ texts that are then still in different components are compared with each other.
 
 from __future__ import annotations
 
-import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -28,6 +27,9 @@ from .components import connected_components
 from .stored import stored
 from .words import SPACED, hash_words, mix, shingles
 
+#: Bits of the map that tells which texts are worth comparing.
+SIEVE = 1 << 22
+
 PROFILE = "doc_id long, n_shingles long, set_key long, skipped int, head array<long>"
 
 
@@ -73,12 +75,24 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(profile, PROFILE)
 
 
-def _whole_sets(docs: DataFrame, size: int) -> DataFrame:
+def _whole_sets(docs: DataFrame, wanted: DataFrame, size: int) -> DataFrame:
+    """The sets of the texts whose doc_id is in wanted.
+
+    A bitmap of fixed size goes to the tasks and stops most other texts before anything is shuffled.
+    """
+    bit = F.pmod(F.xxhash64("doc_id"), F.lit(SIEVE)).cast("int")
+    sieve = np.zeros(SIEVE, bool)
+    sieve[wanted.select(bit.alias("bit")).distinct().toArrow().column("bit").to_numpy()] = True
+    sent = docs.sparkSession.sparkContext.broadcast(np.packbits(sieve))
+
     def whole(batches):
-        for batch, sets in _sets(batches, size):
+        sieve = np.unpackbits(sent.value).astype(bool)
+        passed = (batch.filter(pa.array(sieve[batch.column("bit").to_numpy()])) for batch in batches)
+        for batch, sets in _sets(passed, size):
             yield pa.record_batch([batch.column("doc_id"), _lists(sets)], names=["doc_id", "shingles"])
 
-    return docs.mapInArrow(whole, "doc_id long, shingles array<long>")
+    found = docs.filter("doc_id is not null").withColumn("bit", bit).mapInArrow(whole, "doc_id long, shingles array<long>")
+    return found.join(wanted, "doc_id", "left_semi")
 
 
 def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
@@ -109,20 +123,19 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     columns are ignored.
     """
     docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    profiles = stored(_profiles(docs, size, percent), "profiles")
+    profiles = stored(_profiles(docs, size, percent).withColumn("row", F.monotonically_increasing_id()), "profiles")
     named = profiles.filter("doc_id is not null and set_key is not null")
-    classes = named.groupBy("set_key", "n_shingles").agg(F.min("doc_id").alias("first_id"))
-    grams = named.select(F.explode("head").alias("gram"), "doc_id", "set_key", "n_shingles", "skipped")
-    common = (grams.groupBy("gram").agg(F.count("*").alias("uses"), F.min("set_key").alias("lo"), F.max("set_key").alias("hi"))
-              .filter("lo != hi").select("gram", "uses"))
-    firsts = classes.select(F.col("first_id").alias("doc_id"), "set_key", "n_shingles")
-    met = grams.join(common, "gram").join(firsts, ["doc_id", "set_key", "n_shingles"]).distinct()
-    by_rarity = Window.partitionBy("doc_id", "set_key").orderBy(F.desc("uses"), F.desc("gram"))
-    rare = met.withColumn("place", F.row_number().over(by_rarity)).filter("place > skipped").select("gram", "doc_id", "n_shingles")
+    classes = named.groupBy("set_key", "n_shingles").agg(F.min(F.struct("doc_id", "row", "skipped")).alias("first"))
+    firsts = classes.select("first.*", "n_shingles")
+    grams = named.select(F.explode("head").alias("gram"), "row")
+    common = grams.groupBy("gram").agg(F.count("*").alias("uses")).filter("uses > 1")
+    by_rarity = Window.partitionBy("row").orderBy(F.desc("uses"), F.desc("gram"))
+    rare = (grams.join(common, "gram").join(firsts, "row").withColumn("place", F.row_number().over(by_rarity))
+            .filter("place > skipped").select("gram", "doc_id", "n_shingles"))
     rare = stored(rare, "rare")
     pivots = rare.groupBy("gram").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).filter("pivot != last").select("gram", "pivot")
     met_ids = rare.join(pivots, "gram").select("doc_id").distinct()
-    sets = stored(_whole_sets(docs.join(met_ids, "doc_id", "left_semi"), size).distinct(), "sets")
+    sets = stored(_whole_sets(docs, met_ids, size).distinct(), "sets")
 
     fits = f"least(n_shingles, n_other) * 100 >= {percent} * greatest(n_shingles, n_other)"
     star = (rare.join(pivots, "gram").filter("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct())
@@ -138,7 +151,8 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
             .select(F.col("doc_id").alias("a"), F.col("other").alias("b")).distinct().join(star, ["a", "b"], "left_anti"))
     links = links.union(_linked(rest, sets, percent))
 
-    copies = named.join(classes, ["set_key", "n_shingles"]).filter("doc_id != first_id").select(F.col("first_id").alias("a"), F.col("doc_id").alias("b"))
+    copies = (named.join(classes.withColumn("a", F.col("first.doc_id")), ["set_key", "n_shingles"]).filter("doc_id != a")
+              .select("a", F.col("doc_id").alias("b")))
     found = connected_components(links.union(copies))
     return (profiles.join(found, F.col("doc_id") == F.col("node"), "left")
             .select("doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component_id")))

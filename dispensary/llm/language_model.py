@@ -16,10 +16,11 @@ from __future__ import annotations
 from typing import NamedTuple
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.stat import Summarizer
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .stored import stored
@@ -131,6 +132,14 @@ def _count_words(docs: DataFrame) -> DataFrame:
     return counted.groupBy("word", "ending").agg(F.sum("uses").alias("uses"))
 
 
+def _most_used(counts: DataFrame) -> pd.DataFrame:
+    """Up to SENT_WORDS words, all those used more often than some number of times, most used first."""
+    kinds = counts.groupBy("uses").count().orderBy(F.desc("uses"))
+    within = kinds.withColumn("words", F.sum("count").over(Window.orderBy(F.desc("uses")))).filter(F.col("words") <= SENT_WORDS)
+    least = within.agg(F.min("uses")).first()[0]
+    return counts.filter(F.col("uses") >= F.lit(least)).toPandas().sort_values(["uses", "word"], ascending=[False, True])
+
+
 def _merged(blocks) -> list[Tokens]:
     """The blocks of a batch as one, so that a word is counted once for all of them."""
     blocks = list(blocks)
@@ -185,7 +194,7 @@ def score_texts(docs: DataFrame, training: Column, carry: list[str]) -> DataFram
     learned = docs.filter("training")
     counts = stored(_count_words(learned), "word-counts")
     total, distinct = counts.agg(F.coalesce(F.sum("uses"), F.lit(0)), F.count("*")).first()
-    sent = counts.orderBy(F.desc("uses"), "word").limit(SENT_WORDS).toPandas()
+    sent = _most_used(counts)
     heads = sent["word"].to_numpy(np.int64)[:HEADS].view(np.uint64)
     order = np.argsort(heads)
     heads, head_units = heads[order], order + ENDINGS

@@ -21,6 +21,7 @@ TEXTS_AT_ONCE = 256
 #: ASCII character that is none: no token reaches over these places.
 _LATIN = "A-Za-zÀ-ÖØ-öø-ÿ"
 _UNITS = re.compile(rf"\n| ?[{_LATIN}]+(?=[\x00-@\[-`{{-\x7f]|\Z)| ?[^ \n]+| ")
+_WORDS = re.compile(rf"[{_LATIN}]+(?=[\x00-@\[-`{{-\x7f]|\Z)|[^ \n]+")
 _SPACES_MEET = re.compile(r"\s\s")
 
 
@@ -35,6 +36,16 @@ class Encoder:
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the tasks already use all cores
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {}
+        same = [len({tuple(self._tokenizer.encode(x, add_special_tokens=False).ids) for x in pair}) == 1 for pair in (("a", " a\n"), ("a", "A"))]
+        self._drops_space, self._lowers = same
+
+    def _split(self, text: str) -> list[str]:
+        """Cut a text where no token reaches over, into pieces that repeat as often as possible."""
+        if self._lowers and "<|" not in text:
+            text = text.encode().lower().decode()
+        if self._drops_space:
+            return _WORDS.findall(text)
+        return [text] if _SPACES_MEET.search(text) else _UNITS.findall(text)
 
     def _learn(self, units: list[str]) -> None:
         for unit, found in zip(units, self._tokenizer.encode_batch_fast(units, add_special_tokens=False)):
@@ -42,8 +53,7 @@ class Encoder:
 
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         for at in range(0, len(texts), TEXTS_AT_ONCE):
-            split = [[t] if _SPACES_MEET.search(t) else _UNITS.findall(t)
-                     for t in (t or "" for t in texts[at : at + TEXTS_AT_ONCE])]
+            split = [self._split(text or "") for text in texts[at : at + TEXTS_AT_ONCE]]
             if len(self._known) > KEPT_WORDS:
                 self._known.clear()
             self._learn(list(set(chain.from_iterable(split)).difference(self._known)))

@@ -10,8 +10,8 @@ Three orders are used, and a pair is compared only if it passes all of them:
 3. by hash from the other end, checked on the pairs that are left.
 
 Copies with equal sets are joined into one class first. Groups of near copies are not expanded:
-every text that shares an n-gram is first compared with the smallest id that has it, and only
-texts that are then still in different components are compared with each other.
+all texts that share an n-gram are first compared with a few of them only, and just those that are
+then still in different components are compared with each other.
 """
 
 from __future__ import annotations
@@ -30,6 +30,9 @@ from .words import SPACED, hash_words, mix, shingles
 #: Bits of the map that tells which texts are worth comparing.
 SIEVE = 1 << 22
 
+#: Turns in which groups of near copies gather around single texts.
+TURNS = 3
+
 PROFILE = "doc_id long, n_shingles long, set_key long, skipped int, head array<long>"
 
 
@@ -110,6 +113,35 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
             .filter(100 * shared >= percent * (F.size("sa") + F.size("sb") - shared)).select("a", "b"))
 
 
+def _links_of(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Enough of the links between texts that meet under a gram to join every component.
+
+    In each turn, one text of every gram is compared with those not yet in its component. What is then
+    still apart is compared pair by pair.
+    """
+    fits = f"least(n_shingles, n_other) * 100 >= {percent} * greatest(n_shingles, n_other)"
+    links = groups = None
+    for turn in range(TURNS + 1):
+        placed = met.withColumn("component", F.col("doc_id"))
+        if groups is not None:
+            placed = (met.join(groups, F.col("doc_id") == F.col("node"), "left")
+                      .select("gram", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+        apart = placed.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+                                           F.min_by(F.struct(F.col("doc_id").alias("other"), F.col("n_shingles").alias("n_other"), F.col("component").alias("other_component")),
+                                                    F.xxhash64("doc_id", F.lit(turn))).alias("pivot")).filter("lo != hi")
+        if turn < TURNS:
+            pairs = placed.join(apart.select("gram", "pivot.*"), "gram").filter("component != other_component")
+        else:
+            placed = placed.join(apart.select("gram"), "gram")
+            pairs = placed.join(placed.toDF("gram", "other", "n_other", "other_component"), "gram").filter("doc_id < other and component != other_component")
+        pairs = pairs.filter(fits).select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
+        found = stored(_linked(pairs, sets, percent), "links")
+        links = found if links is None else links.union(found)
+        if turn < TURNS:
+            groups = connected_components(links)
+    return links
+
+
 def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFrame:
     """Per row of docs (doc_id, text): n_shingles and component_id, the smallest linked doc_id.
 
@@ -133,23 +165,11 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     rare = (grams.join(common, "gram").join(firsts, "row").withColumn("place", F.row_number().over(by_rarity))
             .filter("place > skipped").select("gram", "doc_id", "n_shingles"))
     rare = stored(rare, "rare")
-    pivots = rare.groupBy("gram").agg(F.min("doc_id").alias("pivot"), F.max("doc_id").alias("last")).filter("pivot != last").select("gram", "pivot")
-    met_ids = rare.join(pivots, "gram").select("doc_id").distinct()
-    sets = stored(_whole_sets(docs, met_ids, size).distinct(), "sets")
-
-    fits = f"least(n_shingles, n_other) * 100 >= {percent} * greatest(n_shingles, n_other)"
-    star = (rare.join(pivots, "gram").filter("doc_id != pivot").select(F.col("pivot").alias("a"), F.col("doc_id").alias("b")).distinct())
-    links = stored(_linked(star, sets, percent), "links")
-    groups = connected_components(links)
-
-    placed = (rare.join(pivots.select("gram"), "gram").join(groups, F.col("doc_id") == F.col("node"), "left")
-              .select("gram", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
-    open_grams = placed.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi")).filter("lo != hi").select("gram")
-    placed = placed.join(open_grams, "gram")
-    other = placed.toDF("gram", "other", "n_other", "other_component")
-    rest = (placed.join(other, "gram").filter("doc_id < other and component != other_component").filter(fits)
-            .select(F.col("doc_id").alias("a"), F.col("other").alias("b")).distinct().join(star, ["a", "b"], "left_anti"))
-    links = links.union(_linked(rest, sets, percent))
+    members = [F.count("*"), F.bit_xor(F.xxhash64("doc_id")), F.bit_xor(F.xxhash64("doc_id", F.lit(1)))]
+    meetings = rare.groupBy("gram").agg(*(m.alias(f"m{k}") for k, m in enumerate(members))).filter("m0 > 1").groupBy("m0", "m1", "m2").agg(F.min("gram").alias("gram"))
+    rare = stored(rare.join(meetings.select("gram"), "gram"), "meetings")
+    sets = stored(_whole_sets(docs, rare.select("doc_id").distinct(), size).distinct(), "sets")
+    links = _links_of(rare, sets, percent)
 
     copies = (named.join(classes.withColumn("a", F.col("first.doc_id")), ["set_key", "n_shingles"]).filter("doc_id != a")
               .select("a", F.col("doc_id").alias("b")))

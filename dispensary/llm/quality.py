@@ -97,8 +97,10 @@ def score_quality(docs: DataFrame, carry: list[str]) -> DataFrame:
     """
     docs = docs.select(F.col("text").cast("string"), F.struct(*carry).alias("carried"))
     seen = docs.select(votes().alias("votes")).groupBy("votes").count().orderBy("votes").toPandas()
-    patterns = np.array(seen["votes"].tolist(), int).reshape(len(seen), -1)
-    good = dict(zip(map(tuple, patterns.tolist()), trust_rules(patterns, seen["count"].to_numpy(float)))) if len(seen) else {}
+    good = {}
+    if len(seen):
+        patterns = np.array(seen["votes"].tolist(), int)
+        good = dict(zip(map(tuple, patterns.tolist()), trust_rules(patterns, seen["count"].to_numpy(float))))
     total = max(int(seen["count"].sum()), 1)
     sample = docs.select("text").distinct().filter(F.pmod(F.xxhash64("text"), F.lit(total)) < TRAINED_ON).select("text", votes().alias("votes")).orderBy(F.xxhash64("text")).toArrow()
     weights = train_scorer(sample.column("text").combine_chunks(), np.array([good[tuple(v)] for v in sample.column("votes").to_pylist()]))

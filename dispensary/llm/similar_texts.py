@@ -31,7 +31,7 @@ from .words import SPACED, hash_words, mix, shingles
 SIEVE = 1 << 22
 
 #: Turns in which groups of near copies gather around single texts.
-TURNS = 3
+TURNS = 1
 
 PROFILE = "doc_id long, n_shingles long, set_key long, skipped int, head array<long>"
 

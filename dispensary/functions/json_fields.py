@@ -22,6 +22,12 @@ def json_string(v: Column, path: str) -> Column:
     return F.when(F.schema_of_variant(item) == "STRING", F.variant_get(v, path, "string"))
 
 
+def json_absent(v: Column, path: str) -> Column:
+    """Whether a field is missing or a JSON null."""
+    item = F.variant_get(v, path, "variant")
+    return item.isNull() | (F.schema_of_variant(item) == "VOID")
+
+
 def json_text(v: Column, path: str) -> Column:
     """Field that is a JSON string or number, as text; NULL otherwise."""
     item = F.variant_get(v, path, "variant")

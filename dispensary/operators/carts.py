@@ -44,13 +44,13 @@ def cart_totals(parsed: DataFrame) -> DataFrame:
                          .alias("_valid"))
     steps = steps.select(
         "request_id", "_lines", F.size("_valid").alias("_n_valid"),
-        F.aggregate("_valid", F.lit(0).cast("bigint"), lambda acc, x: acc + x["q"]).alias("units"),
+        F.aggregate("_valid", F.lit(0).cast("bigint"), lambda acc, x: F.try_add(acc, x["q"])).alias("units"),
         F.aggregate("_valid", F.lit(0).cast("decimal(38,10)"),
-                    lambda acc, x: (acc + x["p"] * x["q"]).cast("decimal(38,10)")).alias("_total"))
+                    lambda acc, x: F.try_add(acc, F.try_multiply(x["p"], x["q"])).try_cast("decimal(38,10)")).alias("_total"))
     return steps.select(
         "request_id", F.col("_lines").cast("int").alias("lines"),
         (F.col("_lines") - F.col("_n_valid")).cast("int").alias("invalid_lines"),
-        "units", F.round("_total", 2).cast("decimal(20,2)").alias("total"), plural_units("units").alias("label"))
+        "units", F.round("_total", 2).try_cast("decimal(20,2)").alias("total"), plural_units("units").alias("label"))
 
 
 def sync_items(up: DataFrame) -> DataFrame:
@@ -69,7 +69,7 @@ def sync_items(up: DataFrame) -> DataFrame:
         F.lit(0))
     return ex.select("request_id", "user_id", "pos",
                      trim_ws(json_string(e, "$.slug")).alias("slug"),
-                     qty.cast("int").alias("quantity"), price.try_cast("decimal(10,2)").alias("price"))
+                     qty.try_cast("int").alias("quantity"), price.try_cast("decimal(10,2)").alias("price"))
 
 
 def products_by_slug(products: DataFrame) -> DataFrame:
@@ -79,7 +79,7 @@ def products_by_slug(products: DataFrame) -> DataFrame:
 
 def valid_sync_lines(items: DataFrame, products: DataFrame) -> DataFrame:
     """Items that survive the sync rules, one per (request, product), the last valid item winning."""
-    good = items.filter((F.coalesce(F.col("slug"), F.lit("")) != "") & (F.col("price") > 0))
+    good = items.filter((F.coalesce(F.col("slug"), F.lit("")) != "") & (F.col("price") > 0) & F.col("quantity").isNotNull())
     matched = good.join(products_by_slug(products), ci("slug") == F.col("slug_key"))
     return (matched.groupBy("request_id", "user_id", "product_id")
             .agg(F.max_by(F.struct("quantity", "price"), "pos").alias("last"))

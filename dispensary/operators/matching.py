@@ -69,5 +69,8 @@ def rows_matching(rows: DataFrame, keys: Sequence[str], fields: Sequence[str], t
         texts = rows.select(*keys, F.lower(F.col(f)).alias("_text"))
         part = substring_pairs(texts, "_text", nonblank, query, limit).select(*keys, term)
         found = part if found is None else found.unionByName(part)
-    keyed = found.distinct()
-    return hit_all.unionByName(rows.join(keyed, list(keys)).select(*rows.columns, term))
+    keyed = found.distinct().select(*[F.col(k).alias("_k_" + k) for k in keys], term)
+    same = F.lit(True)
+    for k in keys:
+        same = same & F.col(k).eqNullSafe(F.col("_k_" + k))
+    return hit_all.unionByName(rows.join(keyed, same).select(*rows.columns, term))

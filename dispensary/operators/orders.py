@@ -12,7 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from ..functions import ci, trim_ws
-from ..functions.json_fields import json_string
+from ..functions.json_fields import json_absent, json_string
 from ..functions.ordering import global_position, materialize
 from .matching import substring_pairs
 from ..sources.action_log import body_id
@@ -98,10 +98,12 @@ def checkout(parsed: DataFrame, resolved: DataFrame, pharmacies: DataFrame, cart
     default_slug = (pharmacies.filter(F.col("id") == DEFAULT_PHARMACY_ID)
                     .select(F.col("slug").alias("_default_slug")).limit(1).withColumn("_one", F.lit(1)))
     req = (parsed.filter(F.col("action") == "checkout")
-           .select("request_id", "requested_at", json_string(F.col("v"), "$.pharmacy_slug").alias("slug"))
+           .select("request_id", "requested_at", json_string(F.col("v"), "$.pharmacy_slug").alias("slug"),
+                   json_absent(F.col("v"), "$.pharmacy_slug").alias("_absent"))
            .join(resolved.filter(F.col("user_id").isNotNull()).select("request_id", "user_id"), "request_id")
            .withColumn("_one", F.lit(1)).join(F.broadcast(default_slug), "_one", "left")
-           .withColumn("slug", F.coalesce("slug", "_default_slug")).drop("_one", "_default_slug"))
+           .withColumn("slug", F.when(F.col("_absent"), F.col("_default_slug")).otherwise(F.coalesce("slug", F.lit(""))))
+           .drop("_one", "_default_slug", "_absent"))
     req = materialize(req)
     active = (pharmacies.filter(F.col("is_active"))
               .groupBy(ci("slug").alias("slug_key")).agg(F.min("id").alias("pharmacy_id")))
@@ -148,7 +150,7 @@ def status_outcomes(commands: DataFrame) -> DataFrame:
     last = (c.filter("_valid").groupBy("order_id").agg(F.max("request_id").alias("_last")))
     j = c.join(last, "order_id", "left")
     outcome = (F.when(F.col("user_id").isNull(), "unauthorized")
-               .when(F.col("role") != "admin", "forbidden")
+               .when(F.coalesce("role", F.lit("")) != "admin", "forbidden")
                .when(F.col("order_id") == 0, "missing_id")
                .when(~F.coalesce(F.col("status").isin(*ORDER_STATUSES), F.lit(False)), "bad_status")
                .when(F.col("request_id") < F.col("_last"), "superseded")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -25,7 +26,9 @@ def _optional(spark: SparkSession, location: str, name: str, schema: T.StructTyp
     """A table the snapshots may lack; empty with its declared schema when absent."""
     try:
         return spark.read.schema(schema).parquet(table_path(location, name))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
 
 

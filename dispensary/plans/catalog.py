@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -138,7 +139,9 @@ def _analogs(spark: SparkSession, location: str, t) -> DataFrame:
                            T.StructField("sort_order", T.IntegerType())])
     try:
         return spark.read.schema(schema).parquet(table_path(location, "analogs"))
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return ops.derive_analogs(t.products, t.product_prices)
 
 

@@ -75,7 +75,7 @@ def api_replay(spark: SparkSession, location: str, out_dir: str | None = None) -
     ok = co_out.filter(F.col("outcome") == "ok")
     orders = t.user_orders.unionByName(ok.select(
         F.col("order_id").alias("id"), "user_id", "order_number", "pharmacy_id", F.lit("new").alias("status"),
-        F.col("total_amount").cast("decimal(10,2)").alias("total_amount"),
+        F.col("total_amount").try_cast("decimal(10,2)").alias("total_amount"),
         (F.col("requested_at") + F.expr(f"INTERVAL {ord_ops.HOLD_HOURS} HOURS")).alias("reserved_until"),
         F.col("requested_at").alias("created_at"), F.col("requested_at").alias("updated_at")))
     lines = global_position(taken.withColumnRenamed("id", "cart_line_id"), [F.col("order_id"), F.col("cart_line_id")],

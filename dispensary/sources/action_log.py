@@ -34,7 +34,9 @@ def parsed_requests(log: DataFrame) -> DataFrame:
     ``action`` is one of the fifteen names, or ``unknown_action`` for bodies
     that are not JSON objects or name anything else.
     """
-    return parse_rows(distinct_requests(log))
+    # Copies agree in every column, so keys that callers filter on can join the request id here;
+    # such filters then run before the shuffle.
+    return parse_rows(log).dropDuplicates(["request_id", "action", "is_object"])
 
 
 def parse_rows(requests: DataFrame) -> DataFrame:

@@ -9,6 +9,7 @@ written to.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,7 +45,9 @@ def latest_run(spark: SparkSession, root: str) -> str | None:
     """The newest published run id under ``root``, or None before the first run."""
     try:
         marks = spark.read.parquet(f"{root.rstrip('/')}/_published")
-    except Exception:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return None
     row = marks.agg(F.max("run_id")).first()
     return row[0] if row else None

@@ -16,6 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -39,7 +40,9 @@ class StreamState:
     def refresh(self) -> None:
         try:
             rows = self.spark.read.schema(COMMIT_SCHEMA).parquet(f"{self.root}/commits").collect()
-        except Exception:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             rows = []
         self._commits = sorted(rows, key=lambda r: r.batch_id)
 

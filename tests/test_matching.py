@@ -23,7 +23,8 @@ def test_rows_matching_paths_agree(spark, small_dir):
     rows = t.products.select("id", "name", "inn", "form")
     terms = spark.createDataFrame([(x,) for x in ["", "таб", "ин", "а", "сироп", "капсулы", "qq"]], "term string") \
         .withColumn("q", F.lower("term"))
-    a = {(r.id, r.term) for r in rows_matching(rows, ["id"], ["name", "inn", "form"], terms, "term", "q").collect()}
-    b = {(r.id, r.term) for r in rows_matching(rows, ["id"], ["name", "inn", "form"], terms, "term", "q",
+    rows = rows.withColumn("old_price", F.when(F.col("id") % 3 == 0, F.col("id")))
+    a = {(r.id, r.term) for r in rows_matching(rows, ["id", "old_price"], ["name", "inn", "form"], terms, "term", "q").collect()}
+    b = {(r.id, r.term) for r in rows_matching(rows, ["id", "old_price"], ["name", "inn", "form"], terms, "term", "q",
                                               limit=0).collect()}
     assert a == b and len(a) > 0

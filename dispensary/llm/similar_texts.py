@@ -9,6 +9,11 @@ Three orders are used, and a pair is compared only if it passes all of them:
    share something rare meet;
 3. by hash from the other end, checked on the pairs that are left.
 
+Texts of one family often share n-grams under every order without being similar enough. Each set
+therefore has a small map that holds, for every slot of the hash space, whether an odd number of its
+n-grams fall there. Two maps never differ in more slots than the sets do in n-grams, so pairs whose
+maps differ too much are passed over where they meet, and no link is lost.
+
 Copies with equal sets are joined into one class first. Groups of near copies are not expanded:
 all texts that share an n-gram are first compared with a few of them only, and just those that are
 then still in different components are compared with each other.
@@ -33,7 +38,10 @@ SIEVE = 1 << 22
 #: Turns in which groups of near copies gather around single texts.
 TURNS = 1
 
-PROFILE = "doc_id long, n_shingles long, set_key long, skipped int, head array<long>"
+#: 64-slot words in the parity map of a set.
+PARITY_WORDS = 8
+
+PROFILE = "doc_id long, n_shingles long, set_key long, skipped int, parity array<long>, head array<long>"
 
 
 def _needed(percent: int, n: int) -> int:
@@ -50,6 +58,12 @@ def _sets(batches: Iterator[pa.RecordBatch], size: int) -> Iterator[tuple[pa.Rec
         yield batch, sets
 
 
+def _parity(s: np.ndarray) -> np.ndarray:
+    """For each slot of the hash space, one bit: whether an odd number of n-grams fall there."""
+    slots = 64 * PARITY_WORDS
+    return np.packbits(np.bincount((s % np.uint64(slots)).astype(np.int64), minlength=slots) & 1).view(np.uint64)
+
+
 def _lists(arrays: list[np.ndarray]) -> pa.Array:
     offsets = np.concatenate(([0], np.cumsum([len(a) for a in arrays], dtype=np.int64))).astype(np.int32)
     values = np.concatenate(arrays) if arrays else np.zeros(0, np.uint64)
@@ -73,7 +87,8 @@ def _profiles(docs: DataFrame, size: int, percent: int) -> DataFrame:
                 skipped.append(max(1, n * spare * percent // 10_000) - 1)
                 heads.append(s[: n - _needed(percent, n) + max(1, n * spare // 100)] if n else s)
             yield pa.record_batch([batch.column("doc_id"), pa.array([len(s) for s in sets], pa.int64()), pa.array(keys, pa.int64()),
-                                   pa.array(skipped, pa.int32()), _lists(heads)], names=["doc_id", "n_shingles", "set_key", "skipped", "head"])
+                                   pa.array(skipped, pa.int32()), _lists([_parity(s) for s in sets]), _lists(heads)],
+                                  names=["doc_id", "n_shingles", "set_key", "skipped", "parity", "head"])
 
     return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string")).mapInArrow(profile, PROFILE)
 
@@ -119,21 +134,24 @@ def _links_of(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
     In each turn, one text of every gram is compared with those not yet in its component. What is then
     still apart is compared pair by pair.
     """
-    fits = f"least(n_shingles, n_other) * 100 >= {percent} * greatest(n_shingles, n_other)"
+    differing = " + ".join(f"bit_count(parity[{k}] ^ parity_other[{k}])" for k in range(PARITY_WORDS))
+    fits = (f"least(n_shingles, n_other) * 100 >= {percent} * greatest(n_shingles, n_other)"
+            f" and ({differing}) * {100 + percent} <= {100 - percent} * (n_shingles + n_other)")
     links = groups = None
     for turn in range(TURNS + 1):
         placed = met.withColumn("component", F.col("doc_id"))
         if groups is not None:
             placed = (met.join(groups, F.col("doc_id") == F.col("node"), "left")
-                      .select("gram", "doc_id", "n_shingles", F.coalesce("component", "doc_id").alias("component")))
+                      .select("gram", "doc_id", "n_shingles", "parity", F.coalesce("component", "doc_id").alias("component")))
         apart = placed.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
-                                           F.min_by(F.struct(F.col("doc_id").alias("other"), F.col("n_shingles").alias("n_other"), F.col("component").alias("other_component")),
+                                           F.min_by(F.struct(F.col("doc_id").alias("other"), F.col("n_shingles").alias("n_other"), F.col("parity").alias("parity_other"),
+                                                             F.col("component").alias("other_component")),
                                                     F.xxhash64("doc_id", F.lit(turn))).alias("pivot")).filter("lo != hi")
         if turn < TURNS:
             pairs = placed.join(apart.select("gram", "pivot.*"), "gram").filter("component != other_component")
         else:
             placed = placed.join(apart.select("gram"), "gram")
-            pairs = placed.join(placed.toDF("gram", "other", "n_other", "other_component"), "gram").filter("doc_id < other and component != other_component")
+            pairs = placed.join(placed.toDF("gram", "other", "n_other", "parity_other", "other_component"), "gram").filter("doc_id < other and component != other_component")
         pairs = pairs.filter(fits).select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
         found = stored(_linked(pairs, sets, percent), "links")
         links = found if links is None else links.union(found)
@@ -163,11 +181,12 @@ def similar_texts(docs: DataFrame, size: int = 5, percent: int = 80) -> DataFram
     common = grams.groupBy("gram").agg(F.count("*").alias("uses")).filter("uses > 1")
     by_rarity = Window.partitionBy("row").orderBy(F.desc("uses"), F.desc("gram"))
     rare = (grams.join(common, "gram").join(firsts, "row").withColumn("place", F.row_number().over(by_rarity))
-            .filter("place > skipped").select("gram", "doc_id", "n_shingles"))
+            .filter("place > skipped").select("gram", "row"))
     rare = stored(rare, "rare")
-    members = [F.count("*"), F.bit_xor(F.xxhash64("doc_id")), F.bit_xor(F.xxhash64("doc_id", F.lit(1)))]
+    members = [F.count("*"), F.bit_xor(F.xxhash64("row")), F.bit_xor(F.xxhash64("row", F.lit(1)))]
     meetings = rare.groupBy("gram").agg(*(m.alias(f"m{k}") for k, m in enumerate(members))).filter("m0 > 1").groupBy("m0", "m1", "m2").agg(F.min("gram").alias("gram"))
-    rare = stored(rare.join(meetings.select("gram"), "gram"), "meetings")
+    texts = profiles.select("row", "doc_id", "n_shingles", "parity")
+    rare = stored(rare.join(meetings.select("gram"), "gram").join(texts, "row").select("gram", "doc_id", "n_shingles", "parity"), "meetings")
     sets = stored(_whole_sets(docs, rare.select("doc_id").distinct(), size).distinct(), "sets")
     links = _links_of(rare, sets, percent)
 

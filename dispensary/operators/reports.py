@@ -57,25 +57,32 @@ def cart_summary(cart: DataFrame, users: DataFrame) -> DataFrame:
         "last_updated")
 
 
-def item_summaries(items: DataFrame, products: DataFrame, fmt: str = "order") -> DataFrame:
-    """Per order: its lines with existing products rendered and joined, sorted by product name.
-
-    ``order`` renders ``name × qty уп.`` joined by ``, ``.  Names sort under
-    the shop collation, ties by the rendered text.
-    """
-    p = products.select(F.col("id").alias("product_id"), "name")
-    lines = items.select("order_id", "product_id", "quantity").join(p, "product_id")
-    text = F.concat(F.col("name"), F.lit(" × "), F.col("quantity").cast("string"), F.lit(" уп."))
-    entries = lines.select("order_id", F.struct(ci("name").alias("k"), text.alias("t")).alias("e"))
-    return entries.groupBy("order_id").agg(
-        F.array_join(F.transform(F.sort_array(F.collect_list("e")), lambda e: e["t"]), ", ").alias("items"))
+def _lines(items: DataFrame, products: DataFrame) -> DataFrame:
+    """Order lines whose product exists, with its name."""
+    return items.select("order_id", "product_id", "quantity").join(
+        products.select(F.col("id").alias("product_id"), "name"), "product_id")
 
 
 def _qualified_orders(orders: DataFrame, pharmacies: DataFrame, items: DataFrame,
                       products: DataFrame) -> DataFrame:
+    """Orders whose pharmacy exists and that have lines, with the pickup address."""
     ph = pharmacies.select(F.col("id").alias("pharmacy_id"), F.col("address").alias("pharmacy_address"))
-    summ = item_summaries(items, products).withColumnRenamed("order_id", "id")
-    return orders.join(ph, "pharmacy_id").join(summ, "id")
+    with_lines = _lines(items, products).select(F.col("order_id").alias("id"))
+    return orders.join(ph, "pharmacy_id").join(with_lines, "id", "left_semi")
+
+
+def _with_items(orders: DataFrame, items: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``items`` to orders: ``name × qty уп.`` of every line, joined by ``, ``.
+
+    Names sort under the shop collation, ties by the rendered text.  Only the
+    lines of the given orders are rendered.  The lines meet their order on the
+    key that they are then grouped by, so they are shuffled once.
+    """
+    header = orders.select(F.col("id").alias("order_id"), F.struct(*orders.columns).alias("o"))
+    text = F.concat(F.col("name"), F.lit(" × "), F.col("quantity").cast("string"), F.lit(" уп."))
+    entries = _lines(items, products).join(header, "order_id").groupBy("order_id").agg(
+        F.first("o").alias("o"), F.sort_array(F.collect_list(F.struct(ci("name").alias("k"), text.alias("t")))).alias("e"))
+    return entries.select("o.*", F.array_join(F.transform("e", lambda e: e["t"]), ", ").alias("items"))
 
 
 def order_history(orders: DataFrame, pharmacies: DataFrame, items: DataFrame,
@@ -83,16 +90,22 @@ def order_history(orders: DataFrame, pharmacies: DataFrame, items: DataFrame,
     """Each user's ``n`` newest orders that have lines, with address and product summary."""
     q = _qualified_orders(orders, pharmacies, items, products)
     w = Window.partitionBy("user_id").orderBy(F.col("created_at").desc(), F.col("id").desc())
-    return (q.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= n)
-            .select("user_id", F.col("position").cast("int"), "order_number", "status",
-                    "total_amount", "reserved_until", "created_at", "pharmacy_address", "items"))
+    newest = q.withColumn("position", F.row_number().over(w)).filter(F.col("position") <= n)
+    return _with_items(newest, items, products).select(
+        "user_id", F.col("position").cast("int"), "order_number", "status",
+        "total_amount", "reserved_until", "created_at", "pharmacy_address", "items")
+
+
+def _customer_orders(orders: DataFrame, users: DataFrame, pharmacies: DataFrame, items: DataFrame,
+                     products: DataFrame) -> DataFrame:
+    u = users.select(F.col("id").alias("user_id"), "login", "full_name", "phone")
+    return _qualified_orders(orders, pharmacies, items, products).join(u, "user_id")
 
 
 def orders_with_items(orders: DataFrame, users: DataFrame, pharmacies: DataFrame,
                       items: DataFrame, products: DataFrame) -> DataFrame:
     """All orders whose user and pharmacy exist and that have lines, with customer and summary."""
-    u = users.select(F.col("id").alias("user_id"), "login", "full_name", "phone")
-    q = _qualified_orders(orders, pharmacies, items, products).join(u, "user_id")
+    q = _with_items(_customer_orders(orders, users, pharmacies, items, products), items, products)
     return q.select(F.col("id").alias("order_id"), "order_number", "login", "full_name", "phone",
                     "pharmacy_address", "status", "total_amount", "reserved_until", "items",
                     "created_at")
@@ -107,9 +120,10 @@ def _top(df: DataFrame, order: list[Column], n: int) -> DataFrame:
 def admin_orders(orders: DataFrame, users: DataFrame, pharmacies: DataFrame, items: DataFrame,
                  products: DataFrame, n: int = 200) -> DataFrame:
     """The ``n`` newest orders with lines, with customer, address and product summary."""
-    owi = orders_with_items(orders, users, pharmacies, items, products)
-    return _top(owi, [F.col("created_at").desc(), F.col("order_id").desc()], n).select(
-        "position", "order_id", "order_number", "status", "total_amount", "created_at", "login",
+    newest = _top(_customer_orders(orders, users, pharmacies, items, products),
+                  [F.col("created_at").desc(), F.col("id").desc()], n)
+    return _with_items(newest, items, products).select(
+        "position", F.col("id").alias("order_id"), "order_number", "status", "total_amount", "created_at", "login",
         "full_name", "phone", "pharmacy_address", "items")
 
 

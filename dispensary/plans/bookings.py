@@ -7,29 +7,21 @@ import datetime as dt
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from ..operators import bookings as ops
 from ..sources.publish import publish
-from ..sources.tables import load_tables, table_path
+from ..sources.schemas import SCHEMAS
+from ..sources.tables import load_table, load_tables
 
-# Guest-booking lines and guest carts, as the shop's database declares them.
-BOOKING_ITEMS = T.StructType([T.StructField("id", T.LongType()), T.StructField("booking_id", T.LongType()),
-                              T.StructField("product_id", T.LongType()), T.StructField("quantity", T.IntegerType()),
-                              T.StructField("price", T.DecimalType(10, 2))])
-CART_ITEMS = T.StructType([T.StructField("id", T.LongType()), T.StructField("session_id", T.LongType()),
-                           T.StructField("product_id", T.LongType()), T.StructField("quantity", T.IntegerType()),
-                           T.StructField("price", T.DecimalType(10, 2))])
 
-
-def _optional(spark: SparkSession, location: str, name: str, schema: T.StructType) -> DataFrame:
+def _optional(spark: SparkSession, location: str, name: str) -> DataFrame:
     """A table the snapshots may lack; empty with its declared schema when absent."""
     try:
-        return spark.read.schema(schema).parquet(table_path(location, name))
+        return load_table(spark, location, name)
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
-        return spark.createDataFrame([], schema)
+        return spark.createDataFrame([], SCHEMAS[name])
 
 
 def booking_snapshot(spark: SparkSession, location: str) -> DataFrame:
@@ -67,7 +59,7 @@ def booking_expiry_sweep(spark: SparkSession, location: str, as_of: dt.datetime
 def active_bookings(spark: SparkSession, location: str) -> DataFrame:
     """Bookings in progress with pickup address and priced product summary."""
     t = load_tables(spark, location)
-    items = _optional(spark, location, "booking_items", BOOKING_ITEMS)
+    items = _optional(spark, location, "booking_items")
     return ops.active_bookings(ops.booking_snapshot(t.booking_changes), items, t.pharmacies, t.products)
 
 
@@ -77,8 +69,9 @@ def create_bookings(spark: SparkSession, location: str) -> DataFrame:
     requests = (t.booking_changes.filter(F.col("change_kind") == "insert").dropDuplicates(["booking_id"])
                 .select(F.col("booking_id").alias("request_id"), "session_id", "customer_name", "customer_phone",
                         "pharmacy_id", F.col("created_at").alias("requested_at")))
-    carts = _optional(spark, location, "cart_items", CART_ITEMS)
-    return ops.create_bookings(requests, t.pharmacies, carts, 0)
+    carts = _optional(spark, location, "cart_items")
+    newest = t.booking_changes.agg(F.max("booking_id")).first()[0] or 0
+    return ops.create_bookings(requests, t.pharmacies, carts, newest)
 
 
 # DuckDB statements of the same results, used by the test suite.

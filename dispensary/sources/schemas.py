@@ -64,6 +64,13 @@ SCHEMAS: dict[str, T.StructType] = {
         ("note", S), ("created_at", TS), ("updated_at", TS), ("change_kind", S),
         ("captured_at", TS),
     ),
+    "booking_items": _schema(
+        ("id", L), ("booking_id", L), ("product_id", L), ("quantity", I), ("price", MONEY),
+    ),
+    "cart_items": _schema(
+        ("id", L), ("session_id", L), ("product_id", L), ("quantity", I), ("price", MONEY),
+        ("added_at", TS), ("updated_at", TS),
+    ),
 }
 
 # Values a column takes when a file lacks it entirely (the DDL defaults);

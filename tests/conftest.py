@@ -10,7 +10,7 @@ import duckdb
 import pytest
 
 from dispensary.session import build_session
-from dispensary.sources.schemas import TABLE_NAMES
+from dispensary.sources.schemas import SCHEMAS
 
 
 def data_root() -> str:
@@ -51,7 +51,7 @@ def odd_dir():
 
 def duck(location: str) -> duckdb.DuckDBPyConnection:
     con = duckdb.connect()
-    for name in TABLE_NAMES:
+    for name in SCHEMAS:
         path = os.path.join(location, f"{name}.parquet")
         if os.path.exists(path):
             con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")

@@ -18,21 +18,15 @@ def connected_components(links: DataFrame, a: str = "a", b: str = "b") -> DataFr
     """
     edges = materialize(links.select(F.greatest(a, b).alias("node"), F.least(a, b).alias("root"))
                         .filter(F.col(a).isNotNull() & F.col(b).isNotNull() & (F.col(a) != F.col(b))).distinct())
-    before = None
     while True:
-        state = edges.agg(F.count("*"), F.sum(F.xxhash64("node", "root").cast("decimal(38,0)"))).first()
-        if state == before or state[0] == 0:
-            break
-        before = state
         both = edges.union(edges.select("root", "node")).toDF("node", "near")
-        least = both.groupBy("node").agg(F.least("node", F.min("near")).alias("least"))
-        large = (both.filter("near > node").join(least, "node")
-                 .select(F.col("near").alias("node"), F.col("least").alias("near")).distinct())
-        least = large.groupBy("node").agg(F.min("near").alias("least"))
-        small = large.join(least, "node")
-        small = (small.select("node", "least").union(small.select("near", "least"))
-                 .toDF("node", "root").filter("node > root").distinct())
-        edges = materialize(small)
-    tree = edges.groupBy("node").agg(F.min("root").alias("component"))
-    return tree.union(edges.select("root", "root").distinct().join(tree.select("node"), F.col("root") == F.col("node"), "left_anti")
-                      ).toDF("node", "component")
+        around = both.groupBy("node").agg(F.least("node", F.min("near")).alias("least"),
+                                          F.count_if(F.col("near") < F.col("node")).alias("smaller"), F.max("near").alias("most"))
+        # Done when every node hangs on one smaller node only, and that one on none.
+        if not around.filter("smaller > 1 or smaller = 1 and most > node").count():
+            break
+        large = both.filter("near > node").join(around, "node").select(F.col("near").alias("node"), F.col("least").alias("near"))
+        small = large.join(large.groupBy("node").agg(F.min("near").alias("least")), "node")
+        small = small.select("node", "least").union(small.select("near", "least")).toDF("node", "root")
+        edges = materialize(small.filter("node > root").distinct())
+    return edges.union(edges.select("root", "root").distinct()).toDF("node", "component")

@@ -15,6 +15,7 @@ from tokenizers import Tokenizer
 import corpus_pipeline
 from dispensary.llm import decontamination, encoding, language_model, languages, packing, quality, repeated_lines
 from dispensary.llm import similar_texts, similar_vectors, token_files, url_lists
+from dispensary.llm.components import connected_components
 from dispensary.session import new_run_id, shared_dir
 from tests.conftest import spark
 
@@ -217,3 +218,21 @@ def test_pipeline_runs_over_odd_and_empty_tables(spark, docs, nothing):
         spark.createDataFrame([(1, "one two three")], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
         packed = corpus_pipeline.run(spark, path)
         assert {"doc_id", "sequence_id", "offset"} <= set(packed.columns) and (packed.count() > 0) == (table is docs)
+
+
+@pytest.mark.parametrize("links", [
+    [],
+    [(4, 4), (None, 3)],
+    [(k, 50) for k in range(100) if k != 50],
+    [((7 * k) % 101, (7 * k + 7) % 101) for k in range(100)],
+    [(k, k + 2) for k in range(40)] + [(3, 1), (1, 3), (90, 80)],
+], ids=["none", "unusable", "star", "chain", "several"])
+def test_components_hold_the_smallest_reachable_node(spark, links):
+    nodes = {x for a, b in links if a is not None and a != b for x in (a, b)}
+    least = {x: x for x in nodes}
+    for _ in nodes:
+        for a, b in links:
+            if a in least and b in least:
+                least[a] = least[b] = min(least[a], least[b])
+    found = connected_components(spark.createDataFrame(links, "a long, b long")).collect()
+    assert sorted(map(tuple, found)) == sorted(least.items())

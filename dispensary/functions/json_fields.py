@@ -29,11 +29,16 @@ def json_absent(v: Column, path: str) -> Column:
 
 
 def json_text(v: Column, path: str) -> Column:
-    """Field that is a JSON string or number, as text; NULL otherwise."""
+    """Field that is a JSON string or number, as text; NULL otherwise.
+
+    A number written with an exponent is spelled out: ``1e7`` is ``10000000``.
+    """
     item = F.variant_get(v, path, "variant")
     kind = F.schema_of_variant(item)
     scalar = (kind == "STRING") | kind.startswith("DECIMAL") | kind.isin("BIGINT", "INT", "SMALLINT", "TINYINT", "DOUBLE", "FLOAT")
-    return F.when(scalar, F.try_variant_get(v, path, "string"))
+    text = F.try_variant_get(v, path, "string")
+    spelled = F.regexp_replace(F.format_string("%.10f", F.try_variant_get(v, path, "double")), r"\.?0+$", "")
+    return F.when(scalar, F.when(kind.isin("DOUBLE", "FLOAT"), spelled).otherwise(text))
 
 
 def json_is_number(v: Column, path: str) -> Column:

@@ -72,6 +72,26 @@ def expire_bookings(snapshot: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) ->
         hit.alias("expired"))
 
 
+def with_feed_version(snapshot: DataFrame) -> DataFrame:
+    """The snapshot with ``version_at`` and ``version``, which tell the feed's version of a booking from others."""
+    return snapshot.withColumn("version_at", F.col("updated_at")).withColumn(
+        "version", F.xxhash64("updated_at", "reserved_until", "status", "note"))
+
+
+def resume_bookings(stored: DataFrame, snapshot: DataFrame) -> DataFrame:
+    """The stored bookings table with the feed's newer versions and new bookings.
+
+    Both sides carry the columns of ``with_feed_version``.  A booking changed
+    since by a sweep stays so until the feed has another version that is not older.
+    """
+    start = ntz_literal(dt.datetime(1, 1, 1))
+    seen = stored.select("booking_id", F.col("version").alias("_version"), F.col("version_at").alias("_at"))
+    fresh = snapshot.join(seen, "booking_id", "left").filter(
+        F.col("_version").isNull() | ((F.col("version") != F.col("_version"))
+                                      & (F.coalesce("version_at", start) >= F.coalesce("_at", start)))).drop("_version", "_at")
+    return stored.join(fresh.select("booking_id"), "booking_id", "left_anti").unionByName(fresh)
+
+
 def sweep_log(snapshot: DataFrame, as_of: dt.datetime = DEFAULT_AS_OF) -> DataFrame:
     """Status-log entries of a sweep: one per booking it expires now."""
     return snapshot.filter(_overdue(as_of)).select(

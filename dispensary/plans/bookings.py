@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators import bookings as ops
-from ..sources.publish import publish
+from ..sources.publish import latest_run, publish, read_published
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import load_table, load_tables
 
@@ -47,8 +47,14 @@ def booking_status_changes(spark: SparkSession, location: str) -> DataFrame:
 
 def booking_expiry_sweep(spark: SparkSession, location: str, as_of: dt.datetime = ops.DEFAULT_AS_OF,
                          out_dir: str | None = None) -> DataFrame:
-    """Expire overdue bookings at ``as_of``; publish the new bookings table and the log entries together."""
-    snap = booking_snapshot(spark, location)
+    """Expire overdue bookings at ``as_of``; publish the new bookings table and the log entries together.
+
+    With ``out_dir`` the sweep continues from the bookings last published
+    there, so a repeated sweep at the same time appends nothing.
+    """
+    snap = ops.with_feed_version(booking_snapshot(spark, location))
+    if out_dir and latest_run(spark, out_dir):
+        snap = ops.resume_bookings(read_published(spark, out_dir, "bookings"), snap)
     written = publish(spark, "booking_expiry_sweep", {
         "bookings": ops.expire_bookings(snap, as_of).drop("expired"),
         "status_log": ops.sweep_log(snap, as_of),

@@ -66,7 +66,7 @@ def admin_dashboard(spark: SparkSession, location: str, out_dir: str | None = No
     t = load_tables(spark, location)
     reply = ops.admin_dashboard(t.products, t.user_orders, t.users)
     docs = reply_documents(reply.selectExpr("'dashboard' AS key", "*"), "key")
-    publish(spark, "admin_dashboard", {"reply": docs}, out_dir)
+    publish(spark, "admin_dashboard", {"reply": docs}, out_dir, texts={"reply": "key"})
     return reply
 
 
@@ -75,7 +75,7 @@ def order_history_export(spark: SparkSession, location: str, out_dir: str | None
     t = load_tables(spark, location)
     history = ops.order_history(t.user_orders, t.pharmacies, t.user_order_items, t.products)
     docs = ops.order_history_documents(history)
-    return publish(spark, "order_history_export", {"documents": docs}, out_dir)["documents"]
+    return publish(spark, "order_history_export", {"documents": docs}, out_dir, texts={"documents": "user_id"})["documents"]
 
 
 def order_total_audit(spark: SparkSession, location: str) -> DataFrame:

@@ -22,9 +22,12 @@ def job_root(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
 
 def publish(spark: SparkSession, job: str, tables: dict[str, DataFrame],
             out_dir: str | None = None, partition_by: dict[str, list[str]] | None = None,
-            run_id: str | None = None) -> dict[str, DataFrame]:
+            run_id: str | None = None, texts: dict[str, str] | None = None) -> dict[str, DataFrame]:
     """Write ``tables`` as one run of ``job`` and mark it published.
 
+    ``texts`` names tables of documents and their key column.  Each of their
+    rows is also written as a text file of its own, under ``<name>_text/<key>=<value>/``.
+
     Returns the written tables read back, so callers continue from what was
     stored rather than recomputing the plan.
     """
@@ -36,6 +39,8 @@ def publish(spark: SparkSession, job: str, tables: dict[str, DataFrame],
         if name in partition_by:
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(f"{root}/runs/{run}/{name}")
+    for name, key in (texts or {}).items():
+        spark.read.parquet(f"{root}/runs/{run}/{name}").write.partitionBy(key).text(f"{root}/runs/{run}/{name}_text")
     marker = spark.createDataFrame([(run, sorted(tables))], "run_id string, tables array<string>")
     marker.coalesce(1).write.mode("append").parquet(f"{root}/_published")
     return {name: spark.read.parquet(f"{root}/runs/{run}/{name}") for name in tables}

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -76,6 +77,18 @@ def load_tables(spark: SparkSession, location: str) -> Tables:
     return Tables(spark, location)
 
 
+def existing_tables(spark: SparkSession, location: str, names: Iterable[str]) -> dict[str, DataFrame]:
+    """Those of the named tables that the location holds, with all columns as stored."""
+    found = {}
+    for name in names:
+        try:
+            found[name] = spark.read.parquet(table_path(location, name))
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
+    return found
+
+
 def table_row_counts(tables: Tables, names: Iterable[str] = TABLE_NAMES) -> DataFrame:
     """One row per table: its name and the number of rows read, repeats included.
 

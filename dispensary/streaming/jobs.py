@@ -191,8 +191,10 @@ def status_log_step():
     def step(st: StreamState, kept: DataFrame, batch_id: int, watermark, _prev):
         buffer = st.read_small("buffer", SCHEMAS["booking_changes"]).unionByName(kept.select(*BOOKING_KEYS))
         buffer = buffer.persist()
-        final = buffer.filter(F.col("updated_at") < _ts(watermark))
-        st.write_small("buffer", buffer.filter(~(F.col("updated_at") < _ts(watermark))), batch_id)
+        # A version without a time comes before all others, so it has nothing to wait for.
+        is_final = F.col("updated_at").isNull() | F.coalesce(F.col("updated_at") < _ts(watermark), F.lit(False))
+        final = buffer.filter(is_final)
+        st.write_small("buffer", buffer.filter(~is_final), batch_id)
         last = st.read_keyed("last", ["booking_id"], LAST_SCHEMA).join(
             final.select("booking_id").distinct(), "booking_id", "left_semi")
         log, newest = _status_changes(last, final)

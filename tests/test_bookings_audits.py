@@ -8,6 +8,7 @@ import pytest
 
 from dispensary.operators import bookings as bops
 from dispensary.plans import audits, bookings
+from dispensary.sources.publish import read_published
 from dispensary.sources.schemas import SCHEMAS
 
 from .conftest import assert_same_rows
@@ -36,6 +37,8 @@ def test_sweep_appends_once(spark, small_dir, tmp_path):
     snap = bookings.booking_snapshot(spark, small_dir)
     swept = bops.expire_bookings(snap, bops.DEFAULT_AS_OF).drop("expired")
     assert bops.sweep_log(swept, bops.DEFAULT_AS_OF).count() == 0
+    assert bookings.booking_expiry_sweep(spark, small_dir, out_dir=out).count() == 0
+    assert read_published(spark, out, "bookings").count() == snap.count()
 
 
 def _change(spark, rows):

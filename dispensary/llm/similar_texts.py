@@ -15,8 +15,9 @@ n-grams fall there. Two maps never differ in more slots than the sets do in n-gr
 maps differ too much are passed over where they meet, and no link is lost.
 
 Copies with equal sets are joined into one class first. Groups of near copies are not expanded:
-all texts that share an n-gram are first compared with a few of them only, and just those that are
-then still in different components are compared with each other.
+all texts that share an n-gram are first compared with one of them, then with those in the same
+room of bounded size, and just those that are then still in different components are compared with
+each other.
 """
 
 from __future__ import annotations
@@ -35,8 +36,8 @@ from .words import SPACED, hash_words, mix, shingles
 #: Bits of the map that tells which texts are worth comparing.
 SIEVE = 1 << 22
 
-#: Turns in which groups of near copies gather around single texts.
-TURNS = 1
+#: Texts that share an n-gram and are compared with each other before all of them are.
+ROOM = 256
 
 #: 64-slot words in the parity map of a set.
 PARITY_WORDS = 8
@@ -129,34 +130,36 @@ def _linked(pairs: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
 
 
 def _links_of(met: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
-    """Enough of the links between texts that meet under a gram to join every component.
+    """Links (a, b) that join every component of the texts that meet under a gram.
 
-    In each turn, one text of every gram is compared with those not yet in its component. What is then
+    One text of every gram is compared with all others first. Those still apart are dealt to rooms and
+    compared within them, which joins most families however few of their pairs are links. What is then
     still apart is compared pair by pair.
     """
     differing = " + ".join(f"bit_count(parity[{k}] ^ parity_other[{k}])" for k in range(PARITY_WORDS))
     fits = (f"least(n_shingles, n_other) * 100 >= {percent} * greatest(n_shingles, n_other)"
             f" and ({differing}) * {100 + percent} <= {100 - percent} * (n_shingles + n_other)")
-    links = groups = None
-    for turn in range(TURNS + 1):
+    links = None
+    for rooms in (None, F.ceil(F.col("members") / ROOM), F.lit(1)):
         placed = met.withColumn("component", F.col("doc_id"))
-        if groups is not None:
+        if links is not None:
+            groups = connected_components(links)
+            links = groups.select(F.col("component").alias("a"), F.col("node").alias("b"))
             placed = (met.join(groups, F.col("doc_id") == F.col("node"), "left")
                       .select("gram", "doc_id", "n_shingles", "parity", F.coalesce("component", "doc_id").alias("component")))
-        apart = placed.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"),
+        apart = placed.groupBy("gram").agg(F.min("component").alias("lo"), F.max("component").alias("hi"), F.count("*").alias("members"),
                                            F.min_by(F.struct(F.col("doc_id").alias("other"), F.col("n_shingles").alias("n_other"), F.col("parity").alias("parity_other"),
                                                              F.col("component").alias("other_component")),
-                                                    F.xxhash64("doc_id", F.lit(turn))).alias("pivot")).filter("lo != hi")
-        if turn < TURNS:
+                                                    F.xxhash64("doc_id")).alias("pivot")).filter("lo != hi")
+        if rooms is None:
             pairs = placed.join(apart.select("gram", "pivot.*"), "gram").filter("component != other_component")
         else:
-            placed = placed.join(apart.select("gram"), "gram")
-            pairs = placed.join(placed.toDF("gram", "other", "n_other", "parity_other", "other_component"), "gram").filter("doc_id < other and component != other_component")
+            placed = placed.join(apart.select("gram", "members"), "gram").withColumn("room", F.pmod(F.xxhash64("doc_id"), rooms)).drop("members")
+            others = placed.toDF("gram", "other", "n_other", "parity_other", "other_component", "room")
+            pairs = placed.join(others, ["gram", "room"]).filter("doc_id < other and component != other_component")
         pairs = pairs.filter(fits).select(F.least("doc_id", "other").alias("a"), F.greatest("doc_id", "other").alias("b")).distinct()
         found = stored(_linked(pairs, sets, percent), "links")
         links = found if links is None else links.union(found)
-        if turn < TURNS:
-            groups = connected_components(links)
     return links
 
 

@@ -22,6 +22,9 @@ from dispensary.llm.repeated_lines import remove_repeated_lines
 from dispensary.llm.similar_texts import similar_texts
 from dispensary.llm.stored import stored
 
+#: A character of a word as the search for passages sees it: ASCII letters and digits, and all beyond ASCII.
+WORD_CHARACTER = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]"
+
 
 def _with_text(columns: list[str], row: str, text: Column, changed: Column) -> list[Column]:
     """The columns of struct row with this text, and its length where the text was changed."""
@@ -55,7 +58,7 @@ def without_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
     """Cut out ten-word passages of the benchmark; documents that consist of them go."""
     items, changed = spark.read.parquet(f"{sf_dir}/benchmark.parquet"), F.size("spans") > 0
     found = remove_passages(find_passages(docs, items, size=10, carry=docs.columns))
-    return found.filter(~changed | F.col("text").rlike(r"\w")).select(*_with_text(docs.columns, "carried", F.col("text"), changed))
+    return found.filter(~changed | F.col("text").rlike(WORD_CHARACTER)).select(*_with_text(docs.columns, "carried", F.col("text"), changed))
 
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

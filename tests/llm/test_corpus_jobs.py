@@ -220,6 +220,16 @@ def test_pipeline_runs_over_odd_and_empty_tables(spark, docs, nothing):
         assert {"doc_id", "sequence_id", "offset"} <= set(packed.columns) and (packed.count() > 0) == (table is docs)
 
 
+def test_texts_in_any_script_outlive_a_quoted_passage(spark):
+    passage = "one two three four five six seven eight nine ten"
+    own = ["Это чистый текст", "清潔的文字", "καθαρό κείμενο", "clean text", "... !"]
+    docs = spark.createDataFrame([(k, f"{t} {passage} {t}", "en", "s", 0, "") for k, t in enumerate(own)], DOCS)
+    path = f"{shared_dir(spark)}/corpus/test-{new_run_id()}"
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(f"{path}/benchmark.parquet")
+    left = {r.doc_id: r.text for r in corpus_pipeline.without_test_passages(spark, docs, path).collect()}
+    assert sorted(left) == [0, 1, 2, 3] and all(left[k].count(own[k]) == 2 and "five" not in left[k] for k in left)
+
+
 @pytest.mark.parametrize("links", [
     [],
     [(4, 4), (None, 3)],

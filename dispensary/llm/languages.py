@@ -82,11 +82,15 @@ def _squeezed(symbols: np.ndarray) -> np.ndarray:
 
 
 def learn_languages(labelled: DataFrame) -> Parser:
-    """Build the automata from a bounded sample of labelled (text, lang), the same for the same rows."""
-    order = Window.partitionBy("lang").orderBy(F.xxhash64("text"), "text")
-    sample = (labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", "text")
-              .withColumn("n", F.row_number().over(order)).filter(F.col("n") <= TEXTS)
-              .select("lang", "n", F.substring("text", 1, CHARS_EACH).alias("text")).toPandas().sort_values(["lang", "n"]))
+    """Build the automata from a bounded sample of labelled (text, lang), the same for the same rows.
+
+    Texts that begin with the same CHARS_EACH characters count as one, so copies take one place only.
+    """
+    taken = F.substring("text", 1, CHARS_EACH)
+    known = labelled.filter(F.col("lang").isNotNull() & F.col("text").rlike(r"\p{L}")).select("lang", F.xxhash64(taken).alias("hash"), taken.alias("text"))
+    order = Window.partitionBy("lang").orderBy("hash")
+    chosen = known.select("lang", "hash").distinct().withColumn("n", F.row_number().over(order)).filter(F.col("n") <= TEXTS)
+    sample = known.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "n", "text").distinct().toPandas().sort_values(["lang", "n", "text"])
     texts = {lang: "\n".join(own)[:CHARS].lower() for lang, own in sample.groupby("lang")["text"]}
     letters, counts = np.unique(_codes("".join(texts.values())), return_counts=True)
     common = [chr(c) for c in letters[np.argsort(-counts, kind="stable")] if chr(c).isalpha()][:LETTERS]

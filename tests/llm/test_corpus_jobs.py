@@ -184,6 +184,17 @@ def test_languages_of_held_out_texts(spark, nothing):
     assert {r.lang_pred for r in languages.identify_languages(held, languages.learn_languages(nothing), ["lang"]).collect()} == {"und"}
 
 
+def test_copies_do_not_crowd_out_a_language(spark):
+    rng = random.Random(4)
+    parts = {"aa": ["tion", "the", "ing", "er"], "bb": ["eau", "oux", "le", "que"]}
+    make = lambda lang: " ".join("".join(rng.choice(parts[lang]) for _ in range(rng.randint(1, 3))) for _ in range(60))
+    texts = [(make(lang), lang) for lang in parts for _ in range(20)]
+    once = languages.learn_languages(spark.createDataFrame(texts, "text string, lang string"))
+    for text, lang in texts[:3]:
+        copied = languages.learn_languages(spark.createDataFrame([*texts, *[(text, lang)] * 100], "text string, lang string"))
+        assert copied.bits.tolist() == once.bits.tolist() and all((a == b).all() for a, b in zip(copied.steps, once.steps))
+
+
 def test_language_model_beats_word_frequencies(docs, nothing):
     scored = language_model.score_texts(docs, F.col("doc_id") % 5 != 1, ["doc_id"]).toPandas()
     assert len(scored) == docs.count() and np.isfinite(scored["score"]).all() and (scored["score"] < 0).all()

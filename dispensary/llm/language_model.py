@@ -30,8 +30,10 @@ from .words import _BYTE_CODES, SPACED, hash_words, mix
 CLASSES, SINGLE, ROWS = 64, 24, 1 << 13
 #: Words known one by one in contexts, and word endings that stand for all others.
 HEADS, ENDINGS = 1024, 512
-#: Words whose counts every task has, texts that word classes are made from, and training rounds.
-SENT_WORDS, CLASSED_FROM, ROUNDS = 200_000, 3_000, 3
+#: Words whose counts every task has, and training rounds.
+SENT_WORDS, ROUNDS = 200_000, 3
+#: Frequent words told apart as neighbours; all other words are one more.
+NEAR = 256
 #: Tokens in one gradient step, and the size of the first steps.
 STEP, RATE = 8192, 0.5
 
@@ -97,14 +99,33 @@ def _log_chances(rows: np.ndarray, bias: np.ndarray, weights: np.ndarray) -> np.
     return odds - np.log(np.exp(odds).sum(1, keepdims=True))
 
 
-def _word_classes(sample: pa.Array, heads: np.ndarray, head_units: np.ndarray) -> np.ndarray:
+def _neighbours(docs: DataFrame, heads: np.ndarray, head_units: np.ndarray) -> np.ndarray:
+    """How often each frequent word stands right before and right after each unit, in all texts of docs.
+
+    The first word of a text follows an end token; nothing follows the last one.
+    """
+    shape = (_START, 2, NEAR + 1)
+
+    def count(batches):
+        near = np.zeros(np.prod(shape), np.int64)
+        for batch in batches:
+            for tokens in _tokens(batch.column("text")):
+                units = _units(tokens.hashes, tokens.endings, heads, head_units)
+                common = np.where((units >= ENDINGS) & (units < ENDINGS + NEAR), units - ENDINGS, NEAR)
+                before = np.ravel_multi_index((units, 0, np.roll(common, 1)), shape)
+                after = np.delete(np.ravel_multi_index((units, 1, np.roll(common, -1)), shape), tokens.bounds[1:] - 1)
+                near += np.bincount(np.concatenate((before, after)), minlength=len(near))
+        cells = np.flatnonzero(near)
+        yield pa.record_batch([pa.array(cells.astype(np.int32)), pa.array(near[cells])], names=["cell", "n"])
+
+    sums = docs.select("text").mapInArrow(count, "cell int, n long").groupBy("cell").agg(F.sum("n").alias("n")).toPandas()
+    near = np.zeros(np.prod(shape))
+    near[sums["cell"]] = sums["n"]
+    return near.reshape(shape)
+
+
+def _word_classes(near: np.ndarray) -> np.ndarray:
     """Class of every unit: frequent words alone, others grouped by the frequent words around them."""
-    near = np.zeros((_START, 2, 257))
-    for tokens in _tokens(sample):
-        units = _units(tokens.hashes, tokens.endings, heads, head_units)
-        common = np.where((units >= ENDINGS) & (units < ENDINGS + 256), units - ENDINGS, 256)
-        np.add.at(near, (units[1:], 0, common[:-1]), 1)
-        np.add.at(near, (units[:-1], 1, common[1:]), 1)
     near = near.reshape(_START, -1)
     total = near.sum(1)
     shape = np.sqrt(near / np.maximum(total, 1)[:, None])
@@ -198,9 +219,7 @@ def score_texts(docs: DataFrame, training: Column, carry: list[str]) -> DataFram
     heads = sent["word"].to_numpy(np.int64)[:HEADS].view(np.uint64)
     order = np.argsort(heads)
     heads, head_units = heads[order], order + ENDINGS
-    texts = learned.count()
-    sample = learned.filter(F.pmod(F.xxhash64("text"), F.lit(max(texts, 1))) < CLASSED_FROM).select(F.substring("text", 1, 20_000).alias("text")).orderBy(F.xxhash64("text"))
-    classes = _word_classes(sample.toArrow().column("text").combine_chunks(), heads, head_units)
+    classes = _word_classes(_neighbours(learned, heads, head_units))
 
     def classify(batches):
         for batch in batches:

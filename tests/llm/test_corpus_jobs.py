@@ -8,6 +8,7 @@ import random
 import re
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -195,6 +196,22 @@ def test_copies_do_not_crowd_out_a_language(spark):
         assert copied.bits.tolist() == once.bits.tolist() and all((a == b).all() for a, b in zip(copied.steps, once.steps))
 
 
+def test_neighbours_are_counted_in_all_whole_texts(spark):
+    texts = ["a b a c", "", None, "b " * 15_000 + "c a", *["a c"] * 4_000]
+    tokens = [[*(t or "").split(), "."] for t in texts]
+    heads = np.array([language_model.END, *(next(language_model._tokens(pa.array([w]))).hashes[0] for w in "abc")], np.uint64)
+    order = np.argsort(heads)
+    near = language_model._neighbours(spark.createDataFrame([(t,) for t in texts], "text string").repartition(3), heads[order], order + language_model.ENDINGS)
+    want = np.zeros((4, 2, 4))
+    for own in tokens:
+        places = [".abc".index(w) for w in own]
+        for left, right in zip([0, *places], places):
+            want[right, 0, left] += 1
+        for left, right in zip(places, places[1:]):
+            want[left, 1, right] += 1
+    assert (near[language_model.ENDINGS :][:4, :, :4] == want).all() and near.sum() == want.sum()
+
+
 def test_language_model_beats_word_frequencies(docs, nothing):
     scored = language_model.score_texts(docs, F.col("doc_id") % 5 != 1, ["doc_id"]).toPandas()
     assert len(scored) == docs.count() and np.isfinite(scored["score"]).all() and (scored["score"] < 0).all()

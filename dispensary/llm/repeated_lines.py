@@ -1,10 +1,9 @@
 """Removing passages of several lines that repeat across a corpus.
 
-Texts are cut into chunks of lines where the content says so: a rolling hash covers each line and
-the one before it, and a chunk ends where that hash is smaller than both of its neighbours. A
-passage is therefore cut at the same places wherever it stands, whatever is in front of it, and
-every chunk but a text's last has two lines at least. Of chunks that occur more than once, only the
-first stays. All of it runs as DataFrame operations.
+A passage is a run of two lines or more with LEAST_CHARS characters or more. Every line that belongs
+to a passage found earlier in the corpus is cut out, whatever stands around it. To find them all, it is
+enough to compare the shortest passages that begin at each line and those that end there: together
+they cover every line of a longer one. All of it runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -17,8 +16,8 @@ from pyspark.sql import functions as F
 from .stored import stored
 
 #: A line ends behind a line break or a sentence, so that a passage within one long line has lines too.
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
-#: Chunks with fewer characters stay, however often they occur.
+LINE_END = r"(?:(?<=\n)|(?<=[.!?] ))(?!\z)"
+#: Passages with fewer characters stay, however often they occur.
 LEAST_CHARS = 80
 
 
@@ -31,61 +30,88 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), LINE_END)
 
 
-def _chunks(lines: Column) -> Column:
-    """The chunks of a text as structs of lo, hi (lines) and hash."""
+def _shortest(sizes: Column) -> Column:
+    """For each line, how many lines from there on make the shortest passage; null if the text ends before."""
 
-    def ends(roll: Column) -> Column:
-        def inner(x: Column, i: Column) -> Column:
-            return (i == F.size(roll) - 1) | ((i > 0) & (x < F.get(roll, i - 1)) & (x < F.get(roll, i + 1)))
+    def add(state: Column, size: Column) -> Column:
+        return F.when(state["chars"] >= LEAST_CHARS, state).otherwise(F.struct((state["chars"] + size).alias("chars"), (state["n"] + 1).alias("n")))
 
-        return F.filter(F.transform(roll, lambda x, i: F.when(inner(x, i), i + 1)), lambda i: i.isNotNull())
+    def count(i: Column) -> Column:
+        start = F.struct(F.lit(0).alias("chars"), F.lit(0).alias("n"))
+        return F.aggregate(F.slice(sizes, i + 1, LEAST_CHARS), start, add, lambda s: F.when((s["chars"] >= LEAST_CHARS) & (s["n"] > 1), s["n"]))
 
-    def cut(hashes: Column) -> Column:
-        rolling = F.transform(hashes, lambda h, i: F.xxhash64(F.get(hashes, i - 1), h))
-        return _let(_let(rolling, ends), lambda hi: F.transform(hi, lambda end, k: _let(
-            F.coalesce(F.get(hi, k - 1), F.lit(0)),
-            lambda lo: F.struct(lo.alias("lo"), end.alias("hi"), F.xxhash64(F.slice(hashes, lo + 1, end - lo)).alias("hash")))))
+    return F.transform(sizes, lambda size, i: F.when(size + F.get(sizes, i + 1) >= LEAST_CHARS, 2).otherwise(count(i)))
 
-    return _let(F.transform(lines, lambda x: F.xxhash64(x)), cut)
 
+def _passages(lines: Column) -> Column:
+    """The shortest passages from and up to each line, as structs of lo, hi (lines) and hash."""
 
-def _text_of(lines: Column, chunk: Column) -> Column:
-    return F.array_join(F.slice(lines, chunk["lo"] + 1, chunk["hi"] - chunk["lo"]), "")
+    def spans(sizes: Column) -> Column:
+        def both(down: Column) -> Column:
+            begun = F.transform(down, lambda n, i: F.struct(i.alias("lo"), (i + n).alias("hi")))
+            ended = F.transform(_shortest(F.reverse(sizes)), lambda n, i: F.struct((F.size(sizes) - i - n).alias("lo"), (F.size(sizes) - i).alias("hi")))
+            return F.concat(F.filter(begun, lambda s: s["hi"].isNotNull()),
+                            F.filter(ended, lambda s: s["lo"].isNotNull() & ~F.get(down, s["lo"]).eqNullSafe(s["hi"] - s["lo"])))
+
+        return _let(_shortest(sizes), both)
+
+    return _let(F.transform(lines, lambda x: F.xxhash64(x)), lambda hashes: F.transform(
+        _let(F.transform(lines, lambda x: F.length(x)), spans),
+        lambda s: F.struct(s["lo"].alias("lo"), s["hi"].alias("hi"), F.xxhash64(F.slice(hashes, s["lo"] + 1, s["hi"] - s["lo"])).alias("hash"))))
+
+
+def _merged(spans: Column) -> Column:
+    """The lines of overlapping or adjacent spans as few ranges, in order."""
+
+    def ranges(at: Column) -> Column:
+        los = F.filter(at, lambda x, i: (i == 0) | (F.get(at, i - 1) < x - 1))
+        his = F.filter(at, lambda x, i: (i == F.size(at) - 1) | (F.get(at, i + 1) > x + 1))
+        return _let(his, lambda his: F.transform(los, lambda lo, k: F.struct(lo.alias("lo"), (F.get(his, k) + 1).alias("hi"))))
+
+    return _let(F.array_sort(F.array_distinct(F.flatten(F.transform(spans, lambda s: F.sequence(s["lo"], s["hi"] - 1))))), ranges)
+
+
+def _left(lines: Column, removed: Column) -> Column:
+    """The text of lines without the removed ranges."""
+
+    def before(hi: Column, k: Column) -> Column:
+        lo = F.coalesce(F.get(removed, k)["lo"], F.size(lines))
+        return F.array_join(F.slice(lines, hi + 1, lo - hi), "")
+
+    return F.array_join(F.transform(F.concat(F.array(F.lit(0)), removed["hi"]), before), "")
 
 
 def remove_repeated_lines(docs: DataFrame) -> DataFrame:
-    """docs (doc_id, text and any other columns) without repeated chunks, and what was removed.
+    """docs (doc_id, text and any other columns) without repeated passages, and what was removed.
 
     Returns a struct row with the columns of docs, and removed, the line ranges cut out of its text.
     The occurrence with the smallest doc_id stays, within a text the first; a null doc_id comes first.
 
     Rows with equal doc_id and text count as one document and are all treated alike. Null and empty
-    texts stay as they are. A text that consists of repeated chunks only becomes empty.
+    texts stay as they are. A text that consists of repeated passages only becomes empty.
     """
     rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
-    found = (rows.select("key", F.col("row.doc_id").alias("doc_id"), F.explode(_chunks(_lines(F.col("row.text")))).alias("chunk"))
-             .filter("chunk.hi - chunk.lo > 1").select("key", "doc_id", "chunk.*"))
-    found = stored(found, "chunks")
-    place = F.struct("doc_id", "key", "lo")
-    repeated = (found.groupBy("hash").agg(F.min(place).alias("first"), F.max(place).alias("last"))
-                .filter(F.col("first") != F.col("last")).select("hash"))
-    repeated = found.join(repeated, "hash").distinct()
-    by_row = repeated.groupBy("key").agg(F.collect_list(F.struct("lo", "hi", "hash")).alias("chunks"))
-    texts = (rows.select("key", F.col("row.text").alias("text")).join(by_row, "key")
-             .select("key", _let(_lines(F.col("text")), lambda lines: F.transform(
-                 "chunks", lambda c: F.struct(c["lo"].alias("lo"), _text_of(lines, c).alias("text")))).alias("chunks"))
-             .select("key", F.explode("chunks").alias("chunk")).select("key", "chunk.*").filter(F.length("text") >= LEAST_CHARS))
-    exact = stored(texts.distinct().join(repeated, ["key", "lo"]).select("key", "doc_id", "lo", "hi", "hash", "text"), "repeated")
-    return _without(rows, exact, place)
-
-
-def _without(rows: DataFrame, exact: DataFrame, place: Column) -> DataFrame:
-    """Cut every chunk out of rows but the first among those with the same bytes."""
-    firsts = exact.groupBy("hash", "text").agg(F.min(place).alias("first")).select("hash", "text", "first")
-    later = exact.join(firsts, ["hash", "text"]).filter(place != F.col("first"))
-    removed = later.groupBy("key").agg(F.array_sort(F.collect_list(F.struct("lo", "hi"))).alias("removed"))
-    lines = _lines(F.col("row.text"))
-    kept = F.array_join(F.filter(lines, lambda x, i: ~F.exists("removed", lambda r: (i >= r["lo"]) & (i < r["hi"]))), "")
+    found = stored(rows.select("key", F.explode(_passages(_lines(F.col("row.text")))).alias("span")).select("key", "span.*"), "passages")
+    repeated = found.groupBy("hash").count().filter("count > 1").select("hash")
+    by_row = found.join(repeated, "hash", "left_semi").groupBy("key").agg(F.collect_set(F.struct("lo", "hi")).alias("spans"))
+    texts = _let(_lines(F.col("row.text")), lambda lines: F.transform("spans", lambda s: F.struct(
+        s["lo"].alias("lo"), s["hi"].alias("hi"), F.array_join(F.slice(lines, s["lo"] + 1, s["hi"] - s["lo"]), "").alias("text"))))
+    exact = stored(rows.join(by_row, "key").select("key", F.col("row.doc_id").alias("doc_id"), F.explode(texts).alias("span"))
+                   .select("key", "doc_id", "span.*"), "repeated")
+    return _without(rows, exact)
+
+
+def _without(rows: DataFrame, exact: DataFrame) -> DataFrame:
+    """Cut every passage out of rows but the first among those with the same bytes.
+
+    Where a passage overlaps its own first occurrence, only the lines behind that one go.
+    """
+    place = F.struct("doc_id", "key", "lo", "hi")
+    firsts = exact.groupBy("text").agg(F.min(place).alias("first"))
+    lo = F.when(F.col("key") == F.col("first.key"), F.greatest("lo", "first.hi")).otherwise(F.col("lo"))
+    later = exact.join(firsts, "text").filter(place != F.col("first")).select("key", lo.alias("lo"), "hi")
+    removed = later.groupBy("key").agg(_merged(F.collect_set(F.struct("lo", "hi"))).alias("removed"))
+    kept = _let(_lines(F.col("row.text")), lambda lines: _left(lines, F.col("removed")))
     return (rows.join(removed, "key", "left")
             .select(F.when(F.col("removed").isNull(), F.col("row")).otherwise(F.col("row").withField("text", kept)).alias("row"),
                     F.coalesce("removed", F.array().cast("array<struct<lo:int,hi:int>>")).alias("removed")))

@@ -156,11 +156,32 @@ def test_repeated_passages_stay_once(spark, nothing):
     assert left[0] == texts[0] and left[6] is None and left[7] == ""
     for k in range(1, 6):
         kept = left[k].splitlines()
-        assert sum(x in kept for x in passage.splitlines()) <= 8
+        assert not any(x in kept for x in passage.splitlines())
         assert [x for x in texts[k].splitlines() if x not in passage] == [x for x in kept if x not in passage]
     assert repeated_lines.remove_repeated_lines(nothing).count() == 0
 
 
+def test_all_lines_of_repeated_passages_go(spark):
+    rng = random.Random(8)
+    line = lambda n: " ".join("".join(rng.choice("abcdefgh") for _ in range(5)) for _ in range(n)) + rng.choice([". ", ".\n"])
+    passages = [[line(rng.choice([1, 2, 11])) for _ in range(n)] for n in (1, 2, 3, 5, 6, 7, 9) for _ in range(3)]
+    texts = [[x for _ in range(6) for x in [line(9), *rng.choice(passages)[rng.randint(0, 2) :], *[line(1)] * rng.randint(0, 1)]] for _ in range(40)]
+    texts.append(["a. "] * 100)
+    first, want = {}, {}
+    for k, own in enumerate(texts):
+        cut = set()
+        for lo in range(len(own)):
+            for hi in range(lo + 2, len(own) + 1):
+                run = "".join(own[lo:hi])
+                if len(run) >= 80:
+                    doc, end = first.setdefault(run, (k, hi))
+                    cut |= set(range(max(lo, end) if doc == k else lo, hi))
+        want[k] = ("".join(x for i, x in enumerate(own) if i not in cut), len(cut))
+    docs = spark.createDataFrame([(k, "".join(own)) for k, own in enumerate(texts)], "doc_id long, text string")
+    found = repeated_lines.remove_repeated_lines(docs).collect()
+    assert {r.row.doc_id: (r.row.text, sum(x.hi - x.lo for x in r.removed)) for r in found} == want
+
+
 def test_similar_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 16))

@@ -1,9 +1,10 @@
 """Removing passages of several lines that repeat across a corpus.
 
-A passage is a run of two lines or more with LEAST_CHARS characters or more. Every line that belongs
-to a passage found earlier in the corpus is cut out, whatever stands around it. To find them all, it is
-enough to compare the shortest passages that begin at each line and those that end there: together
-they cover every line of a longer one. All of it runs as DataFrame operations.
+A passage is a run of lines that an earlier place has too. A rolling hash over each pair of adjacent
+lines chooses boundaries by what the lines say, so a passage has the same ones wherever it stands: of
+any two adjacent pairs, the one with the smaller hash is a boundary. Boundaries that repeat mark where
+to look; there, all chunks of CHUNK lines are compared, first by hash and then by their bytes. Every
+line of a repeated chunk is cut out. All of it runs as DataFrame operations.
 """
 
 from __future__ import annotations
@@ -17,8 +18,8 @@ from .stored import stored
 
 #: A line ends behind a line break or a sentence, so that a passage within one long line has lines too.
 LINE_END = r"(?:(?<=\n)|(?<=[.!?] ))(?!\z)"
-#: Passages with fewer characters stay, however often they occur.
-LEAST_CHARS = 80
+#: Lines of a chunk. Passages of fewer lines stay, as do those without a chunk of LEAST_CHARS characters.
+CHUNK, LEAST_CHARS = 3, 80
 
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -30,34 +31,12 @@ def _lines(text: Column) -> Column:
     return F.split(F.coalesce(text, F.lit("")), LINE_END)
 
 
-def _shortest(sizes: Column) -> Column:
-    """For each line, how many lines from there on make the shortest passage; null if the text ends before."""
-
-    def add(state: Column, size: Column) -> Column:
-        return F.when(state["chars"] >= LEAST_CHARS, state).otherwise(F.struct((state["chars"] + size).alias("chars"), (state["n"] + 1).alias("n")))
-
-    def count(i: Column) -> Column:
-        start = F.struct(F.lit(0).alias("chars"), F.lit(0).alias("n"))
-        return F.aggregate(F.slice(sizes, i + 1, LEAST_CHARS), start, add, lambda s: F.when((s["chars"] >= LEAST_CHARS) & (s["n"] > 1), s["n"]))
-
-    return F.transform(sizes, lambda size, i: F.when(size + F.get(sizes, i + 1) >= LEAST_CHARS, 2).otherwise(count(i)))
-
-
-def _passages(lines: Column) -> Column:
-    """The shortest passages from and up to each line, as structs of lo, hi (lines) and hash."""
-
-    def spans(sizes: Column) -> Column:
-        def both(down: Column) -> Column:
-            begun = F.transform(down, lambda n, i: F.struct(i.alias("lo"), (i + n).alias("hi")))
-            ended = F.transform(_shortest(F.reverse(sizes)), lambda n, i: F.struct((F.size(sizes) - i - n).alias("lo"), (F.size(sizes) - i).alias("hi")))
-            return F.concat(F.filter(begun, lambda s: s["hi"].isNotNull()),
-                            F.filter(ended, lambda s: s["lo"].isNotNull() & ~F.get(down, s["lo"]).eqNullSafe(s["hi"] - s["lo"])))
-
-        return _let(_shortest(sizes), both)
-
-    return _let(F.transform(lines, lambda x: F.xxhash64(x)), lambda hashes: F.transform(
-        _let(F.transform(lines, lambda x: F.length(x)), spans),
-        lambda s: F.struct(s["lo"].alias("lo"), s["hi"].alias("hi"), F.xxhash64(F.slice(hashes, s["lo"] + 1, s["hi"] - s["lo"])).alias("hash"))))
+def _boundaries(hashes: Column) -> Column:
+    """Lines with a boundary behind them, as structs of at and hash, from the hashes of a text's lines."""
+    pairs = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - 1, F.lit(0))), lambda h, i: F.xxhash64(h, F.get(hashes, i + 1)))
+    return _let(pairs, lambda pairs: F.filter(
+        F.transform(pairs, lambda p, i: F.when(~((p > F.get(pairs, i - 1)) & (p > F.get(pairs, i + 1))), F.struct(i.alias("at"), p.alias("hash")))),
+        lambda boundary: boundary.isNotNull()))
 
 
 def _merged(spans: Column) -> Column:
@@ -88,33 +67,58 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     The occurrence with the smallest doc_id stays, within a text the first; a null doc_id comes first.
 
     Rows with equal doc_id and text count as one document and are all treated alike. Null and empty
-    texts stay as they are. A text that consists of repeated passages only becomes empty.
+    texts stay as they are, and an empty table gives an empty one. A text that consists of repeated
+    passages only becomes empty.
     """
     rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
-    found = stored(rows.select("key", F.explode(_passages(_lines(F.col("row.text")))).alias("span")).select("key", "span.*"), "passages")
-    repeated = found.groupBy("hash").count().filter("count > 1").select("hash")
-    by_row = found.join(repeated, "hash", "left_semi").groupBy("key").agg(F.collect_set(F.struct("lo", "hi")).alias("spans"))
-    texts = _let(_lines(F.col("row.text")), lambda lines: F.transform("spans", lambda s: F.struct(
-        s["lo"].alias("lo"), s["hi"].alias("hi"), F.array_join(F.slice(lines, s["lo"] + 1, s["hi"] - s["lo"]), "").alias("text"))))
-    exact = stored(rows.join(by_row, "key").select("key", F.col("row.doc_id").alias("doc_id"), F.explode(texts).alias("span"))
-                   .select("key", "doc_id", "span.*"), "repeated")
-    return _without(rows, exact)
+    lines = F.transform(_lines(F.col("row.text")), lambda x: F.struct(F.xxhash64(x).alias("hash"), F.length(x).alias("size")))
+    hashed = stored(rows.select("key", F.col("row.doc_id").alias("doc_id"), lines.alias("lines")).filter(F.size("lines") >= CHUNK), "line-hashes")
+    # Read from its own files, this table has a known size: Spark sends a small one to the texts, not the texts to it.
+    passages = stored(_repeated(hashed), "passages")
+    return _without(rows, passages.filter(F.size("removed") > 0).select("key", "removed"), _unequal(rows, passages.select("key", "shared")))
 
 
-def _without(rows: DataFrame, exact: DataFrame) -> DataFrame:
-    """Cut every passage out of rows but the first among those with the same bytes.
+def _repeated(hashed: DataFrame) -> DataFrame:
+    """For each key with repeated chunks, the line ranges that they cover (shared), and those to cut (removed).
 
-    Where a passage overlaps its own first occurrence, only the lines behind that one go.
+    Where a chunk overlaps its own first occurrence, only the lines behind that one go.
     """
-    place = F.struct("doc_id", "key", "lo", "hi")
-    firsts = exact.groupBy("text").agg(F.min(place).alias("first"))
-    lo = F.when(F.col("key") == F.col("first.key"), F.greatest("lo", "first.hi")).otherwise(F.col("lo"))
-    later = exact.join(firsts, "text").filter(place != F.col("first")).select("key", lo.alias("lo"), "hi")
-    removed = later.groupBy("key").agg(_merged(F.collect_set(F.struct("lo", "hi"))).alias("removed"))
-    kept = _let(_lines(F.col("row.text")), lambda lines: _left(lines, F.col("removed")))
-    return (rows.join(removed, "key", "left")
-            .select(F.when(F.col("removed").isNull(), F.col("row")).otherwise(F.col("row").withField("text", kept)).alias("row"),
-                    F.coalesce("removed", F.array().cast("array<struct<lo:int,hi:int>>")).alias("removed")))
+    boundaries = hashed.select("key", F.explode(_boundaries(F.col("lines.hash"))).alias("boundary")).select("key", "boundary.*")
+    twice = boundaries.groupBy("hash").count().filter("count > 1").select("hash")
+    near = boundaries.join(twice, "hash", "left_semi").groupBy("key").agg(F.collect_set("at").alias("near"))
+    # Every chunk has a boundary behind its first or its second line.
+    starts = F.array_distinct(F.flatten(F.transform("near", lambda at: F.array(at - 1, at))))
+    chunks = F.transform(F.filter(starts, lambda lo: (lo >= 0) & (lo + CHUNK <= F.size("lines"))), lambda lo: F.struct(lo.alias("lo"), F.slice("lines", lo + 1, CHUNK).alias("own")))
+    same, size = [f"line{k}" for k in range(CHUNK)], sum(F.col("chunk.own")[k]["size"] for k in range(CHUNK))
+    chunks = stored(hashed.join(near, "key").select("key", "doc_id", F.explode(chunks).alias("chunk")).filter(size >= LEAST_CHARS)
+                    .select("key", "doc_id", "chunk.lo", *(F.col("chunk.own")[k]["hash"].alias(same[k]) for k in range(CHUNK))).distinct(), "chunks")
+    firsts = chunks.groupBy(*same).agg(F.min(F.struct("doc_id", "key", "lo")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    own, end = F.col("key") == F.col("first.key"), F.col("lo") + CHUNK
+    cut = F.when(own & (F.col("lo") == F.col("first.lo")), end).when(own, F.greatest("lo", F.col("first.lo") + CHUNK)).otherwise(F.col("lo"))
+    found = chunks.join(firsts, same).groupBy("key").agg(F.collect_set(F.struct("lo", end.alias("hi"))).alias("shared"),
+                                                         F.collect_set(F.when(cut < end, F.struct(cut.alias("lo"), end.alias("hi")))).alias("removed"))
+    return found.select("key", _merged(F.col("shared")).alias("shared"), _merged(F.col("removed")).alias("removed"))
+
+
+def _unequal(rows: DataFrame, passages: DataFrame) -> list[int]:
+    """Hashes that lines of repeated passages share although their bytes differ: hardly ever any."""
+    own = lambda lines: F.flatten(F.transform("shared", lambda s: F.slice(lines, s["lo"] + 1, s["hi"] - s["lo"])))
+    lines = rows.select("key", "row.text").join(passages, "key").select(F.explode(_let(_lines(F.col("text")), own)).alias("line"))
+    by_hash = lines.groupBy(F.xxhash64("line").alias("hash")).agg(F.min("line").alias("least"), F.max("line").alias("most"))
+    return [r.hash for r in by_hash.filter("least != most").select("hash").collect()]
+
+
+def _without(rows: DataFrame, removed: DataFrame, unequal: list[int]) -> DataFrame:
+    """Cut line ranges out of their texts, but for those with a line whose hash is among unequal."""
+
+    def clean(lines: Column) -> Column:
+        doubtful = lambda s: F.exists(F.slice(lines, s["lo"] + 1, s["hi"] - s["lo"]), lambda x: F.xxhash64(x).isin(unequal))
+        sound = F.filter("removed", lambda s: ~doubtful(s)) if unequal else F.col("removed")
+        return _let(sound, lambda sound: F.struct(sound.alias("removed"), _left(lines, sound).alias("text")))
+
+    cut = rows.join(removed, "key", "left").select("row", F.when(F.col("removed").isNotNull(), _let(_lines(F.col("row.text")), clean)).alias("clean"))
+    return cut.select(F.when(F.size("clean.removed") > 0, F.col("row").withField("text", F.col("clean.text"))).otherwise(F.col("row")).alias("row"),
+                      F.coalesce("clean.removed", F.array().cast("array<struct<lo:int,hi:int>>")).alias("removed"))
 
 
 def documents_without_repeats(spark: SparkSession, location: str) -> DataFrame:

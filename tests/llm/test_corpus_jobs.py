@@ -171,11 +171,11 @@ def test_all_lines_of_repeated_passages_go(spark):
     for k, own in enumerate(texts):
         cut = set()
         for lo in range(len(own)):
-            for hi in range(lo + 2, len(own) + 1):
-                run = "".join(own[lo:hi])
-                if len(run) >= 80:
-                    doc, end = first.setdefault(run, (k, hi))
-                    cut |= set(range(max(lo, end) if doc == k else lo, hi))
+            hi = lo + repeated_lines.CHUNK
+            run = tuple(own[lo:hi])
+            if len(run) == repeated_lines.CHUNK and len("".join(run)) >= repeated_lines.LEAST_CHARS:
+                doc, end = first.setdefault(run, (k, hi))
+                cut |= set(range(max(lo, end) if doc == k else lo, hi))
         want[k] = ("".join(x for i, x in enumerate(own) if i not in cut), len(cut))
     docs = spark.createDataFrame([(k, "".join(own)) for k, own in enumerate(texts)], "doc_id long, text string")
     found = repeated_lines.remove_repeated_lines(docs).collect()

@@ -12,34 +12,43 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 #: Labelled texts that a language is learned from, characters taken from each, and from all.
 TEXTS, CHARS_EACH, CHARS = 60, 2_000, 40_000
-#: Letters told apart; rarer ones share a symbol, and everything that is no letter is a space.
-LETTERS = 62
 #: Symbols parsed at a time; the next ones begin with a new phrase.
 STRETCH = 512
 
 UNKNOWN = "und"
 
 
-class Parser(NamedTuple):
-    """Symbol of each code point, and per language the automaton's steps and the cost of a phrase.
+class Automaton(NamedTuple):
+    """The strings of a text: from state 0 on, exactly they lead on.
 
-    A step is the next state, or ~state where a new phrase begins.
+    The step of a state by a symbol stands in slot base[state] + symbol, if that slot is the state's
+    own; the steps of many states share one list this way. first holds the steps of state 0.
     """
 
+    base: np.ndarray
+    owner: np.ndarray
+    target: np.ndarray
+    first: np.ndarray
+
+
+class Parser(NamedTuple):
+    """Symbol of each code point (0 for all but letters), and per language the automaton and the cost of a phrase."""
+
     symbols: np.ndarray
     languages: list[str]
-    steps: list[np.ndarray]
+    automata: list[Automaton]
     bits: np.ndarray
 
 
-def suffix_automaton(text: list[int], width: int) -> np.ndarray:
-    """Steps from each state by each symbol; from state 0 on, exactly the strings within text lead on."""
+def suffix_automaton(text: list[int], width: int) -> Automaton:
+    """The automaton of a text of symbols below width."""
     steps: list[dict[int, int]] = [{}]
     longest, link, last = [0], [-1], 0
     for symbol in text:
@@ -65,11 +74,31 @@ def suffix_automaton(text: list[int], width: int) -> np.ndarray:
                 target = copy
             link[new] = target
         last = new
-    table = np.array([steps[0].get(s, 0) for s in range(width)], np.int32)
-    table = np.tile(~table, (len(steps), 1))
-    for state, own in enumerate(steps):
-        table[state, list(own)] = list(own.values())
-    return table.ravel()
+    return _packed(steps, width)
+
+
+def _packed(steps: list[dict[int, int]], width: int) -> Automaton:
+    """Lay the steps of all states into one list, states with many steps first."""
+    size = width + 2 * sum(map(len, steps)) + width * 2
+    base, owner, target = np.zeros(len(steps), np.int32), np.full(size, -1, np.int32), np.zeros(size, np.int32)
+    low = width
+    for state in sorted(range(len(steps)), key=lambda s: (-len(steps[s]), s)):
+        own = np.fromiter(steps[state], np.int64, len(steps[state]))
+        at, tried = low, 32
+        while len(own):
+            free = at + np.flatnonzero(owner[at : at + tried] < 0)
+            fits = free[(owner[(free - own[0])[:, None] + own] < 0).all(1)] if len(own) > 1 else free
+            if len(fits):
+                base[state] = fits[0] - own[0]
+                owner[base[state] + own], target[base[state] + own] = state, list(steps[state].values())
+                break
+            at, tried = at + tried, 2 * tried
+        while owner[low] >= 0:
+            low += 1
+    end = int(np.flatnonzero(owner >= 0).max(initial=0)) + width + 1
+    first = np.zeros(width, np.int32)
+    first[list(steps[0])] = list(steps[0].values())
+    return Automaton(base, owner[:end], target[:end], first)
 
 
 def _codes(text: str) -> np.ndarray:
@@ -92,20 +121,20 @@ def learn_languages(labelled: DataFrame) -> Parser:
     chosen = known.select("lang", "hash").distinct().withColumn("n", F.row_number().over(order)).filter(F.col("n") <= TEXTS)
     sample = known.join(F.broadcast(chosen), ["lang", "hash"]).select("lang", "n", "text").distinct().toPandas().sort_values(["lang", "n", "text"])
     texts = {lang: "\n".join(own)[:CHARS].lower() for lang, own in sample.groupby("lang")["text"]}
-    letters, counts = np.unique(_codes("".join(texts.values())), return_counts=True)
-    common = [chr(c) for c in letters[np.argsort(-counts, kind="stable")] if chr(c).isalpha()][:LETTERS]
-    symbols = np.fromiter(((LETTERS + 1) * chr(c).isalpha() for c in range(0x110000)), np.uint8, 0x110000)
-    for k, letter in enumerate(common):
+    letters = sorted({c for text in texts.values() for c in text if c.isalpha()})
+    # A letter that no sample has gets a symbol that leads nowhere.
+    symbols = np.fromiter(((len(letters) + 1) * chr(c).isalpha() for c in range(0x110000)), np.int32, 0x110000)
+    for k, letter in enumerate(letters):
         for form in {letter, letter.upper()}:
             if len(form) == 1:
                 symbols[ord(form)] = k + 1
-    steps, sizes = [], []
+    automata, sizes = [], []
     for text in texts.values():
         own = symbols[_codes(text)]
         own = own[_squeezed(own)]
-        steps.append(suffix_automaton(own.tolist(), LETTERS + 2))
+        automata.append(suffix_automaton(own.tolist(), len(letters) + 2))
         sizes.append(len(own))
-    return Parser(symbols, list(texts), steps, np.log2(np.array(sizes, float) + 2))
+    return Parser(symbols, list(texts), automata, np.log2(np.array(sizes, float) + 2))
 
 
 def count_phrases(texts: list[str | None], parser: Parser) -> tuple[np.ndarray, np.ndarray]:
@@ -119,19 +148,19 @@ def count_phrases(texts: list[str | None], parser: Parser) -> tuple[np.ndarray,
         owner += [i] * -(-len(own) // STRETCH)
     sizes = np.array([len(s) for s in stretches], np.int64)
     order = np.argsort(-sizes, kind="stable")
-    grid = np.zeros((STRETCH, len(order)), np.uint8)
+    grid = np.zeros((STRETCH, len(order)), np.int32)
     for column, k in enumerate(order):
         grid[: sizes[k], column] = stretches[k]
     running = np.searchsorted(-sizes[order], -np.arange(STRETCH), "left")
     counts = np.zeros((len(texts), len(parser.languages)))
     owner = np.array(owner, np.int64)[order]
-    for language, steps in enumerate(parser.steps):
+    for language, (base, own_state, target, first) in enumerate(parser.automata):
         state, phrases = np.zeros(len(order), np.int32), np.ones(len(order), np.int32)
         for symbols, n in zip(grid, running):
-            to = steps[state[:n] * np.int32(LETTERS + 2) + symbols[:n]]
-            new = to >> 31
-            phrases[:n] -= new
-            state[:n] = to ^ new
+            slot = base[state[:n]] + symbols[:n]
+            new = own_state[slot] != state[:n]
+            phrases[:n] += new
+            state[:n] = np.where(new, first[symbols[:n]], target[slot])
         counts[:, language] = np.bincount(owner, phrases, len(texts))
     return counts, letters
 
@@ -142,7 +171,7 @@ def identify_languages(docs: DataFrame, parser: Parser, carry: list[str]) -> Dat
     score is the share of the language among all, were each phrase less twice as likely. Null texts
     and those without a letter are "und" with score 0, as is everything if no language was learned.
     """
-    rows = docs.select(F.col("text").cast("string"), F.struct(*carry).alias("carried"))
+    rows = docs.select(F.struct(*carry).alias("carried"), *([] if "text" in carry else ["text"]))
     schema = T.StructType([rows.schema["carried"], T.StructField("lang_pred", T.StringType()), T.StructField("score", T.DoubleType())])
     sent = docs.sparkSession.sparkContext.broadcast(parser)
 
@@ -150,8 +179,9 @@ def identify_languages(docs: DataFrame, parser: Parser, carry: list[str]) -> Dat
         parser = sent.value
         for batch in (b.slice(at, 1024) for b in batches for at in range(0, len(b), 1024)):
             names, scores = [UNKNOWN] * len(batch), np.zeros(len(batch))
+            texts = pc.struct_field(batch.column("carried"), "text") if "text" in carry else batch.column("text")
             if parser.languages:
-                counts, letters = count_phrases(batch.column("text").to_pylist(), parser)
+                counts, letters = count_phrases(texts.to_pylist(), parser)
                 cost = counts * (parser.bits / parser.bits.mean())
                 best = cost.argmin(1)
                 names = [parser.languages[k] if known else UNKNOWN for k, known in zip(best, letters)]

@@ -206,6 +206,33 @@ def test_languages_of_held_out_texts(spark, nothing):
     assert {r.lang_pred for r in languages.identify_languages(held, languages.learn_languages(nothing), ["lang"]).collect()} == {"und"}
 
 
+def test_an_automaton_knows_exactly_the_strings_of_its_text():
+    rng = random.Random(9)
+    for width in (3, 300):
+        text = [rng.randrange(1, width) for _ in range(60)]
+        base, owner, target, first = languages.suffix_automaton(text, width)
+        inside = {tuple(text[a:b]) for a in range(60) for b in range(a, min(61, a + 6))}
+        for _ in range(3000):
+            at = rng.randrange(55)
+            string, state, known = [*text[at : at + rng.randint(0, 4)], rng.randrange(width)], 0, True
+            for symbol in string:
+                known = known and owner[base[state] + symbol] == state
+                state = target[base[state] + symbol] if known else 0
+            assert known == (tuple(string) in inside)
+
+
+def test_scripts_are_never_confused(spark):
+    rng = random.Random(3)
+    # Made-up languages: many of them, each with 90 letters that no other has, and one of 2,000 letters.
+    alphabets = {f"l{k}": [chr(0x4E00 + 90 * k + i) for i in range(90)] for k in range(30)} | {"wide": [chr(0xAC00 + i) for i in range(2_000)]}
+    make = lambda lang, n: " ".join("".join(rng.choices(alphabets[lang], k=3)) for _ in range(n))
+    parser = languages.learn_languages(spark.createDataFrame([(make(lang, 300), lang) for lang in alphabets for _ in range(5)], "text string, lang string"))
+    texts, wanted = zip(*((make(lang, n), lang) for lang in alphabets for n in (4, 60)))
+    counts, _ = languages.count_phrases(list(texts), parser)
+    assert [parser.languages[k] for k in (counts * parser.bits).argmin(1)] == list(wanted)
+    assert all(sum(part.nbytes for part in automaton) < 4 << 20 for automaton in parser.automata)
+
+
 def test_copies_do_not_crowd_out_a_language(spark):
     rng = random.Random(4)
     parts = {"aa": ["tion", "the", "ing", "er"], "bb": ["eau", "oux", "le", "que"]}
@@ -214,7 +241,7 @@ def test_copies_do_not_crowd_out_a_language(spark):
     once = languages.learn_languages(spark.createDataFrame(texts, "text string, lang string"))
     for text, lang in texts[:3]:
         copied = languages.learn_languages(spark.createDataFrame([*texts, *[(text, lang)] * 100], "text string, lang string"))
-        assert copied.bits.tolist() == once.bits.tolist() and all((a == b).all() for a, b in zip(copied.steps, once.steps))
+        assert copied.bits.tolist() == once.bits.tolist() and all((a == b).all() for x, y in zip(copied.automata, once.automata) for a, b in zip(x, y))
 
 
 def test_neighbours_are_counted_in_all_whole_texts(spark):
@@ -279,6 +306,16 @@ def test_texts_in_any_script_outlive_a_quoted_passage(spark):
     assert sorted(left) == [0, 1, 2, 3] and all(left[k].count(own[k]) == 2 and "five" not in left[k] for k in left)
 
 
+def test_near_copies_go_by_text_not_by_id(spark):
+    rng = random.Random(12)
+    text = lambda: " ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60))
+    copied, clean, other = text(), text(), text()
+    rows = [(1, copied), (2, copied + " end"), (2, clean), (2, clean), (3, other), (4, None), (5, ""), (None, other + " end")]
+    docs = spark.createDataFrame([(k, t, "en", "s", 0, "clash") for k, t in rows], DOCS)
+    left = sorted(((r.doc_id, r.text) for r in corpus_pipeline.without_near_copies(spark, docs, "").collect()), key=str)
+    assert left == sorted([(1, copied), (2, clean), (None, other + " end"), (4, None), (5, "")], key=str)
+
+
 @pytest.mark.parametrize("links", [
     [],
     [(4, 4), (None, 3)],

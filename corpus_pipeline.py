@@ -48,16 +48,22 @@ def without_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest doc_id of each group that shares four fifths of its five-word runs."""
-    groups = similar_texts(docs, size=5, percent=80)
-    later = groups.filter("doc_id != component_id").select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    """Keep the document with the smallest doc_id of each group that shares four fifths of its five-word runs.
+
+    Texts are told apart by their content too, so different ones under one doc_id are judged each on its own.
+    """
+    rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
+    groups = similar_texts(rows.select(F.col("key").alias("doc_id"), "row.text"), size=5, percent=80).distinct()
+    named = rows.select("key", "row.doc_id").join(groups.withColumnRenamed("doc_id", "key"), "key")
+    firsts = named.groupBy("component_id").agg(F.min(F.struct("doc_id", "key")).alias("first"))
+    later = named.join(firsts, "component_id").filter("key != first.key").select("key").distinct()
+    return rows.join(later, "key", "left_anti").dropDuplicates(["key"]).select("row.*")
 
 
 def without_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out ten-word passages of the benchmark; documents that consist of them go."""
     items, changed = spark.read.parquet(f"{sf_dir}/benchmark.parquet"), F.size("spans") > 0
-    found = remove_passages(find_passages(docs, items, size=10, carry=docs.columns))
+    found = remove_passages(find_passages(docs, items, size=10, carry=[c for c in docs.columns if c != "text"]))
     return found.filter(~changed | F.col("text").rlike(WORD_CHARACTER)).select(*_with_text(docs.columns, "carried", F.col("text"), changed))
 
 

@@ -20,6 +20,8 @@ from .stored import stored
 LINE_END = r"(?:(?<=\n)|(?<=[.!?] ))(?!\z)"
 #: Lines of a chunk. Passages of fewer lines stay, as do those without a chunk of LEAST_CHARS characters.
 CHUNK, LEAST_CHARS = 3, 80
+#: Slots of the key space that tell which texts need a closer look.
+SLOTS = 1 << 20
 
 
 def _let(value: Column, then: Callable[[Column], Column]) -> Column:
@@ -73,7 +75,6 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
     lines = F.transform(_lines(F.col("row.text")), lambda x: F.struct(F.xxhash64(x).alias("hash"), F.length(x).alias("size")))
     hashed = stored(rows.select("key", F.col("row.doc_id").alias("doc_id"), lines.alias("lines")).filter(F.size("lines") >= CHUNK), "line-hashes")
-    # Read from its own files, this table has a known size: Spark sends a small one to the texts, not the texts to it.
     passages = stored(_repeated(hashed), "passages")
     return _without(rows, passages.filter(F.size("removed") > 0).select("key", "removed"), _unequal(rows, passages.select("key", "shared")))
 
@@ -100,10 +101,19 @@ def _repeated(hashed: DataFrame) -> DataFrame:
     return found.select("key", _merged(F.col("shared")).alias("shared"), _merged(F.col("removed")).alias("removed"))
 
 
+def _touched(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
+    """The rows in a slot of the key space that keys use (left_semi) or those in no such slot (left_anti).
+
+    The list of slots has a bounded size, so it goes to the texts and most of them need no shuffle.
+    """
+    slot = F.pmod("key", F.lit(SLOTS))
+    return rows.withColumn("slot", slot).join(F.broadcast(keys.select(slot.alias("slot")).distinct()), "slot", how).drop("slot")
+
+
 def _unequal(rows: DataFrame, passages: DataFrame) -> list[int]:
     """Hashes that lines of repeated passages share although their bytes differ: hardly ever any."""
     own = lambda lines: F.flatten(F.transform("shared", lambda s: F.slice(lines, s["lo"] + 1, s["hi"] - s["lo"])))
-    lines = rows.select("key", "row.text").join(passages, "key").select(F.explode(_let(_lines(F.col("text")), own)).alias("line"))
+    lines = _touched(rows, passages, "left_semi").select("key", "row.text").join(passages, "key").select(F.explode(_let(_lines(F.col("text")), own)).alias("line"))
     by_hash = lines.groupBy(F.xxhash64("line").alias("hash")).agg(F.min("line").alias("least"), F.max("line").alias("most"))
     return [r.hash for r in by_hash.filter("least != most").select("hash").collect()]
 
@@ -116,9 +126,12 @@ def _without(rows: DataFrame, removed: DataFrame, unequal: list[int]) -> DataFra
         sound = F.filter("removed", lambda s: ~doubtful(s)) if unequal else F.col("removed")
         return _let(sound, lambda sound: F.struct(sound.alias("removed"), _left(lines, sound).alias("text")))
 
-    cut = rows.join(removed, "key", "left").select("row", F.when(F.col("removed").isNotNull(), _let(_lines(F.col("row.text")), clean)).alias("clean"))
-    return cut.select(F.when(F.size("clean.removed") > 0, F.col("row").withField("text", F.col("clean.text"))).otherwise(F.col("row")).alias("row"),
-                      F.coalesce("clean.removed", F.array().cast("array<struct<lo:int,hi:int>>")).alias("removed"))
+    nothing = F.array().cast("array<struct<lo:int,hi:int>>").alias("removed")
+    cut = (_touched(rows, removed, "left_semi").join(removed, "key", "left")
+           .select("row", F.when(F.col("removed").isNotNull(), _let(_lines(F.col("row.text")), clean)).alias("clean")))
+    cut = cut.select(F.when(F.size("clean.removed") > 0, F.col("row").withField("text", F.col("clean.text"))).otherwise(F.col("row")).alias("row"),
+                     F.coalesce("clean.removed", nothing).alias("removed"))
+    return cut.union(_touched(rows, removed, "left_anti").select("row", nothing))
 
 
 def documents_without_repeats(spark: SparkSession, location: str) -> DataFrame:

@@ -12,8 +12,9 @@ from itertools import chain
 import pyarrow as pa
 from tokenizers import Tokenizer
 
-#: Words kept per worker; beyond it the memory starts anew.
-KEPT_WORDS = 1_000_000
+#: Words that a worker remembers, with about 400 bytes for each; most frequent words are among the first.
+#: Longer pieces, like whole texts, are never remembered.
+KEPT_WORDS, KEPT_LENGTH = 1_000_000, 50
 #: Texts whose new words are encoded together.
 TEXTS_AT_ONCE = 256
 
@@ -32,7 +33,8 @@ class Encoder:
     dropped or joined to the word behind it. Texts with adjacent white space are encoded whole.
     """
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, kept_words: int = KEPT_WORDS):
+        self._kept_words = kept_words
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")  # the tasks already use all cores
         self._tokenizer = Tokenizer.from_str(definition)
         self._known: dict[str, bytes] = {}
@@ -54,18 +56,21 @@ class Encoder:
     def encode(self, texts: list[str | None]) -> Iterator[bytes]:
         for at in range(0, len(texts), TEXTS_AT_ONCE):
             split = [self._split(text or "") for text in texts[at : at + TEXTS_AT_ONCE]]
-            if len(self._known) > KEPT_WORDS:
-                self._known.clear()
-            self._learn(list(set(chain.from_iterable(split)).difference(self._known)))
+            new = list(set(chain.from_iterable(split)).difference(self._known))
+            self._learn(new)
             known = self._known.__getitem__
             for units in split:
                 yield b"".join(map(known, units))
+            full = len(self._known) > self._kept_words
+            for unit in new:
+                if full or len(unit) > KEPT_LENGTH:
+                    del self._known[unit]
 
 
 @lru_cache(maxsize=2)
-def encoder(definition: str) -> Encoder:
+def encoder(definition: str, kept_words: int) -> Encoder:
     """The worker's encoder for a tokenizer definition, kept between tasks."""
-    return Encoder(definition)
+    return Encoder(definition, kept_words)
 
 
 def definition(name: str, folder: str | None = None) -> str:
@@ -74,10 +79,10 @@ def definition(name: str, folder: str | None = None) -> str:
         return file.read()
 
 
-def encoded(batch: pa.RecordBatch, tokenizer: str, end: int) -> Iterator[bytes]:
+def encoded(batch: pa.RecordBatch, tokenizer: str, end: int, kept_words: int = KEPT_WORDS) -> Iterator[bytes]:
     """The ids of each text of a batch, followed by the end id; null texts are empty."""
     tail = array("I", [end]).tobytes()
     texts = batch.column("text")
     for at in range(0, len(texts), TEXTS_AT_ONCE):
-        for ids in encoder(tokenizer).encode(texts.slice(at, TEXTS_AT_ONCE).to_pylist()):
+        for ids in encoder(tokenizer, kept_words).encode(texts.slice(at, TEXTS_AT_ONCE).to_pylist()):
             yield ids + tail

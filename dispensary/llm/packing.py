@@ -16,7 +16,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .encoding import definition, encoded
+from .encoding import KEPT_WORDS, definition, encoded
 from .stored import stored
 
 PIECES = "doc_id long, piece int, start long, length int, tokens binary, part int, nth long"
@@ -25,7 +25,7 @@ SLOTS = "length int, first long, pieces long, sequence long, place int"
 _ROWS = 256
 
 
-def cut_pieces(docs: DataFrame, tokenizer: str, end: int, capacity: int) -> DataFrame:
+def cut_pieces(docs: DataFrame, tokenizer: str, end: int, capacity: int, kept_words: int = KEPT_WORDS) -> DataFrame:
     """Encode docs (doc_id, text) and cut those longer than capacity; the first piece takes the remainder.
 
     tokens holds a piece's ids as little-endian unsigned 32-bit integers. part and nth number the
@@ -38,7 +38,7 @@ def cut_pieces(docs: DataFrame, tokenizer: str, end: int, capacity: int) -> Data
             for at in range(0, len(batch), _ROWS):
                 rows = batch.slice(at, _ROWS)
                 out = []
-                for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encoded(rows, tokenizer, end)):
+                for doc_id, ids in zip(rows.column("doc_id").to_pylist(), encoded(rows, tokenizer, end, kept_words)):
                     n = len(ids) // 4
                     cuts = [0, *range(n % capacity or capacity, n + 1, capacity)]
                     for piece, (lo, hi) in enumerate(zip(cuts[:-1], cuts[1:])):
@@ -115,13 +115,14 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
             .drop("part", "nth", "base", "slot_length", "first", "pieces", "sequence", "place"))
 
 
-def pack_texts(docs: DataFrame, tokenizer: str, end: int, capacity: int = 1024) -> DataFrame:
+def pack_texts(docs: DataFrame, tokenizer: str, end: int, capacity: int = 1024, kept_words: int = KEPT_WORDS) -> DataFrame:
     """Pack docs (doc_id, text) into sequences: doc_id, piece, start, length, tokens, sequence_id, offset.
 
     A document's ids are followed by end. Null texts are empty and take one token; a null doc_id
-    and rows that repeat one are packed like others. Other columns are ignored.
+    and rows that repeat one are packed like others. Other columns are ignored. Each worker remembers
+    the ids of kept_words words: fewer take less memory and more time.
     """
-    return place_pieces(stored(cut_pieces(docs, tokenizer, end, capacity), "pieces"), capacity)
+    return place_pieces(stored(cut_pieces(docs, tokenizer, end, capacity, kept_words), "pieces"), capacity)
 
 
 def packed_documents(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:

@@ -69,7 +69,7 @@ def without_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of the documents, packed into sequences of 1024."""
-    return pack_texts(docs, definition("byte_bpe_50k.json"), end=2, capacity=1024)
+    return pack_texts(docs, definition("byte_bpe_50k.json"), end=2, capacity=1024, kept_words=200_000)
 
 
 STAGES = [

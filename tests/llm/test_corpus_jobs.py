@@ -89,7 +89,7 @@ def test_words_encode_like_whole_texts(rows, name):
     texts = [t for _, t in rows] + ["A\tb c", " a", "a ", "it's 'S x''s", "ÀB.c,d", "a  b", "<|ENDOFTEXT|> A"]
     for kept in (0, encoding.KEPT_WORDS):
         encoder = encoding.Encoder(definition, kept)
-        for text, ids in zip(texts * 2, encoder.encode(texts * 2)):
+        for text, ids in zip(texts * 2, list(encoder.encode(texts * 2))):
             assert np.frombuffer(ids, "<u4").tolist() == plain.encode(text or "", add_special_tokens=False).ids
         assert all(len(word) <= encoding.KEPT_LENGTH for word in encoder._known) and bool(encoder._known) == (kept > 0)
 

@@ -34,8 +34,14 @@ def _with_text(columns: list[str], row: str, text: Column, changed: Column) -> l
     return [new.get(c, F.col(f"{row}.`{c}`")).alias(c) for c in columns]
 
 
+def _in_small_batches(spark: SparkSession) -> None:
+    """Send whole texts to Python by hundreds, not by ten thousands: they are long, and workers keep the memory."""
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "500")
+
+
 def known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents with a text in one of the languages that the labelled ones teach."""
+    _in_small_batches(spark)
     parser = learn_languages(docs)
     return identify_languages(docs, parser, carry=docs.columns).filter(F.col("lang_pred") != UNKNOWN).select("carried.*")
 
@@ -52,6 +58,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
     Texts are told apart by their content too, so different ones under one doc_id are judged each on its own.
     """
+    _in_small_batches(spark)
     rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
     groups = similar_texts(rows.select(F.col("key").alias("doc_id"), "row.text"), size=5, percent=80).distinct()
     named = rows.select("key", "row.doc_id").join(groups.withColumnRenamed("doc_id", "key"), "key")
@@ -62,6 +69,7 @@ def without_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 def without_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Cut out ten-word passages of the benchmark; documents that consist of them go."""
+    _in_small_batches(spark)
     items, changed = spark.read.parquet(f"{sf_dir}/benchmark.parquet"), F.size("spans") > 0
     found = remove_passages(find_passages(docs, items, size=10, carry=[c for c in docs.columns if c != "text"]))
     return found.filter(~changed | F.col("text").rlike(WORD_CHARACTER)).select(*_with_text(docs.columns, "carried", F.col("text"), changed))
@@ -69,6 +77,7 @@ def without_test_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 def packed_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Token ids of the documents, packed into sequences of 1024."""
+    _in_small_batches(spark)
     return pack_texts(docs, definition("byte_bpe_50k.json"), end=2, capacity=1024, kept_words=200_000)
 
 

@@ -17,6 +17,22 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from ..functions import leading_number
+
+EDITS = ("add", "set", "remove", "clear")
+
+
+def browser_edits(events: DataFrame) -> DataFrame:
+    """Logged cart events as edits: user_id, seq, ts, op, slug, qty, price.
+
+    Only edits by signed-in users count, and those that name no product change nothing. Slugs are lower-cased, since an event may write one
+    differently from the line that it means. Copies of an event are kept.
+    """
+    return events.filter(F.col("kind").isin(*EDITS) & F.col("user_id").isNotNull()
+                         & (F.col("slug").isNotNull() | (F.col("kind") == "clear"))).select(
+        "user_id", F.col("event_id").alias("seq"), F.col("occurred_at").cast("timestamp").alias("ts"), F.col("kind").alias("op"),
+        F.lower("slug").alias("slug"), "qty", F.round(leading_number(F.replace("price", F.lit(","), F.lit("."))), 2).try_cast("decimal(10,2)").alias("price"))
+
 
 def cart_replay(events: DataFrame) -> DataFrame:
     """Final cart lines: user_id, position, slug, quantity, price."""

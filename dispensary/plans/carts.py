@@ -5,11 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from ..operators import accounts as acc
+from ..operators import cart_events
 from ..operators import carts as ops
 from ..operators import reports
 from ..sources.action_log import parsed_requests
 from ..sources.publish import publish
-from ..sources.tables import load_tables
+from ..sources.schemas import SCHEMAS
+from ..sources.tables import load_tables, table_path
 
 
 def _context(spark: SparkSession, location: str):
@@ -51,3 +53,9 @@ def cart_sync_batch(spark: SparkSession, location: str, out_dir: str | None = No
     written = publish(spark, "cart_sync_batch", {"user_cart": new_cart, "outcomes": outcomes}, out_dir)
     parsed.unpersist()
     return written["outcomes"]
+
+
+def cart_replay(spark: SparkSession, location: str) -> DataFrame:
+    """Every signed-in user's browser cart after all logged edits, in order of the events."""
+    events = spark.read.schema(SCHEMAS["cart_events"]).parquet(table_path(location, "cart_events"))
+    return cart_events.cart_replay(cart_events.browser_edits(events.dropDuplicates(["event_id"])))

@@ -11,8 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import new_run_id, shared_dir
 from ..sources.tables import load_tables
-from ..streaming import jobs
-from ..streaming import ingest
+from ..streaming import cart_state, ingest, jobs
 
 
 def _root(spark: SparkSession, job: str, root: str | None) -> str:
@@ -69,3 +68,12 @@ def action_log_ingest(spark: SparkSession, location: str, root: str | None = Non
     root = _root(spark, "action_log_ingest", root)
     ingest.run_ingest(spark, source or log_source(location), root, max_files_per_trigger)
     return ingest.ingest_report(spark, root)
+
+
+def stream_cart_state(spark: SparkSession, location: str, root: str | None = None,
+                      source: str | None = None, max_files_per_trigger: int | None = None, lateness: str = "4 days") -> DataFrame:
+    """Browser carts kept current as edit events stream in."""
+    root = _root(spark, "stream_cart_state", root)
+    source = source or f"{location.rstrip('/')}/cart_events*.parquet"
+    cart_state.stream_cart_state(spark, source, root, lateness, max_files_per_trigger)
+    return cart_state.current_carts(spark, root)

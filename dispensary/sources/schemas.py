@@ -71,6 +71,10 @@ SCHEMAS: dict[str, T.StructType] = {
         ("id", L), ("session_id", L), ("product_id", L), ("quantity", I), ("price", MONEY),
         ("added_at", TS), ("updated_at", TS),
     ),
+    "cart_events": _schema(
+        ("event_id", L), ("occurred_at", TS), ("received_at", TS), ("user_id", L), ("kind", S),
+        ("slug", S), ("price", S), ("qty", I),
+    ),
 }
 
 # Values a column takes when a file lacks it entirely (the DDL defaults);

@@ -1,10 +1,12 @@
 """Browser carts kept current as edit events stream in, with Spark-managed keyed state.
 
-``groupBy(user_id).applyInPandasWithState`` holds each user's cart lines;
-each micro-batch applies the user's new events in (seq) order and appends
-the resulting cart as a new version.  Events older than the watermark are
-dropped by Spark; empty carts release their state.  The sink is a file sink,
-whose commit log makes output exactly-once across restarts.
+Events can arrive hours or days after others of the same user.  The state of a
+user therefore holds the cart as of the watermark and the edits since then; each
+micro-batch puts new edits in their place among these and appends the resulting
+cart as a new version.  Once the watermark has passed an edit, nothing older can
+arrive (Spark drops it), so the edit is folded into the cart.  A timer does that
+for users without new events, and releases the state of empty carts.  The sink is a
+file sink, whose commit log makes output exactly-once across restarts.
 """
 
 from __future__ import annotations
@@ -15,73 +17,73 @@ from collections.abc import Iterator
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-EVENT_SCHEMA = T.StructType([
-    T.StructField("user_id", T.LongType()), T.StructField("seq", T.LongType()),
-    T.StructField("ts", T.TimestampType()), T.StructField("op", T.StringType()),
-    T.StructField("slug", T.StringType()), T.StructField("qty", T.IntegerType()),
-    T.StructField("price", T.DecimalType(10, 2)),
-])
+from ..operators.cart_events import browser_edits
+from ..sources.schemas import SCHEMAS
+
 OUT_SCHEMA = ("user_id long, version long, position int, slug string, quantity int, price string")
-STATE_SCHEMA = "lines string, version long"
-
-
-def apply_events(lines: list, events: pd.DataFrame) -> list:
-    """The browser's cart rules, applied to ``[slug, qty, price]`` lines in event order."""
-    for ev in events.sort_values("seq").itertuples(index=False):
-        idx = next((i for i, line in enumerate(lines) if line[0] == ev.slug), None)
-        if ev.op == "add":
-            if idx is None:
-                lines.append([ev.slug, 1, None if pd.isna(ev.price) else str(ev.price)])
-            else:
-                lines[idx][1] += 1
-        elif ev.op == "set":
-            if idx is not None:
-                if pd.isna(ev.qty) or int(ev.qty) < 1:
-                    lines.pop(idx)
-                else:
-                    lines[idx][1] = int(ev.qty)
-        elif ev.op == "remove":
-            if idx is not None:
-                lines.pop(idx)
-        elif ev.op == "clear":
-            lines.clear()
-    return lines
+STATE_SCHEMA = "lines string, edits string, version long"
+COLUMNS = ["ts", "seq", "op", "slug", "qty", "price"]
+
+
+def apply_edits(lines: list, edits: list) -> list:
+    """The browser's cart rules, applied to ``[slug, qty, price]`` lines by edits in the order of COLUMNS."""
+    cart = {slug: [qty, price] for slug, qty, price in lines}
+    for _, _, op, slug, qty, price in edits:
+        if op == "clear":
+            cart.clear()
+        elif op == "add":
+            cart.setdefault(slug, [0, price])[0] += 1
+        elif slug in cart and op == "set" and (qty or 0) >= 1:
+            cart[slug][0] = qty
+        elif op in ("set", "remove"):
+            cart.pop(slug, None)
+    return [[slug, *line] for slug, line in cart.items()]
 
 
 def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    (user_id,) = key
-    lines, version = ([], 0)
-    if state.exists:
-        stored, version = state.get
-        lines = json.loads(stored)
-    events = pd.concat(list(batches), ignore_index=True)
-    lines = apply_events(lines, events)
-    version = max(version, int(events["seq"].max()))
-    if lines:
-        state.update((json.dumps(lines), version))
-        rows = [(user_id, version, i + 1, s, q, p) for i, (s, q, p) in enumerate(lines)]
+    lines, edits, version = (json.loads(x) if isinstance(x, str) else x for x in (state.get if state.exists else ("[]", "[]", 0)))
+    by_seq, arrived = {edit[1]: edit for edit in edits}, False
+    for batch in batches:
+        arrived |= len(batch) > 0
+        values = (batch["ts"].astype("datetime64[us]").astype("int64"), batch["seq"], batch["op"], batch["slug"], batch["qty"], batch["price"])
+        for ts, seq, op, slug, qty, price in zip(*(v.tolist() for v in values)):
+            by_seq[seq] = [ts, seq, op, slug, None if pd.isna(qty) else int(qty), None if pd.isna(price) else str(price)]
+    edits = sorted(by_seq.values(), key=lambda e: e[:2])
+    if arrived:
+        # Also rises when the state was released in between.
+        version = max(version + 1, state.getCurrentProcessingTimeMs())
+        rows = [(*key, version, i + 1, *line) for i, line in enumerate(apply_edits(lines, edits))] or [(*key, version, 0, None, None, None)]
+        yield pd.DataFrame(rows, columns=["user_id", "version", "position", "slug", "quantity", "price"])
+    passed = state.getCurrentWatermarkMs() * 1000
+    lines, edits = apply_edits(lines, [e for e in edits if e[0] <= passed]), [e for e in edits if e[0] > passed]
+    if lines or edits:
+        state.update((json.dumps(lines), json.dumps(edits), version))
+        if edits:
+            state.setTimeoutTimestamp(edits[0][0] // 1000 + 1)
     else:
         state.remove()
-        rows = [(user_id, version, 0, None, None, None)]
-    yield pd.DataFrame(rows, columns=["user_id", "version", "position", "slug", "quantity", "price"])
 
 
-def stream_cart_state(spark: SparkSession, source: str, root: str, lateness: str = "1 hour",
+def stream_cart_state(spark: SparkSession, source: str, root: str, lateness: str = "4 days",
                       max_files_per_trigger: int | None = None) -> None:
+    """Follow the cart event files under source; edits up to lateness behind the newest are put in order.
+
+    Edits that come later still are dropped. root holds the carts and the stream's checkpoint, and a
+    call with the same root goes on where the last one ended.
+    """
     # Ship the state function with its helpers, so workers need not import this package.
     import sys
 
     from pyspark import cloudpickle
     cloudpickle.register_pickle_by_value(sys.modules[__name__])
-    reader = spark.readStream.schema(EVENT_SCHEMA)
+    reader = spark.readStream.schema(SCHEMAS["cart_events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    events = reader.parquet(source).withWatermark("ts", lateness)
+    events = browser_edits(reader.parquet(source)).withWatermark("ts", lateness)
     out = events.groupBy("user_id").applyInPandasWithState(
-        _update, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+        _update, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     q = (out.writeStream.format("parquet").option("path", f"{root}/carts")
          .option("checkpointLocation", f"{root}/checkpoint").outputMode("append")
          .trigger(availableNow=True).start())

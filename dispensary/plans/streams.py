@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from ..session import new_run_id, shared_dir
 from ..sources.tables import load_tables
-from ..streaming import cart_state, ingest, jobs
+from ..streaming import booking_state, cart_state, ingest, jobs
 
 
 def _root(spark: SparkSession, job: str, root: str | None) -> str:
@@ -50,16 +50,16 @@ def stream_status_log(spark: SparkSession, location: str, root: str | None = Non
                       source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Append-only booking status log built as the change feed streams in."""
     root = _root(spark, "stream_status_log", root)
-    jobs.stream_status_log(spark, source or feed_source(location), root, max_files_per_trigger)
-    return jobs.status_log_result(spark, root)
+    booking_state.stream_status_log(spark, source or feed_source(location), root, max_files_per_trigger)
+    return booking_state.status_log_result(spark, root)
 
 
 def stream_booking_expiry(spark: SparkSession, location: str, root: str | None = None,
                           source: str | None = None, max_files_per_trigger: int | None = None) -> DataFrame:
     """Expiries at 15-minute ticks, as the change feed streams in."""
     root = _root(spark, "stream_booking_expiry", root)
-    jobs.stream_booking_expiry(spark, source or feed_source(location), root, max_files_per_trigger)
-    return jobs.booking_expiry_result(spark, root)
+    booking_state.stream_booking_expiry(spark, source or feed_source(location), root, max_files_per_trigger)
+    return booking_state.booking_expiry_result(spark, root)
 
 
 def action_log_ingest(spark: SparkSession, location: str, root: str | None = None,

@@ -1,34 +1,30 @@
-"""The streaming jobs: access monitor, server-cart sync, booking status log and expiry.
+"""Streams over the request log: access monitor and server-cart sync.
 
 Each job runs ``readStream`` over the arriving files with ``foreachBatch``;
 see ``dispensary.streaming`` for the admission rule and
 ``dispensary.streaming.state`` for how state and outputs are kept.  The
 ``*_result`` functions read what the stream has published so far, plus what
-is still held open (hours not yet closed, versions not yet final), so a
-caller sees the stream's complete answer for the rows read.
+is still held open (hours not yet closed), so a caller sees the stream's
+complete answer for the rows read.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ..functions.text import ntz_literal
 from ..operators import accounts as acc
 from ..operators import carts
-from ..operators.bookings import EXPIRING, SYSTEM, version_order
 from ..sources.action_log import parse_rows
 from ..sources.schemas import SCHEMAS
 from .admission import admit, next_seen, with_file_order
 from .state import StreamState
 
 LATENESS = dt.timedelta(hours=1)
-TICK_SECONDS = 900
-EPOCH = dt.datetime(1970, 1, 1)
-FINISHED_BOOKING = ("completed", "cancelled")
 
 
 def run_stream(spark: SparkSession, source: str, schema: T.StructType, root: str, event: str,
@@ -158,150 +154,3 @@ def cart_sync_result(spark: SparkSession, root: str, cart: DataFrame, products:
     applied = parse_rows(st.read_greatest("uploads", ["user_id"], UPLOAD_SCHEMA, UPLOAD_ORDER)).select(
         "request_id", "user_id", F.try_variant_get(F.col("v"), "$.items", "array<variant>").alias("items"))
     return carts.cart_sync(cart, applied, products)
-
-
-# ---------------------------------------------------------------------------------------------
-# Booking versions: status log and expiry.
-
-BOOKING_KEYS = [f.name for f in SCHEMAS["booking_changes"].fields]
-ORDER = version_order()
-LAST_SCHEMA = T.StructType([T.StructField("booking_id", T.LongType())]
-                           + [SCHEMAS["booking_changes"][c] for c in ORDER])
-LOG_SCHEMA = T.StructType([T.StructField("booking_id", T.LongType()), T.StructField("changed_at", T.TimestampNTZType()),
-                           T.StructField("old_status", T.StringType()), T.StructField("new_status", T.StringType()),
-                           T.StructField("changed_by", T.StringType())])
-
-
-def _status_changes(last: DataFrame, versions: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Log entries of ``versions`` after each booking's ``last`` final version, and the new last versions."""
-    seq = (last.select("booking_id", *ORDER).withColumn("_carried", F.lit(True))
-           .unionByName(versions.select("booking_id", *ORDER).withColumn("_carried", F.lit(False))))
-    w = Window.partitionBy("booking_id").orderBy(*[F.col(c).asc_nulls_first() for c in ORDER])
-    seq = seq.withColumn("old_status", F.lag("status").over(w)).withColumn("_rn", F.row_number().over(w.orderBy(
-        *[F.col(c).desc_nulls_last() for c in ORDER])))
-    log = seq.filter(~F.col("_carried") & F.col("old_status").isNotNull() & F.col("status").isNotNull()
-                     & (F.col("old_status") != F.col("status"))).select(
-        "booking_id", F.col("updated_at").alias("changed_at"), "old_status", F.col("status").alias("new_status"),
-        F.lit(SYSTEM).alias("changed_by"))
-    newest = seq.filter((F.col("_rn") == 1) & ~F.col("_carried")).select("booking_id", *ORDER)
-    return log, newest
-
-
-def status_log_step():
-    def step(st: StreamState, kept: DataFrame, batch_id: int, watermark, _prev):
-        buffer = st.read_small("buffer", SCHEMAS["booking_changes"]).unionByName(kept.select(*BOOKING_KEYS))
-        buffer = buffer.persist()
-        # A version without a time comes before all others, so it has nothing to wait for.
-        is_final = F.col("updated_at").isNull() | F.coalesce(F.col("updated_at") < _ts(watermark), F.lit(False))
-        final = buffer.filter(is_final)
-        st.write_small("buffer", buffer.filter(~is_final), batch_id)
-        last = st.read_keyed("last", ["booking_id"], LAST_SCHEMA).join(
-            final.select("booking_id").distinct(), "booking_id", "left_semi")
-        log, newest = _status_changes(last, final)
-        st.write_output("log", log, batch_id)
-        st.write_keyed("last", newest, batch_id)
-        buffer.unpersist()
-        return {}
-    return step
-
-
-def stream_status_log(spark: SparkSession, source: str, root: str,
-                      max_files_per_trigger: int | None = None) -> StreamState:
-    return run_stream(spark, source, SCHEMAS["booking_changes"], root, "updated_at", BOOKING_KEYS,
-                      status_log_step(), max_files_per_trigger)
-
-
-def status_log_result(spark: SparkSession, root: str) -> DataFrame:
-    """Entries the stream appended, plus those its buffered (not yet final) versions will add."""
-    st = StreamState(spark, root)
-    buffer = st.read_small("buffer", SCHEMAS["booking_changes"])
-    last = st.read_keyed("last", ["booking_id"], LAST_SCHEMA).join(
-        buffer.select("booking_id").distinct(), "booking_id", "left_semi")
-    pending, _ = _status_changes(last, buffer)
-    return st.read_output("log", LOG_SCHEMA).unionByName(pending)
-
-
-CUR_SCHEMA = T.StructType([T.StructField("booking_id", T.LongType())]
-                          + [SCHEMAS["booking_changes"][c] for c in ORDER])
-DONE_SCHEMA = T.StructType([T.StructField("booking_id", T.LongType())])
-EXPIRY_SCHEMA = T.StructType([T.StructField("booking_id", T.LongType()), T.StructField("expired_at", T.TimestampNTZType()),
-                              T.StructField("reserved_until", T.TimestampNTZType())])
-_TICK_MICROS = TICK_SECONDS * 1_000_000
-
-
-def _micros(c) -> F.Column:
-    return F.timestamp_diff("MICROSECOND", _ts(EPOCH), c)
-
-
-def _from_micros(c) -> F.Column:
-    return F.timestamp_add("SECOND", (c / 1_000_000).cast("bigint"), _ts(EPOCH))
-
-
-def expiry_ticks(versions: DataFrame, lo, hi, hi_inclusive: bool) -> DataFrame:
-    """First expiry tick per booking among ticks in [lo, hi) (or [lo, hi]).
-
-    ``versions`` are a booking's versions in order; version k holds from its
-    updated_at until the next version's.  It expires the booking at the
-    first tick strictly after its deadline while its status is new or
-    confirmed.
-    """
-    w = Window.partitionBy("booking_id").orderBy(*[F.col(c).asc_nulls_first() for c in ORDER])
-    v = versions.withColumn("_next", F.lead("updated_at").over(w))
-    start = F.greatest(_micros(F.col("updated_at")), _micros(_ts(lo))) if lo is not None else _micros(F.col("updated_at"))
-    ceil_start = F.ceil(start / F.lit(_TICK_MICROS)).cast("bigint") * _TICK_MICROS
-    after_deadline = (F.floor(_micros(F.col("reserved_until")) / F.lit(_TICK_MICROS)).cast("bigint") + 1) * _TICK_MICROS
-    tick = F.greatest(ceil_start, after_deadline)
-    end = _micros(F.col("_next"))
-    limit = _micros(_ts(hi))
-    ok = (F.col("status").isin(*EXPIRING) & F.col("reserved_until").isNotNull()
-          & (F.col("_next").isNull() | (tick < end))
-          & ((tick <= limit) if hi_inclusive else (tick < limit)))
-    cand = v.withColumn("_tick", tick).filter(ok)
-    return cand.groupBy("booking_id").agg(F.min(F.struct("_tick", "reserved_until")).alias("m")).select(
-        "booking_id", _from_micros(F.col("m._tick")).alias("expired_at"), F.col("m.reserved_until"))
-
-
-def expiry_step():
-    def step(st: StreamState, kept: DataFrame, batch_id: int, watermark, prev_watermark):
-        buffer = st.read_small("buffer", SCHEMAS["booking_changes"]).unionByName(kept.select(*BOOKING_KEYS)).persist()
-        final = buffer.filter(F.col("updated_at") < _ts(watermark))
-        st.write_small("buffer", buffer.filter(~(F.col("updated_at") < _ts(watermark))), batch_id)
-        done = st.read_keyed("done", ["booking_id"], DONE_SCHEMA)
-        cur = st.read_keyed("cur", ["booking_id"], CUR_SCHEMA)
-        seq = cur.unionByName(final.select("booking_id", *ORDER)).join(done, "booking_id", "left_anti").persist()
-        expired = expiry_ticks(seq, prev_watermark, watermark, hi_inclusive=False).persist()
-        st.write_output("expired", expired, batch_id)
-        st.write_keyed("done", expired.select("booking_id"), batch_id)
-        w = Window.partitionBy("booking_id").orderBy(*[F.col(c).desc_nulls_last() for c in ORDER])
-        newest = (seq.join(final.select("booking_id").distinct(), "booking_id", "left_semi")
-                  .withColumn("_rn", F.row_number().over(w)).filter("_rn = 1").drop("_rn"))
-        keep = newest.filter(~F.coalesce(F.col("status").isin(*FINISHED_BOOKING), F.lit(False))).join(
-            expired.select("booking_id"), "booking_id", "left_anti")
-        dropped = newest.join(keep.select("booking_id"), "booking_id", "left_anti").select("booking_id").unionByName(
-            expired.select("booking_id")).distinct()
-        st.write_keyed("cur", keep.select(*CUR_SCHEMA.fieldNames()), batch_id, deleted=dropped)
-        for df in (buffer, seq, expired):
-            df.unpersist()
-        return {}
-    return step
-
-
-def stream_booking_expiry(spark: SparkSession, source: str, root: str,
-                          max_files_per_trigger: int | None = None) -> StreamState:
-    return run_stream(spark, source, SCHEMAS["booking_changes"], root, "updated_at", BOOKING_KEYS,
-                      expiry_step(), max_files_per_trigger)
-
-
-def booking_expiry_result(spark: SparkSession, root: str) -> DataFrame:
-    """Expiries the stream emitted, plus any due at the final watermark tick itself."""
-    st = StreamState(spark, root)
-    emitted = st.read_output("expired", EXPIRY_SCHEMA)
-    last = st.last
-    if last is None or last.max_event is None:
-        return emitted
-    watermark = last.max_event - LATENESS
-    buffer = st.read_small("buffer", SCHEMAS["booking_changes"]).filter(F.col("updated_at") <= _ts(watermark))
-    seq = (st.read_keyed("cur", ["booking_id"], CUR_SCHEMA).unionByName(buffer.select("booking_id", *ORDER))
-           .join(st.read_keyed("done", ["booking_id"], DONE_SCHEMA), "booking_id", "left_anti"))
-    pending = expiry_ticks(seq, watermark, watermark, hi_inclusive=True)
-    return emitted.unionByName(pending)

@@ -4,7 +4,7 @@ Layout under the job's root folder (all written with Spark, nothing local):
 
 * ``commits/batch_id=N``   one row per committed batch (written last).
 * ``out/<name>/batch_id=N`` rows a batch emitted to an append-only output.
-* ``state/<name>/batch_id=N`` keyed rows a batch changed (deltas, with tombstones).
+* ``state/<name>/batch_id=N`` keyed rows a batch changed.
 * ``state/<name>/snapshot_id=N`` compacted current state as of batch N (written by the job every ``compact_every`` batches).
 * ``small/<name>/batch_id=N`` small whole tables rewritten each batch (bounded by the lateness horizon).
 
@@ -17,7 +17,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -91,23 +91,6 @@ class StreamState:
                 snap = r.snapshots[name]
         return snap
 
-    def read_keyed(self, name: str, keys: Sequence[str], schema: T.StructType) -> DataFrame:
-        """Current row per key: the latest delta of committed batches over the last snapshot."""
-        snap = self._snapshot_of(name)
-        paths = []
-        if snap is not None:
-            paths.append(f"{self.root}/state/{name}/snapshot_id={snap}")
-        paths += [f"{self.root}/state/{name}/batch_id={b}" for b in self.committed
-                  if snap is None or b > snap]
-        full = T.StructType(list(schema.fields) + [T.StructField("_v", T.LongType()),
-                                                   T.StructField("_deleted", T.BooleanType())])
-        if not paths:
-            return self.spark.createDataFrame([], schema)
-        rows = self.spark.read.schema(full).parquet(*paths)
-        w = Window.partitionBy(*keys).orderBy(F.col("_v").desc())
-        latest = rows.withColumn("_rn", F.row_number().over(w)).filter("_rn = 1")
-        return latest.filter(~F.coalesce(F.col("_deleted"), F.lit(False))).select(*schema.fieldNames())
-
     def read_greatest(self, name: str, keys: Sequence[str], schema: T.StructType, order: Sequence[str]) -> DataFrame:
         """Current row per key for state merged by maximum: the greatest ``order`` over snapshot and deltas.
 
@@ -126,15 +109,3 @@ class StreamState:
         rest = [c for c in schema.fieldNames() if c not in keys and c not in order]
         best = rows.groupBy(*keys).agg(F.max(F.struct(*order, *rest)).alias("_m"))
         return best.select(*keys, *[F.col("_m." + c).alias(c) for c in [*order, *rest]]).select(*schema.fieldNames())
-
-    def write_keyed(self, name: str, changed: DataFrame, batch_id: int, deleted: DataFrame | None = None) -> None:
-        """Write a batch's changed rows (and tombstones for ``deleted`` keys)."""
-        out = changed.withColumn("_v", F.lit(batch_id).cast("bigint")).withColumn("_deleted", F.lit(False))
-        if deleted is not None:
-            tomb = deleted
-            for f in changed.schema.fields:
-                if f.name not in tomb.columns:
-                    tomb = tomb.withColumn(f.name, F.lit(None).cast(f.dataType))
-            out = out.unionByName(tomb.select(*changed.columns).withColumn("_v", F.lit(batch_id).cast("bigint"))
-                                  .withColumn("_deleted", F.lit(True)))
-        out.write.mode("overwrite").parquet(f"{self.root}/state/{name}/batch_id={batch_id}")

@@ -13,7 +13,7 @@ from dispensary.operators import bookings, maintenance
 from dispensary.plans import reports
 from dispensary.sources.publish import latest_run
 from dispensary.sources.schemas import SCHEMAS
-from dispensary.streaming import jobs
+from dispensary.streaming import booking_state
 from tests.conftest import rows_of_spark
 
 
@@ -50,6 +50,6 @@ def test_streamed_status_log_keeps_versions_without_a_time(spark, tmp_path):
     changes = spark.createDataFrame([tuple(r.get(f) for f in fields) for r in rows], SCHEMAS["booking_changes"])
     source, root = str(tmp_path / "feed"), str(tmp_path / "state")
     changes.coalesce(1).write.parquet(source)
-    jobs.stream_status_log(spark, source, root)
-    streamed = rows_of_spark(jobs.status_log_result(spark, root))
+    booking_state.stream_status_log(spark, source, root)
+    streamed = rows_of_spark(booking_state.status_log_result(spark, root))
     assert len(streamed) == 2 and streamed == rows_of_spark(bookings.booking_status_changes(changes))

@@ -40,7 +40,11 @@ def parsed_requests(log: DataFrame) -> DataFrame:
 
 
 def parse_rows(requests: DataFrame) -> DataFrame:
-    """``parsed_requests`` for rows already free of repeats."""
+    """``parsed_requests`` for rows already free of repeats.
+
+    Sets the session to accept JSON objects that repeat a key, whose last value counts.
+    """
+    requests.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
     req = requests.withColumn("v", parse_object(F.col("body")))
     raw = json_string(F.col("v"), "$.action")
     return (req.withColumn("is_object", F.col("v").isNotNull())

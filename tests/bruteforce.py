@@ -50,23 +50,12 @@ def distinct_requests(location):
 
 def body_object(body):
     try:
-        v = json.loads(body, object_pairs_hook=_no_dupes)
+        v = json.loads(body)
     except (ValueError, TypeError):
         return None
     return v if isinstance(v, dict) else None
 
 
-class _Dupes(ValueError):
-    pass
-
-
-def _no_dupes(pairs):
-    keys = [k for k, _ in pairs]
-    if len(keys) != len(set(keys)):
-        raise _Dupes("duplicate key")
-    return dict(pairs)
-
-
 def action_of(obj):
     a = obj.get("action") if obj is not None else None
     return a if isinstance(a, str) and a in ACTIONS else "unknown_action"

@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from dispensary.functions.json_fields import json_text
 from dispensary.operators import bookings, maintenance
 from dispensary.plans import reports
+from dispensary.sources import action_log
 from dispensary.sources.publish import latest_run
 from dispensary.sources.schemas import SCHEMAS
 from dispensary.streaming import booking_state
@@ -24,6 +25,15 @@ def test_numbers_with_exponents_are_spelled_out(spark, number, text):
     assert body.select(json_text(F.parse_json("body"), "$.qty")).first()[0] == text
 
 
+def test_a_body_that_repeats_a_key_keeps_its_action(spark):
+    # Made-up requests for the test.
+    bodies = ['{"action": "login", "login": "a", "login": "b"}', '{"action": "logout", "action": "login"}', '{"action": "login", "login": ']
+    log = spark.createDataFrame([(i, body) for i, body in enumerate(bodies)], "request_id long, body string").withColumn(
+        "requested_at", F.lit(None).cast("timestamp_ntz"))
+    assert {r.request_id: (r.action, r.login) for r in action_log.parse_action_log(log).collect()} == {
+        0: ("login", "b"), 1: ("login", None), 2: ("unknown_action", None)}
+
+
 def test_deleted_products_leave_no_rows_behind(spark):
     tables = {"products": spark.createDataFrame([(1,), (2,)], "id long"),
               "analogs": spark.createDataFrame([(1, 1), (2, 2), (3, None)], "id long, product_id long"),

@@ -13,10 +13,10 @@ import datetime as dt
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..functions import ci, comma_money, trim_ws
+from ..functions import ci, comma_money
 from ..functions.text import ntz_literal
-from ..functions.ordering import HOT_ROWS, global_position, lag_within
-from .orders import BOOKING_PREFIX, padded_number
+from ..functions.ordering import HOT_ROWS, global_position, lag_within, materialize
+from .orders import BOOKING_PREFIX, HOLD_HOURS, padded_number
 
 # Bookings in these statuses expire when their deadline passes.
 EXPIRING = ("new", "confirmed")
@@ -148,35 +148,45 @@ def active_bookings(snapshot: DataFrame, items: DataFrame, pharmacies: DataFrame
                     F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"), "created_at")
 
 
-def create_bookings(requests: DataFrame, pharmacies: DataFrame, cart_lines: DataFrame,
-                    max_booking_id: int) -> DataFrame:
-    """Turn guest requests into bookings, or report why not.
+def create_bookings(requests: DataFrame, pharmacies: DataFrame, cart_lines: DataFrame, max_booking_id: int) -> DataFrame:
+    """Outcome of every guest reservation, with the new booking of those that succeed.
 
-    ``requests``: (request_id, session_id, customer_name, customer_phone,
-    pharmacy_id, requested_at).  Checks in order: a session is given, the
-    pharmacy exists and is active, both contacts are non-blank, the session's
-    cart has lines.  A session's first ok request takes its cart.  Ok
-    requests get booking ids after ``max_booking_id`` and ``BK-`` numbers.
+    ``requests``: (request_id, session_id, customer_name, customer_phone, pharmacy_slug, requested_at).  Checks in
+    order: a guest session is known, the slug names an active pharmacy, the session's cart has lines, both contacts are
+    given (blank ones count as given).  A session's first request that passes takes the cart, so later ones find it empty.
+    Booking ids continue after ``max_booking_id`` in request order; the packs are held for three hours.
     """
-    act = pharmacies.filter(F.col("is_active")).select(F.col("id").alias("pharmacy_id"), F.lit(True).alias("_ph"))
+    active = pharmacies.filter("is_active").groupBy(ci("slug").alias("slug_key")).agg(F.min("id").alias("pharmacy_id"))
     lines = cart_lines.groupBy("session_id").agg(
-        F.count(F.lit(1)).alias("n_lines"),
-        F.sum(F.col("quantity") * F.col("price")).cast("decimal(20,2)").alias("cart_total"))
-    j = requests.join(act, "pharmacy_id", "left").join(lines, "session_id", "left")
-    pre = (F.when(F.col("session_id").isNull(), "session_not_found")
-           .when(F.col("_ph").isNull(), "pharmacy_not_found")
-           .when((F.coalesce(trim_ws("customer_name"), F.lit("")) == "")
-                 | (F.coalesce(trim_ws("customer_phone"), F.lit("")) == ""), "missing_contacts")
-           .when(F.coalesce(F.col("n_lines"), F.lit(0)) == 0, "empty_cart"))
-    j = j.withColumn("pre", pre)
-    first = (j.filter(F.col("pre").isNull()).groupBy("session_id").agg(F.min("request_id").alias("_first")))
-    j = j.join(first, "session_id", "left").withColumn(
-        "outcome", F.coalesce("pre", F.when(F.col("request_id") == F.col("_first"), "ok").otherwise("empty_cart")))
-    ok = global_position(j.filter(F.col("outcome") == "ok").select("request_id", "requested_at"),
-                         [F.col("request_id")], "new_booking_id", start=max_booking_id + 1)
-    ok = ok.select("request_id", "new_booking_id",
-                   padded_number(BOOKING_PREFIX, F.year("requested_at"), F.col("new_booking_id")).alias("order_number"))
-    return j.join(ok, "request_id", "left").select(
-        "request_id", "session_id", "pharmacy_id", "outcome", F.col("new_booking_id").alias("booking_id"),
-        "order_number", F.when(F.col("outcome") == "ok", F.col("cart_total")).alias("total_amount"),
-        F.when(F.col("outcome") == "ok", F.col("n_lines")).cast("int").alias("line_count"))
+        F.count(F.lit(1)).cast("int").alias("line_count"), F.sum(F.col("quantity") * F.col("price")).cast("decimal(20,2)").alias("total_amount"))
+    checked = (requests.withColumn("slug_key", ci("pharmacy_slug")).join(active, "slug_key", "left").join(lines, "session_id", "left")
+               .withColumn("failed", F.when(F.col("session_id").isNull(), "session_not_found")
+                           .when(F.col("pharmacy_id").isNull(), "pharmacy_not_found").when(F.col("line_count").isNull(), "empty_cart")
+                           .when(F.col("customer_name").isNull() | F.col("customer_phone").isNull(), "missing_contacts")).drop("slug_key"))
+    checked = materialize(checked)
+    first = checked.filter(F.col("failed").isNull()).groupBy("session_id").agg(F.min("request_id").alias("taken_by"))
+    made = global_position(first, [F.col("taken_by")], "booking_id", start=max_booking_id + 1)
+    ok = F.coalesce(F.col("request_id") == F.col("taken_by"), F.lit(False))
+    emptied = (F.col("request_id") > F.col("taken_by")) & (F.col("failed").isNull() | (F.col("failed") == "missing_contacts"))
+    return checked.join(made, "session_id", "left").select(
+        "request_id", "session_id", "customer_name", "customer_phone", "pharmacy_id", "requested_at",
+        F.when(ok, "ok").when(emptied, "empty_cart").otherwise(F.col("failed")).alias("outcome"),
+        F.when(ok, F.col("booking_id")).cast("bigint").alias("booking_id"),
+        F.when(ok, padded_number(BOOKING_PREFIX, F.year("requested_at"), F.col("booking_id"))).alias("order_number"),
+        F.when(ok, F.col("requested_at") + F.expr(f"INTERVAL {HOLD_HOURS} HOURS")).alias("reserved_until"),
+        F.when(ok, F.col("total_amount")).alias("total_amount"), F.when(ok, F.col("line_count")).alias("line_count"))
+
+
+def booked_tables(outcomes: DataFrame, bookings: DataFrame, booking_items: DataFrame, cart_lines: DataFrame, max_item_id: int) -> dict[str, DataFrame]:
+    """The tables after successful reservations: bookings, their lines moved out of the guest carts, and the guests' contacts."""
+    ok = outcomes.filter(F.col("outcome") == "ok")
+    new = ok.select("booking_id", "order_number", "session_id", "customer_name", "customer_phone", "pharmacy_id", F.lit("new").alias("status"),
+                    "reserved_until", F.lit(None).cast("string").alias("note"), F.col("requested_at").alias("created_at"),
+                    F.col("requested_at").alias("updated_at"), F.lit(1).cast("bigint").alias("versions"))
+    taken = cart_lines.withColumnRenamed("id", "line_id").join(ok.select("session_id", "booking_id"), "session_id")
+    moved = global_position(taken.select("booking_id", "line_id", "product_id", "quantity", "price"),
+                            [F.col("booking_id"), F.col("line_id")], "id", start=max_item_id + 1)
+    return {"bookings": bookings.unionByName(new),
+            "booking_items": booking_items.unionByName(moved.select(F.col("id").cast("bigint").alias("id"), *booking_items.columns[1:])),
+            "cart_items": cart_lines.join(ok.select("session_id"), "session_id", "left_anti").select(*cart_lines.columns),
+            "guest_contacts": ok.select("session_id", "customer_name", "customer_phone")}

@@ -8,10 +8,12 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from ..functions.ordering import materialize
 from ..operators import bookings as ops
 from ..sources.publish import latest_run, publish, read_published
 from ..sources.schemas import SCHEMAS
 from ..sources.tables import load_table, load_tables
+from .accounts import max_id
 
 
 def _optional(spark: SparkSession, location: str, name: str) -> DataFrame:
@@ -47,19 +49,22 @@ def booking_status_changes(spark: SparkSession, location: str) -> DataFrame:
 
 def booking_expiry_sweep(spark: SparkSession, location: str, as_of: dt.datetime = ops.DEFAULT_AS_OF,
                          out_dir: str | None = None) -> DataFrame:
-    """Expire overdue bookings at ``as_of``; publish the new bookings table and the log entries together.
+    """Expire overdue bookings at ``as_of``; returns the log entries of this sweep.
 
-    With ``out_dir`` the sweep continues from the bookings last published
-    there, so a repeated sweep at the same time appends nothing.
+    Publishes the new bookings table, the whole status log and this sweep's ``entries`` together.  With ``out_dir`` the
+    sweep continues from the bookings and the log last published there, so a repeated sweep at the same time appends nothing.
     """
     snap = ops.with_feed_version(booking_snapshot(spark, location))
+    earlier = None
     if out_dir and latest_run(spark, out_dir):
         snap = ops.resume_bookings(read_published(spark, out_dir, "bookings"), snap)
-    written = publish(spark, "booking_expiry_sweep", {
+        earlier = read_published(spark, out_dir, "status_log")
+    entries = materialize(ops.sweep_log(snap, as_of))
+    return publish(spark, "booking_expiry_sweep", {
         "bookings": ops.expire_bookings(snap, as_of).drop("expired"),
-        "status_log": ops.sweep_log(snap, as_of),
-    }, out_dir)
-    return written["status_log"]
+        "status_log": earlier.unionByName(entries) if earlier is not None else entries,
+        "entries": entries,
+    }, out_dir)["entries"]
 
 
 def active_bookings(spark: SparkSession, location: str) -> DataFrame:
@@ -69,15 +74,19 @@ def active_bookings(spark: SparkSession, location: str) -> DataFrame:
     return ops.active_bookings(ops.booking_snapshot(t.booking_changes), items, t.pharmacies, t.products)
 
 
-def create_bookings(spark: SparkSession, location: str) -> DataFrame:
-    """Bulk guest reservation from the feed's inserted bookings as requests."""
+def create_bookings(spark: SparkSession, location: str, out_dir: str | None = None) -> DataFrame:
+    """Process the guests' waiting booking forms; returns one outcome per form.
+
+    Publishes the outcomes together with the new bookings, booking lines, guest carts and guest contacts.
+    """
     t = load_tables(spark, location)
-    requests = (t.booking_changes.filter(F.col("change_kind") == "insert").dropDuplicates(["booking_id"])
-                .select(F.col("booking_id").alias("request_id"), "session_id", "customer_name", "customer_phone",
-                        "pharmacy_id", F.col("created_at").alias("requested_at")))
-    carts = _optional(spark, location, "cart_items")
-    newest = t.booking_changes.agg(F.max("booking_id")).first()[0] or 0
-    return ops.create_bookings(requests, t.pharmacies, carts, newest)
+    forms = t.cart_events.filter(F.col("kind") == "book").dropDuplicates(["event_id"]).select(
+        F.col("event_id").alias("request_id"), "session_id", "customer_name", "customer_phone", "pharmacy_slug",
+        F.col("occurred_at").alias("requested_at"))
+    current = ops.booking_snapshot(t.booking_changes)
+    outcomes = materialize(ops.create_bookings(forms, t.pharmacies, t.cart_items, max_id(t.booking_changes, "booking_id")))
+    tables = ops.booked_tables(outcomes, current, t.booking_items, t.cart_items, max_id(t.booking_items))
+    return publish(spark, "create_bookings", {"outcomes": outcomes, **tables}, out_dir)["outcomes"]
 
 
 # DuckDB statements of the same results, used by the test suite.

@@ -73,7 +73,8 @@ SCHEMAS: dict[str, T.StructType] = {
     ),
     "cart_events": _schema(
         ("event_id", L), ("occurred_at", TS), ("received_at", TS), ("user_id", L), ("kind", S),
-        ("slug", S), ("price", S), ("qty", I),
+        ("slug", S), ("price", S), ("qty", I), ("session_id", L), ("customer_name", S),
+        ("customer_phone", S), ("pharmacy_slug", S),
     ),
 }
 

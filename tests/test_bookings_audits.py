@@ -39,6 +39,7 @@ def test_sweep_appends_once(spark, small_dir, tmp_path):
     assert bops.sweep_log(swept, bops.DEFAULT_AS_OF).count() == 0
     assert bookings.booking_expiry_sweep(spark, small_dir, out_dir=out).count() == 0
     assert read_published(spark, out, "bookings").count() == snap.count()
+    assert_same_rows(read_published(spark, out, "status_log"), small_dir, bookings.BOOKING_EXPIRY_SWEEP_SQL)
 
 
 def _change(spark, rows):

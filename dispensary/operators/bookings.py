@@ -134,18 +134,16 @@ def active_bookings(snapshot: DataFrame, items: DataFrame, pharmacies: DataFrame
     """Bookings not completed, cancelled or expired, with address, priced summary and total.
 
     An overdue booking stays listed until a sweep expires it.  Bookings
-    without lines show an empty summary and a zero total.
+    without lines of known products are left out: there is nothing to hand over.
     """
     ph = pharmacies.select(F.col("id").alias("pharmacy_id"), F.col("address").alias("pharmacy_address"),
                            F.col("name").alias("pharmacy_name"))
     live = snapshot.filter(~F.coalesce(F.col("status").isin(*FINISHED), F.lit(False)))
     summ = booking_lines_summary(items, products)
-    j = live.join(ph, "pharmacy_id").join(summ, "booking_id", "left")
+    j = live.join(ph, "pharmacy_id").join(summ, "booking_id")
     return j.select("booking_id", "order_number", "customer_name", "customer_phone", "status",
                     "reserved_until", "pharmacy_name", "pharmacy_address",
-                    F.coalesce("items", F.lit("")).alias("items"),
-                    F.coalesce("total", F.lit(0).cast("decimal(20,2)")).alias("total"),
-                    F.coalesce("line_count", F.lit(0)).cast("bigint").alias("line_count"), "created_at")
+                    "items", "total", "line_count", "created_at")
 
 
 def create_bookings(requests: DataFrame, pharmacies: DataFrame, cart_lines: DataFrame, max_booking_id: int) -> DataFrame:

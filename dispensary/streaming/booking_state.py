@@ -56,8 +56,8 @@ def time_of(micros: str) -> Column:
 def admit_versions(spark: SparkSession, source: str, root: str, max_files_per_trigger: int | None = None) -> None:
     """Append the versions under source that are not late to ``kept``.
 
-    A batch that is run again after a failure replaces its own folders. The newest time so far is carried from
-    one batch to the next in ``newest``.
+    A batch that is run again after a failure may write its versions twice; both copies reach the keyed state together
+    and count once there. The newest time so far is carried from one batch to the next in ``newest``.
     """
     reader = spark.readStream.schema(CHANGES)
     if max_files_per_trigger:
@@ -66,9 +66,9 @@ def admit_versions(spark: SparkSession, source: str, root: str, max_files_per_tr
     def handle(batch: DataFrame, batch_id: int) -> None:
         before = newest_version(spark, root, batch_id - 1)
         flagged = late_flags(batch, "updated_at", LATENESS, before)
-        flagged.filter(~F.col("_late")).select(*CHANGES.fieldNames()).write.mode("overwrite").parquet(f"{root}/kept/batch_id={batch_id}")
+        flagged.filter(~F.col("_late")).select(*CHANGES.fieldNames()).write.mode("append").parquet(f"{root}/kept/batch_id={batch_id}")
         newest = batch.agg(F.greatest(F.max("updated_at"), ntz_literal(before)).alias("newest"))
-        newest.write.mode("overwrite").parquet(f"{root}/newest/batch_id={batch_id}")
+        newest.write.mode("append").parquet(f"{root}/newest/batch_id={batch_id}")
 
     (with_file_order(reader.parquet(source)).writeStream.foreachBatch(handle).option("checkpointLocation", f"{root}/admission")
      .trigger(availableNow=True).start().awaitTermination())

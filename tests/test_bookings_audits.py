@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+from decimal import Decimal
 
 import pytest
 
@@ -110,3 +111,19 @@ def test_time_rules_do_not_depend_on_the_session_zone(spark, small_dir):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert moved == base
     assert lit == dt.datetime(1970, 1, 1, 0, 15)
+
+
+def test_active_bookings_list_their_lines_by_name(spark):
+    # Made-up bookings and lines for the test.
+    day = dt.datetime(2026, 1, 1)
+    rows = [(i, f"BK-{i}", None, "a", "1", pharmacy, status, day, None, day, day, "insert", day)
+            for i, pharmacy, status in ((1, 1, "new"), (2, 1, "completed"), (3, 1, None), (4, 1, "ready"), (5, 9, "new"))]
+    lines = [(1, 1, 2, 2, Decimal("3.50")), (2, 1, 1, 1, Decimal("10.00")), (3, 2, 1, 1, Decimal("1.00")), (4, 3, 1, 3, Decimal("1.00")),
+             (5, 4, 8, 1, Decimal("1.00")), (6, 5, 1, 1, Decimal("1.00"))]
+    items = spark.createDataFrame(lines, SCHEMAS["booking_items"])
+    products = spark.createDataFrame([(1, "Aspirin"), (2, "zinc")], "id long, name string")
+    pharmacies = spark.createDataFrame([(1, "Shop", "Street 1")], "id long, name string, address string")
+    got = {r.booking_id: (r["items"], r.total, r.line_count, r.pharmacy_address)
+           for r in bops.active_bookings(bops.booking_snapshot(_change(spark, rows)), items, pharmacies, products).collect()}
+    assert got == {1: ("Aspirin × 1 уп. — 10,00 руб.; zinc × 2 уп. — 3,50 руб.", Decimal("17.00"), 2, "Street 1"),
+                   3: ("Aspirin × 3 уп. — 1,00 руб.", Decimal("3.00"), 1, "Street 1")}

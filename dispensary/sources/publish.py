@@ -9,12 +9,21 @@ written to.
 
 from __future__ import annotations
 
+import os
+import re
+from collections.abc import Iterator
+from urllib.parse import unquote, urlsplit
+
+from pyspark import TaskContext
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..session import new_run_id, shared_dir
 
+#: What Spark writes as %XX in the folder names of a partitioned table.
+ESCAPED = re.compile(r"""[\x00-\x1f"#%'*/:=?\\\x7f{\[\]^]""")
+
 
 def job_root(spark: SparkSession, job: str, out_dir: str | None = None) -> str:
     return (out_dir or f"{shared_dir(spark)}/published/{job}").rstrip("/")
@@ -40,12 +49,42 @@ def publish(spark: SparkSession, job: str, tables: dict[str, DataFrame],
             writer = writer.partitionBy(*partition_by[name])
         writer.parquet(f"{root}/runs/{run}/{name}")
     for name, key in (texts or {}).items():
-        spark.read.parquet(f"{root}/runs/{run}/{name}").write.partitionBy(key).text(f"{root}/runs/{run}/{name}_text")
+        _write_texts(spark.read.parquet(f"{root}/runs/{run}/{name}"), key, f"{root}/runs/{run}/{name}_text")
     marker = spark.createDataFrame([(run, sorted(tables))], "run_id string, tables array<string>")
     marker.coalesce(1).write.mode("append").parquet(f"{root}/_published")
     return {name: spark.read.parquet(f"{root}/runs/{run}/{name}") for name in tables}
 
 
+def _write_texts(documents: DataFrame, key: str, path: str) -> None:
+    """Write each row of documents, a stored table of key and a text, as a text file under the new folder path.
+
+    On a mounted file system Spark's own writer starts processes for every file, to set its permissions. There the
+    tasks write the files themselves, into the same folders. Elsewhere Spark writes them, and each task moves its
+    files into place. Both are safe because nobody reads a run before it is published.
+    """
+    writer = lambda rows: rows.write.partitionBy(key).option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+    stored = urlsplit(documents.inputFiles()[0])
+    if stored.scheme != "file":
+        writer(documents).text(path)
+        return
+    writer(documents.limit(0)).text(path)
+    folder = f"{os.path.dirname(os.path.dirname(unquote(stored.path)))}/{os.path.basename(path)}"
+    text = next(c for c in documents.columns if c != key)
+
+    def write(rows: Iterator) -> None:
+        task = TaskContext.get()
+        for n, (value, document) in enumerate(rows):
+            name = ESCAPED.sub(lambda m: f"%{ord(m[0]):02X}", value or "") or "__HIVE_DEFAULT_PARTITION__"
+            file = f"part-{task.partitionId():05d}-{n}.txt"
+            os.makedirs(f"{folder}/{key}={name}", exist_ok=True)
+            unfinished = f"{folder}/{key}={name}/_{file}-{task.taskAttemptId()}"
+            with open(unfinished, "w", encoding="utf-8", newline="") as f:
+                f.write(f"{document or ''}\n")
+            os.replace(unfinished, f"{folder}/{key}={name}/{file}")
+
+    documents.select(F.col(key).cast("string"), text).foreachPartition(write)
+
+
 def latest_run(spark: SparkSession, root: str) -> str | None:
     """The newest published run id under ``root``, or None before the first run."""
     try:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import json
+import os
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from dispensary.functions.json_fields import json_text
 from dispensary.operators import bookings, maintenance
 from dispensary.plans import reports
 from dispensary.sources import action_log
-from dispensary.sources.publish import latest_run
+from dispensary.sources.publish import latest_run, publish
 from dispensary.sources.schemas import SCHEMAS
 from dispensary.streaming import booking_state
 from tests.conftest import rows_of_spark
@@ -51,6 +52,17 @@ def test_dashboard_is_written_as_one_json_text(spark, small_dir, tmp_path):
     assert document["success"] is True and document["products"] == reply["products"] and len(document["recent"]) == len(reply["recent"])
 
 
+def test_each_document_becomes_one_file(spark, tmp_path):
+    rows = [("a/b=1 %", "x"), ("a/b=1 %", "y"), ("é", "«\u2028»"), (None, ""), *((str(i), f'{{"n": {i}}}') for i in range(30))]
+    out = str(tmp_path / "two words")
+    publish(spark, "replies", {"replies": spark.createDataFrame(rows, "name string, doc string")}, out, texts={"replies": "name"})
+    texts = f"{out}/runs/{latest_run(spark, out)}/replies_text"
+    files = [name for _, _, names in os.walk(texts) for name in names if "_SUCCESS" not in name]
+    assert len(files) == len(rows)
+    found = spark.read.schema("value string, name string").text(texts).collect()
+    assert sorted((str(r["name"]), r["value"]) for r in found) == sorted((str(name), doc) for name, doc in rows)
+
+
 def test_streamed_status_log_keeps_versions_without_a_time(spark, tmp_path):
     # Made-up booking versions for the test.
     day = dt.datetime(2026, 3, 1)

@@ -5,13 +5,15 @@ user therefore holds the cart as of the watermark and the edits since then; each
 micro-batch puts new edits in their place among these and appends the resulting
 cart as a new version.  Once the watermark has passed an edit, nothing older can
 arrive (Spark drops it), so the edit is folded into the cart.  A timer does that
-for users without new events, and releases the state of empty carts.  The sink is a
-file sink, whose commit log makes output exactly-once across restarts.
+for users without new events, and releases the state of empty carts.  Spark keeps
+the state by groups of users, each handled in one call.  The sink is a file sink,
+whose commit log makes output exactly-once across restarts.
 """
 
 from __future__ import annotations
 
 import json
+from collections import defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -23,8 +25,10 @@ from ..operators.cart_events import browser_edits
 from ..sources.schemas import SCHEMAS
 
 OUT_SCHEMA = ("user_id long, version long, position int, slug string, quantity int, price string")
-STATE_SCHEMA = "lines string, edits string, version long"
+STATE_SCHEMA = "users string"
 COLUMNS = ["ts", "seq", "op", "slug", "qty", "price"]
+#: Groups that users are dealt to. A call into Python costs far more than one user's edits. Fixed for the life of a checkpoint.
+GROUPS = 8192
 
 
 def apply_edits(lines: list, edits: list) -> list:
@@ -43,25 +47,33 @@ def apply_edits(lines: list, edits: list) -> list:
 
 
 def _update(key, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-    lines, edits, version = (json.loads(x) if isinstance(x, str) else x for x in (state.get if state.exists else ("[]", "[]", 0)))
-    by_seq, arrived = {edit[1]: edit for edit in edits}, False
+    """Take the new edits of one group of users into their carts; users maps each id to its lines, edits and version."""
+    users = {int(user): kept for user, kept in json.loads(state.get[0]).items()} if state.exists else {}
+    arrived = defaultdict(dict)
     for batch in batches:
-        arrived |= len(batch) > 0
-        values = (batch["ts"].astype("datetime64[us]").astype("int64"), batch["seq"], batch["op"], batch["slug"], batch["qty"], batch["price"])
-        for ts, seq, op, slug, qty, price in zip(*(v.tolist() for v in values)):
-            by_seq[seq] = [ts, seq, op, slug, None if pd.isna(qty) else int(qty), None if pd.isna(price) else str(price)]
-    edits = sorted(by_seq.values(), key=lambda e: e[:2])
-    if arrived:
-        # Also rises when the state was released in between.
+        values = (batch["user_id"], batch["ts"].astype("datetime64[us]").astype("int64"), *(batch[c] for c in COLUMNS[1:]))
+        for user, ts, seq, op, slug, qty, price in zip(*(v.tolist() for v in values)):
+            arrived[user][seq] = [ts, seq, op, slug, None if pd.isna(qty) else int(qty), None if pd.isna(price) else str(price)]
+    rows = []
+    for user, new in arrived.items():
+        lines, edits, version = users.get(user, ([], [], 0))
+        edits = sorted(({edit[1]: edit for edit in edits} | new).values(), key=lambda e: e[:2])
+        # Also rises when the user's state was released in between.
         version = max(version + 1, state.getCurrentProcessingTimeMs())
-        rows = [(*key, version, i + 1, *line) for i, line in enumerate(apply_edits(lines, edits))] or [(*key, version, 0, None, None, None)]
+        rows += [(user, version, i + 1, *line) for i, line in enumerate(apply_edits(lines, edits))] or [(user, version, 0, None, None, None)]
+        users[user] = lines, edits, version
+    if rows:
         yield pd.DataFrame(rows, columns=["user_id", "version", "position", "slug", "quantity", "price"])
-    passed = state.getCurrentWatermarkMs() * 1000
-    lines, edits = apply_edits(lines, [e for e in edits if e[0] <= passed]), [e for e in edits if e[0] > passed]
-    if lines or edits:
-        state.update((json.dumps(lines), json.dumps(edits), version))
-        if edits:
-            state.setTimeoutTimestamp(edits[0][0] // 1000 + 1)
+    passed, left = state.getCurrentWatermarkMs() * 1000, {}
+    for user, (lines, edits, version) in users.items():
+        if edits and edits[0][0] <= passed:
+            lines, edits = apply_edits(lines, [e for e in edits if e[0] <= passed]), [e for e in edits if e[0] > passed]
+        if lines or edits:
+            left[user] = lines, edits, version
+    if left:
+        state.update((json.dumps(left),))
+        if waiting := [edits[0][0] for _, edits, _ in left.values() if edits]:
+            state.setTimeoutTimestamp(min(waiting) // 1000 + 1)
     else:
         state.remove()
 
@@ -81,8 +93,8 @@ def stream_cart_state(spark: SparkSession, source: str, root: str, lateness: str
     reader = spark.readStream.schema(SCHEMAS["cart_events"])
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
-    events = browser_edits(reader.parquet(source)).withWatermark("ts", lateness)
-    out = events.groupBy("user_id").applyInPandasWithState(
+    events = browser_edits(reader.parquet(source)).withColumn("users", F.pmod(F.xxhash64("user_id"), F.lit(GROUPS))).withWatermark("ts", lateness)
+    out = events.groupBy("users").applyInPandasWithState(
         _update, OUT_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.EventTimeTimeout)
     q = (out.writeStream.format("parquet").option("path", f"{root}/carts")
          .option("checkpointLocation", f"{root}/checkpoint").outputMode("append")

@@ -7,6 +7,7 @@ import os
 import pytest
 
 from dispensary.plans import carts, streams
+from dispensary.streaming import cart_state
 from tests.test_streams import split_copy, staged
 
 
@@ -50,3 +51,12 @@ def test_carts_equal_a_plain_fold_for_any_split(spark, small_dir, odd_dir, tmp_p
             got = streams.stream_cart_state(spark, where, root=root, source=f"{source}/cart_events-*.parquet", max_files_per_trigger=1,
                                             lateness="4 days" if which == "small" else "1 year")  # odd rows stand in no order
         assert lines(got) == (want, prices) and os.path.isdir(root)
+
+
+def test_users_who_share_a_state_group_keep_their_own_carts(spark, small_dir, tmp_path, monkeypatch):
+    monkeypatch.setattr(cart_state, "GROUPS", 3, raising=False)
+    source, root = str(tmp_path / "source"), str(tmp_path / "job")
+    staged(split_copy(small_dir, "cart_events", source, 3), 3)
+    got = streams.stream_cart_state(spark, small_dir, root=root, source=f"{source}/cart_events-*.parquet", max_files_per_trigger=1)
+    assert lines(got)[0] == plain_carts(spark, small_dir)
+    assert 0 < spark.read.format("statestore").load(f"{root}/checkpoint").count() <= 3

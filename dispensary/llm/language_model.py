@@ -90,13 +90,24 @@ def _contexts(tokens: Tokens, units: np.ndarray) -> np.ndarray:
     return np.stack([(mix(k.astype(np.uint64)) % np.uint64(ROWS)).astype(np.int64) for k in keys], 1)
 
 
-def _log_chances(rows: np.ndarray, bias: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    """Natural logarithms of the class probabilities after each context."""
-    odds = weights[rows[:, 0]] + bias
+def _odds(rows: np.ndarray, bias: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Natural logarithms of the class probabilities after each context, all but for its _total."""
+    odds = weights.take(rows[:, 0], 0)
+    odds += bias
     for k in range(1, rows.shape[1]):
-        odds += weights[rows[:, k]]
+        odds += weights.take(rows[:, k], 0)
     odds -= odds.max(1, keepdims=True)
-    return odds - np.log(np.exp(odds).sum(1, keepdims=True))
+    return odds
+
+
+def _total(odds: np.ndarray) -> np.ndarray:
+    return np.log(np.exp(odds).sum(1, keepdims=True))
+
+
+def _log_chances(rows: np.ndarray, target: np.ndarray, bias: np.ndarray, weights: np.ndarray) -> np.ndarray:
+    """Natural logarithm of the target class's probability after each context."""
+    odds = _odds(rows, bias, weights)
+    return odds[np.arange(len(odds)), target] - _total(odds)[:, 0]
 
 
 def _neighbours(docs: DataFrame, heads: np.ndarray, head_units: np.ndarray) -> np.ndarray:
@@ -180,13 +191,15 @@ def _train(docs: DataFrame, model: Model) -> np.ndarray:
                 rows, target = _contexts(tokens, units), model.classes[units]
                 for at in range(0, len(units), STEP):
                     own, truth = rows[at : at + STEP], target[at : at + STEP]
-                    slope = np.exp(_log_chances(own, model.bias, weights))
+                    slope = _odds(own, model.bias, weights)
+                    slope -= _total(slope)
+                    np.exp(slope, out=slope)
                     slope[np.arange(len(own)), truth] -= 1
                     for feature in own.T:
-                        order = np.argsort(feature, kind="stable")
+                        order = np.argsort(feature.astype(np.int16), kind="stable")  # 16 bits sort in linear time
                         first = np.flatnonzero(np.diff(feature[order], prepend=-1))
                         changed = feature[order[first]]
-                        step = np.add.reduceat(slope[order], first)
+                        step = np.add.reduceat(slope.take(order, 0), first)
                         seen[changed] += (step**2).mean(1)
                         weights[changed] -= RATE / 4 * step / np.sqrt(seen[changed])[:, None]
         moved = np.flatnonzero(seen > 1)
@@ -249,7 +262,7 @@ def _apply(docs: DataFrame, counts: DataFrame, model: Model, within: np.ndarray,
             for tokens in _tokens(batch.column("text")):
                 units = _units(tokens.hashes, tokens.endings, model.heads, model.head_units)
                 rows, target = _contexts(tokens, units), model.classes[units]
-                chance = np.concatenate([_log_chances(rows[at : at + STEP], model.bias, model.weights)[np.arange(len(rows[at : at + STEP])), target[at : at + STEP]]
+                chance = np.concatenate([_log_chances(rows[at : at + STEP], target[at : at + STEP], model.bias, model.weights)
                                          for at in range(0, len(rows), STEP)]).astype(float)
                 at, found = _find(words, tokens.hashes)
                 text = np.repeat(np.arange(len(tokens.bounds) - 1), np.diff(tokens.bounds))

@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from .fm_index import FmIndex
+from .stored import stored
 from .words import ALNUM, hash_words
 
 #: Characters of test items that are searched in one pass over the corpus. More take more passes.
@@ -142,12 +143,16 @@ def find_passages(docs: DataFrame, items: DataFrame, size: int = 10, carry: list
                 yield pa.record_batch([batch.column("doc_id"), batch.column("text"), pa.array(counts, pa.int64()), pa.array(spans, pa.list_(pa.int32())),
                                        pa.array(ids, pa.list_(pa.string())), batch.column("carried")], names=batch.schema.names)
 
-        found = found.mapInArrow(search, schema)
+        # Python steps in one task each hold a worker of their own, so every pass but the first reads a written table.
+        found = (stored(found, "passes") if k else found).mapInArrow(search, schema)
     return found
 
 
 def remove_passages(found: DataFrame) -> DataFrame:
-    """Cut the word ranges in spans, as given by find_passages, out of text."""
+    """Cut the word ranges in spans, as given by find_passages, out of text.
+
+    found is written first: searching and cutting in one task would take two Python workers, which keep their memory.
+    """
 
     def cut(batches):
         for batch in batches:
@@ -163,7 +168,7 @@ def remove_passages(found: DataFrame) -> DataFrame:
                     row += 1
             yield batch.set_column(1, "text", pa.array(texts, pa.string()))
 
-    return found.mapInArrow(cut, found.schema)
+    return stored(found, "found-passages").mapInArrow(cut, found.schema)
 
 
 def contaminated_documents(spark: SparkSession, location: str) -> DataFrame:

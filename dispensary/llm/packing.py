@@ -20,7 +20,7 @@ from .encoding import KEPT_WORDS, definition, encoded
 from .stored import stored
 
 PIECES = "doc_id long, piece int, start long, length int, tokens binary, part int, nth long"
-SLOTS = "length int, first long, pieces long, sequence long, place int"
+SLOTS = pa.schema([("slot_length", pa.int32()), ("first", pa.int64()), ("pieces", pa.int64()), ("sequence", pa.int64()), ("place", pa.int32())])
 
 _ROWS = 256
 
@@ -106,8 +106,8 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
     ranks = counts.withColumn("base", F.coalesce(F.sum(F.col("last") + 1).over(earlier), F.lit(0))).drop("last")
     totals = {r.length: r.n for r in counts.groupBy("length").agg(F.sum(F.col("last") + 1).alias("n")).collect()}
-    slots = pieces.sparkSession.createDataFrame(plan_sequences(totals, capacity), SLOTS)
-    slots = slots.select(F.col("length").alias("slot_length"), "first", "pieces", "sequence", "place")
+    # An Arrow table reaches the executors without Python workers, which a list of rows would start.
+    slots = pieces.sparkSession.createDataFrame(pa.Table.from_pylist([dict(zip(SLOTS.names, s)) for s in plan_sequences(totals, capacity)], SLOTS))
     rank = F.col("base") + F.col("nth")
     return (pieces.join(ranks, ["part", "length"])
             .join(F.broadcast(slots), (F.col("length") == F.col("slot_length")) & (rank >= F.col("first")) & (rank < F.col("first") + F.col("pieces")))

@@ -149,6 +149,20 @@ def test_found_passages_equal_plain_search(spark, docs, rows, nothing):
     assert decontamination.find_passages(docs, items_df.limit(0)).filter("size(spans) > 0").count() == 0
 
 
+def test_passages_are_searched_and_cut_by_one_python_step_at_a_time(spark, monkeypatch, capsys):
+    passages = [" ".join(f"{w}{k}" for w in "abcdefghijkl") for k in range(6)]
+    docs = spark.createDataFrame([(k, f"start {p} end") for k, p in enumerate(passages)] + [(9, "clean text")], "doc_id long, text string")
+    items = spark.createDataFrame(list(enumerate(passages)), "item_id long, text string")
+    monkeypatch.setattr(decontamination, "ITEMS_AT_ONCE", 60)
+    found = decontamination.find_passages(docs, items)
+    for table in (found, decontamination.remove_passages(found)):
+        capsys.readouterr()
+        table.explain()
+        assert capsys.readouterr().out.count("MapInArrow") == 1
+    left = {r.doc_id: r.text for r in decontamination.remove_passages(found).collect()}
+    assert left == {**dict.fromkeys(range(6), "start  end"), 9: "clean text"}
+
+
 def test_repeated_passages_stay_once(spark, nothing):
     rng = random.Random(5)
     line = lambda: " ".join("".join(rng.choice("abcdefgh") for _ in range(6)) for _ in range(8)) + ".\n"

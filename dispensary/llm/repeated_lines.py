@@ -20,7 +20,9 @@ from .stored import stored
 LINE_END = r"(?:(?<=\n)|(?<=[.!?] ))(?!\z)"
 #: Lines of a chunk. Passages of fewer lines stay, as do those without a chunk of LEAST_CHARS characters.
 CHUNK, LEAST_CHARS = 3, 80
-#: Slots of the key space that tell which texts need a closer look.
+#: Columns with the hashes of a chunk's lines.
+SAME = [f"line{k}" for k in range(CHUNK)]
+#: Groups of 64 slots in a map of hashes, which tells what needs a closer look.
 SLOTS = 1 << 20
 
 
@@ -75,47 +77,56 @@ def remove_repeated_lines(docs: DataFrame) -> DataFrame:
     rows = docs.select(F.xxhash64("doc_id", "text").alias("key"), F.struct("*").alias("row"))
     lines = F.transform(_lines(F.col("row.text")), lambda x: F.struct(F.xxhash64(x).alias("hash"), F.length(x).alias("size")))
     hashed = stored(rows.select("key", F.col("row.doc_id").alias("doc_id"), lines.alias("lines")).filter(F.size("lines") >= CHUNK), "line-hashes")
-    passages = stored(_repeated(hashed), "passages")
-    return _without(rows, passages.filter(F.size("removed") > 0).select("key", "removed"), _unequal(rows, passages.select("key", "shared")))
+    chunks, firsts = _repeated(hashed)
+    passages = stored(_passages(chunks, firsts), "passages")
+    return _without(rows, passages.filter(F.size("removed") > 0), _unequal(rows, passages, firsts))
 
 
-def _repeated(hashed: DataFrame) -> DataFrame:
-    """For each key with repeated chunks, the line ranges that they cover (shared), and those to cut (removed).
-
-    Where a chunk overlaps its own first occurrence, only the lines behind that one go.
-    """
+def _repeated(hashed: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Chunks that may be repeated, by the hashes of their lines, and the first occurrence of each that is."""
     boundaries = hashed.select("key", F.explode(_boundaries(F.col("lines.hash"))).alias("boundary")).select("key", "boundary.*")
     twice = boundaries.groupBy("hash").count().filter("count > 1").select("hash")
     near = boundaries.join(twice, "hash", "left_semi").groupBy("key").agg(F.collect_set("at").alias("near"))
     # Every chunk has a boundary behind its first or its second line.
     starts = F.array_distinct(F.flatten(F.transform("near", lambda at: F.array(at - 1, at))))
     chunks = F.transform(F.filter(starts, lambda lo: (lo >= 0) & (lo + CHUNK <= F.size("lines"))), lambda lo: F.struct(lo.alias("lo"), F.slice("lines", lo + 1, CHUNK).alias("own")))
-    same, size = [f"line{k}" for k in range(CHUNK)], sum(F.col("chunk.own")[k]["size"] for k in range(CHUNK))
+    size = sum(F.col("chunk.own")[k]["size"] for k in range(CHUNK))
     chunks = stored(hashed.join(near, "key").select("key", "doc_id", F.explode(chunks).alias("chunk")).filter(size >= LEAST_CHARS)
-                    .select("key", "doc_id", "chunk.lo", *(F.col("chunk.own")[k]["hash"].alias(same[k]) for k in range(CHUNK))).distinct(), "chunks")
-    firsts = chunks.groupBy(*same).agg(F.min(F.struct("doc_id", "key", "lo")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+                    .select("key", "doc_id", "chunk.lo", *(F.col("chunk.own")[k]["hash"].alias(SAME[k]) for k in range(CHUNK))).distinct(), "chunks")
+    firsts = chunks.groupBy(*SAME).agg(F.min(F.struct("doc_id", "key", "lo")).alias("first"), F.count("*").alias("n")).filter("n > 1")
+    return chunks, stored(firsts, "first-chunks")
+
+
+def _passages(chunks: DataFrame, firsts: DataFrame) -> DataFrame:
+    """For each key with repeated chunks, the line ranges to cut (removed), which may be none.
+
+    Where a chunk overlaps its own first occurrence, only the lines behind that one go.
+    """
     own, end = F.col("key") == F.col("first.key"), F.col("lo") + CHUNK
     cut = F.when(own & (F.col("lo") == F.col("first.lo")), end).when(own, F.greatest("lo", F.col("first.lo") + CHUNK)).otherwise(F.col("lo"))
-    found = chunks.join(firsts, same).groupBy("key").agg(F.collect_set(F.struct("lo", end.alias("hi"))).alias("shared"),
-                                                         F.collect_set(F.when(cut < end, F.struct(cut.alias("lo"), end.alias("hi")))).alias("removed"))
-    return found.select("key", _merged(F.col("shared")).alias("shared"), _merged(F.col("removed")).alias("removed"))
+    found = chunks.join(firsts, SAME).groupBy("key").agg(F.collect_set(F.when(cut < end, F.struct(cut.alias("lo"), end.alias("hi")))).alias("removed"))
+    return found.select("key", _merged(F.col("removed")).alias("removed"))
 
 
-def _touched(rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-    """The rows in a slot of the key space that keys use (left_semi) or those in no such slot (left_anti).
+def _touched(rows: DataFrame, hashes: DataFrame, column: str, among: bool = True) -> DataFrame:
+    """The rows whose hash in column is in a slot that hashes use, or those in no such slot.
 
-    The list of slots has a bounded size, so it goes to the texts and most of them need no shuffle.
+    The map of slots has a bounded size, so it goes to the rows and most of them need no shuffle.
     """
-    slot = F.pmod("key", F.lit(SLOTS))
-    return rows.withColumn("slot", slot).join(F.broadcast(keys.select(slot.alias("slot")).distinct()), "slot", how).drop("slot")
+    group, bit = F.pmod(column, F.lit(SLOTS)), F.call_function("shiftleft", F.lit(1).cast("long"), F.shiftrightunsigned(column, 58).cast("int"))
+    used = hashes.groupBy(group.alias("group")).agg(F.bit_or(bit).alias("used"))
+    hit = F.coalesce(F.col("used"), F.lit(0)).bitwiseAND(bit) != 0
+    return rows.withColumn("group", group).join(F.broadcast(used), "group", "left").filter(hit if among else ~hit).drop("group", "used")
 
 
-def _unequal(rows: DataFrame, passages: DataFrame) -> list[int]:
-    """Hashes that lines of repeated passages share although their bytes differ: hardly ever any."""
-    own = lambda lines: F.flatten(F.transform("shared", lambda s: F.slice(lines, s["lo"] + 1, s["hi"] - s["lo"])))
-    lines = _touched(rows, passages, "left_semi").select("key", "row.text").join(passages, "key").select(F.explode(_let(_lines(F.col("text")), own)).alias("line"))
-    by_hash = lines.groupBy(F.xxhash64("line").alias("hash")).agg(F.min("line").alias("least"), F.max("line").alias("most"))
-    return [r.hash for r in by_hash.filter("least != most").select("hash").collect()]
+def _unequal(rows: DataFrame, passages: DataFrame, firsts: DataFrame) -> list[int]:
+    """Hashes that lines like those of repeated chunks share although their bytes differ: hardly ever any.
+
+    The lines are picked where the texts are read, so that no whole text is shuffled for this.
+    """
+    lines = _touched(rows, passages, "key").select(F.explode(_lines(F.col("row.text"))).alias("line")).withColumn("hash", F.xxhash64("line"))
+    different = _touched(lines, firsts.select(F.explode(F.array(*SAME)).alias("hash")), "hash").select("line").distinct()
+    return [r.hash for r in different.groupBy(F.xxhash64("line").alias("hash")).count().filter("count > 1").collect()]
 
 
 def _without(rows: DataFrame, removed: DataFrame, unequal: list[int]) -> DataFrame:
@@ -127,11 +138,11 @@ def _without(rows: DataFrame, removed: DataFrame, unequal: list[int]) -> DataFra
         return _let(sound, lambda sound: F.struct(sound.alias("removed"), _left(lines, sound).alias("text")))
 
     nothing = F.array().cast("array<struct<lo:int,hi:int>>").alias("removed")
-    cut = (_touched(rows, removed, "left_semi").join(removed, "key", "left")
+    cut = (_touched(rows, removed, "key").join(removed, "key", "left")
            .select("row", F.when(F.col("removed").isNotNull(), _let(_lines(F.col("row.text")), clean)).alias("clean")))
     cut = cut.select(F.when(F.size("clean.removed") > 0, F.col("row").withField("text", F.col("clean.text"))).otherwise(F.col("row")).alias("row"),
                      F.coalesce("clean.removed", nothing).alias("removed"))
-    return cut.union(_touched(rows, removed, "left_anti").select("row", nothing))
+    return cut.union(_touched(rows, removed, "key", among=False).select("row", nothing))
 
 
 def documents_without_repeats(spark: SparkSession, location: str) -> DataFrame:

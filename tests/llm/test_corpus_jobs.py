@@ -199,6 +199,22 @@ def test_all_lines_of_repeated_passages_go(spark):
     assert {r.row.doc_id: (r.row.text, sum(x.hi - x.lo for x in r.removed)) for r in found} == want
 
 
+def test_few_rows_pass_a_map_of_other_hashes(spark, monkeypatch):
+    monkeypatch.setattr(repeated_lines, "SLOTS", 64)
+    rows = spark.range(2000).select("id", F.xxhash64("id").alias("key"))
+    passed = {r.id for r in repeated_lines._touched(rows, rows.filter("id < 200"), "key").collect()}
+    assert set(range(200)) <= passed and len(passed) < 400
+    assert {r.id for r in repeated_lines._touched(rows, rows.filter("id < 200"), "key", among=False).collect()} == set(range(2000)) - passed
+
+
+def test_lines_of_one_hash_with_other_bytes_are_found(spark, monkeypatch):
+    # Made-up stand-in for a hash collision: lines count as equal when their lengths are.
+    monkeypatch.setattr(repeated_lines.F, "xxhash64", lambda line: F.length(line).cast("long"))
+    rows = spark.createDataFrame([(1, "one.\nthree.\nfifteen.\n"), (2, "two.\nthree.\nfifteen.\n")], "key long, text string").select("key", F.struct("text").alias("row"))
+    firsts = spark.createDataFrame([(5, 7, 9)], "line0 long, line1 long, line2 long")
+    assert repeated_lines._unequal(rows, rows, firsts) == [5]
+
+
 def test_similar_vectors_equal_all_pairs(spark):
     rng = np.random.default_rng(3)
     base = rng.normal(size=(40, 16))

@@ -100,19 +100,21 @@ def place_pieces(pieces: DataFrame, capacity: int) -> DataFrame:
     """Add sequence_id and offset to pieces that are numbered as by cut_pieces, and drop the numbers.
 
     pieces must be a written table, since it is read twice. The driver gets its histogram of
-    lengths, at most capacity rows, and the broadcast plan has a few slots for each length.
+    lengths, at most capacity rows, and the broadcast plan has a few slots for each length. How many
+    pieces of each length earlier tasks have is broadcast too, as one small map for each task, so
+    that the pieces with their tokens stay where they are read.
     """
     counts = pieces.groupBy("part", "length").agg(F.max("nth").alias("last"))
     earlier = Window.partitionBy("length").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
-    ranks = counts.withColumn("base", F.coalesce(F.sum(F.col("last") + 1).over(earlier), F.lit(0))).drop("last")
+    ranks = counts.withColumn("base", F.coalesce(F.sum(F.col("last") + 1).over(earlier), F.lit(0)))
+    bases = ranks.groupBy("part").agg(F.map_from_entries(F.collect_list(F.struct("length", "base"))).alias("bases"))
     totals = {r.length: r.n for r in counts.groupBy("length").agg(F.sum(F.col("last") + 1).alias("n")).collect()}
     # An Arrow table reaches the executors without Python workers, which a list of rows would start.
     slots = pieces.sparkSession.createDataFrame(pa.Table.from_pylist([dict(zip(SLOTS.names, s)) for s in plan_sequences(totals, capacity)], SLOTS))
-    rank = F.col("base") + F.col("nth")
-    return (pieces.join(ranks, ["part", "length"])
-            .join(F.broadcast(slots), (F.col("length") == F.col("slot_length")) & (rank >= F.col("first")) & (rank < F.col("first") + F.col("pieces")))
-            .withColumn("sequence_id", F.col("sequence") + rank - F.col("first")).withColumn("offset", F.col("place").cast("long"))
-            .drop("part", "nth", "base", "slot_length", "first", "pieces", "sequence", "place"))
+    ranked = pieces.join(F.broadcast(bases), "part").withColumn("rank", F.col("bases")[F.col("length")] + F.col("nth")).drop("part", "nth", "bases")
+    return (ranked.join(F.broadcast(slots), (F.col("length") == F.col("slot_length")) & F.expr("rank >= first and rank < first + pieces"))
+            .withColumn("sequence_id", F.expr("sequence + rank - first")).withColumn("offset", F.col("place").cast("long"))
+            .drop("rank", "slot_length", "first", "pieces", "sequence", "place"))
 
 
 def pack_texts(docs: DataFrame, tokenizer: str, end: int, capacity: int = 1024, kept_words: int = KEPT_WORDS) -> DataFrame:
@@ -122,12 +124,12 @@ def pack_texts(docs: DataFrame, tokenizer: str, end: int, capacity: int = 1024,
     and rows that repeat one are packed like others. Other columns are ignored. Each worker remembers
     the ids of kept_words words: fewer take less memory and more time.
     """
-    return place_pieces(stored(cut_pieces(docs, tokenizer, end, capacity, kept_words), "pieces"), capacity)
+    return place_pieces(stored(cut_pieces(docs, tokenizer, end, capacity, kept_words), "pieces", compression="zstd"), capacity)
 
 
 def packed_documents(spark: SparkSession, location: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Documents packed into sequences of 1024 tokens, with a checksum of each piece's ids in place of them."""
     docs = spark.read.parquet(f"{location}/documents.parquet")
-    pieces = stored(cut_pieces(docs, definition("byte_bpe_50k.json", tokenizer_dir), end=2, capacity=1024), "pieces")
+    pieces = stored(cut_pieces(docs, definition("byte_bpe_50k.json", tokenizer_dir), end=2, capacity=1024), "pieces", compression="zstd")
     pieces = pieces.withColumn("ids_crc32", F.crc32("tokens")).drop("tokens")
     return place_pieces(pieces, 1024).select("doc_id", "piece", "start", F.col("length").cast("long"), "ids_crc32", "sequence_id", "offset")

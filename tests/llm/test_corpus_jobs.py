@@ -120,6 +120,17 @@ def test_packing_keeps_every_token(docs, rows, nothing):
     assert packing.pack_texts(nothing, definition, end=2).count() == 0
 
 
+def test_packing_never_shuffles_tokens(spark, docs, capsys):
+    automatic = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        packing.pack_texts(docs, _definition("byte_bpe_50k.json"), end=2, capacity=64).explain("formatted")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", automatic)
+    inputs = re.findall(r"Exchange\nInput \[\d+\]: \[(.*)\]", capsys.readouterr().out)
+    assert inputs and not any("tokens#" in columns for columns in inputs)
+
+
 def test_found_passages_equal_plain_search(spark, docs, rows, nothing):
     texts = [t for _, t in rows if t and len(t) > 300]
     items = [(1, texts[0][20:200]), (2, texts[4][:150].upper()), (10, "漢字"), (3, ""), (4, None), (None, texts[7][:120])]
